@@ -1,0 +1,64 @@
+"""Bounded-memory frequent-item sketch.
+
+``frequent_items`` finds the most frequent values of a column in one pass with a
+Misra-Gries summary per task: each task keeps at most ``k`` counters, folding in
+vectorized per-batch counts and, whenever more than ``k`` keys are held, lowering
+every counter by the (k+1)-th largest and dropping those that reach zero. Summaries
+are then added up per key with an ordinary aggregation. Estimates never exceed the
+exact count and fall short of it by at most N / (k + 1) over all tasks together, N
+being the number of rows, so every value more frequent than that bound is found.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+# Ship the per-task summary to executors by value, so it runs without the package
+# being installed on the workers.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _misra_gries(k: int, col: str):
+    def run(batches):
+        counters: dict = {}
+        for batch in batches:
+            vc = pc.value_counts(batch.column(col))
+            keys = vc.field("values").to_pylist()
+            counts = vc.field("counts").to_pylist()
+            for key, n in zip(keys, counts):
+                counters[key] = counters.get(key, 0) + n
+            if len(counters) > k:
+                cut = sorted(counters.values(), reverse=True)[k]
+                counters = {key: n - cut for key, n in counters.items() if n > cut}
+        if counters:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(counters.keys()), type=pa.string()),
+                 pa.array(list(counters.values()), type=pa.int64())],
+                names=["key", "estimate"])
+    return run
+
+
+def frequent_items(df: DataFrame, col: str, k: int = 1000) -> DataFrame:
+    """Estimated counts of the frequent values of ``col``: key, estimate.
+
+    Holds at most ``k`` counters per task; see the module notes for the error bound.
+    A NULL value is counted under the key NULL.
+    """
+    keyed = df.select(F.col(col).cast("string").alias("key"))
+    partial = keyed.mapInArrow(_misra_gries(k, "key"), "key string, estimate bigint")
+    return partial.groupBy("key").agg(F.sum("estimate").alias("estimate"))
+
+
+def top_frequent(df: DataFrame, col: str, n: int = 10, k: int = 1000) -> DataFrame:
+    """The ``n`` values with the largest estimates: rank, key, estimate."""
+    est = frequent_items(df, col, k)
+    order = [F.col("estimate").desc(), F.col("key").cast("binary").asc()]
+    top = est.orderBy(*order).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                      "key", "estimate")
