@@ -140,24 +140,25 @@ def source_quality(raw: DataFrame) -> DataFrame:
     """Per source file: rows, repeated rows, mean missing fields, missing shares.
 
     Two aggregations: distinct rows per file with their multiplicity (partial
-    aggregation collapses copies before the shuffle), then per file. A field counts
-    as missing when it is NULL or only white space.
+    aggregation collapses copies before the shuffle), then per file. The state is the
+    folder the file sits in. A field counts as missing when it is NULL or only white
+    space.
     """
     kept = [f for f in RAW_FIELDS if f != "REGION"]
-    counted = (raw.groupBy("source_path", "state", *RAW_FIELDS)
+    counted = (raw.groupBy("source_path", *RAW_FIELDS)
                .agg(F.count("*").alias("n")))
     missing = sum((trim_to_null(f).isNull().cast("int") for f in kept), F.lit(0))
     no_post = trim_to_null("POSTCODE").isNull().cast("int")
     ok = (F.btrim("LON").rlike(r"^-?[0-9]+(\.[0-9]+)?$")
           & F.btrim("LAT").rlike(r"^-?[0-9]+(\.[0-9]+)?$"))
     no_coord = (~F.coalesce(ok, F.lit(False))).cast("int")
-    per = counted.select("source_path", "state", "n", (missing * F.col("n")).alias("m"),
+    per = counted.select("source_path", "n", (missing * F.col("n")).alias("m"),
                          (no_post * F.col("n")).alias("p"), (no_coord * F.col("n")).alias("c"))
-    agg = per.groupBy("source_path", "state").agg(
+    agg = per.groupBy("source_path").agg(
         F.sum("n").alias("rows"), F.count("*").alias("distinct_rows"),
         F.sum("m").alias("m"), F.sum("p").alias("p"), F.sum("c").alias("c"))
     return agg.select(
-        "source_path", "state", "rows",
+        "source_path", folder_name("source_path").alias("state"), "rows",
         (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
         (F.col("m") / F.col("rows")).alias("mean_null_count"),
         (F.col("p") / F.col("rows")).alias("no_postcode_share"),
@@ -172,7 +173,7 @@ def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _KEPT_RAW = [f for f in RAW_FIELDS if f != "REGION"]
 SOURCE_QUALITY_REPORT_SQL = (
-    "SELECT source_path, any_value(state) AS state, count(*) AS rows, "
+    "SELECT source_path, regexp_extract(source_path, '([^/]*)/[^/]*$', 1) AS state, count(*) AS rows, "
     f"count(*) - count(DISTINCT ({RAW})) AS repeated_rows, "
     "avg(" + " + ".join(f"CAST({trim_null(f)} IS NULL AS INTEGER)" for f in _KEPT_RAW) + ") "
     "AS mean_null_count, "
