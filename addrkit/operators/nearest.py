@@ -105,10 +105,12 @@ def nearest_indices(plon, plat, cents: StateCentroids, exact: bool = True):
     return idx, dist
 
 
-def _group_centroids(pdf: pd.DataFrame) -> dict[str, StateCentroids]:
+def _group_centroids(pdf: pd.DataFrame) -> dict[str, tuple]:
+    """Per state, plain arrays (zips, lon, lat): what travels in the broadcast."""
     out = {}
     for state, g in pdf.groupby("state", sort=False):
-        out[state] = StateCentroids(g["zip"].to_numpy(), g["lon"].to_numpy(), g["lat"].to_numpy())
+        out[state] = (g["zip"].to_numpy(dtype=object), g["lon"].to_numpy(np.float64),
+                      g["lat"].to_numpy(np.float64))
     return out
 
 
@@ -134,7 +136,7 @@ def _solve(state_keys, lon, lat, need, table, exact):
 
 def _arrow_kernel(bc, state_col, lon_col, lat_col, need_col, zip_out, dist_out, exact):
     def run(batches):
-        table = bc.value
+        table = {k: StateCentroids(*v) for k, v in bc.value.items()}
         for batch in batches:
             st = batch.column(state_col).to_numpy(zero_copy_only=False)
             lon = batch.column(lon_col).to_numpy(zero_copy_only=False).astype(np.float64)
