@@ -88,6 +88,13 @@ GEOGRAPHY_SUMMARIES_SQL = with_(
 )
 
 
+# The state rows of the summaries, as written to and read back from CSV.
+STATE_SUMMARY_SQL = with_(
+    FINAL_CTE,
+    "SELECT State, avg(null_count) AS mean_null_count, count(LON) AS num_addresses FROM final GROUP BY State",
+)
+
+
 def county_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state: rows, inferred ZIPs, matched counties and the unmatched share."""
     return S.county_match_coverage(_final(spark, data_dir))

@@ -19,9 +19,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def qualified_path(spark: SparkSession, path: str) -> str:
-    """``path`` as the fully qualified URI Spark reports in ``_metadata.file_path``."""
+    """The absolute path part of ``path`` once qualified, without scheme or authority."""
     fs, p = _fs_and_path(spark, path)
-    return str(fs.makeQualified(p).toUri())
+    return str(fs.makeQualified(p).toUri().getPath())
 
 
 def committed_partitions(spark: SparkSession, path: str, column: str) -> set[str]:
