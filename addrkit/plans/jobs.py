@@ -6,7 +6,7 @@ one job with dynamic partition overwrite, so a state left half-written by a stop
 run is replaced rather than appended to: no state is ever written twice and a rerun
 gives the same table. Run from the command line with::
 
-    spark-submit -m addrkit.plans.jobs final --data <tables> --out <folder>
+    python -m addrkit.plans.jobs final --data <tables> --out <folder>
 """
 
 from __future__ import annotations
