@@ -137,6 +137,25 @@ def type_addresses(clean: DataFrame) -> DataFrame:
     return df.withColumnsRenamed(TYPED_RENAMES)
 
 
+def typed_points(raw: DataFrame, missing_postcode: bool | None = None,
+                 states: Sequence[str] | None = None, state_col: str = "state") -> DataFrame:
+    """Distinct (State, LON, LAT) of raw rows, typed exactly as the cleaned rows are.
+
+    Deduplication never removes a coordinate, so these are the points of the cleaned
+    and typed table, found from a scan of four columns without the deduplication.
+    ``missing_postcode`` keeps only points of rows whose trimmed postcode is missing
+    (True) or present (False).
+    """
+    df = filter_states(raw, states, state_col)
+    if missing_postcode is not None:
+        miss = trim_to_null("POSTCODE").isNull()
+        df = df.filter(miss if missing_postcode else ~miss)
+    pts = df.select(F.col(state_col).alias("State"),
+                    strict_double(trim_to_null("LON")).alias("LON"),
+                    strict_double(trim_to_null("LAT")).alias("LAT"))
+    return pts.filter(F.col("LON").isNotNull() & F.col("LAT").isNotNull()).distinct()
+
+
 def fill_null_strings(df: DataFrame) -> DataFrame:
     """Replace NULL with '' in string columns only, for CSV export.
 

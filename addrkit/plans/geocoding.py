@@ -68,10 +68,14 @@ def typed_clean(spark: SparkSession, data_dir: str,
     return C.type_addresses(clean_addresses(spark, data_dir, states))
 
 
+def missing_postcode_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (State, LON, LAT) of cleaned, typed rows without a postcode."""
+    return C.typed_points(P.raw_addresses(spark, data_dir), missing_postcode=True)
+
+
 def nearest_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest same-state centroid for each distinct point lacking a postcode."""
-    pts = typed_clean(spark, data_dir).filter(F.col("POSTCODE").isNull())
-    return nearest_op(pts, P.centroids(spark, data_dir))
+    return nearest_op(missing_postcode_points(spark, data_dir), P.centroids(spark, data_dir))
 
 
 NEAREST_CENTROID_SQL = with_(
@@ -89,8 +93,8 @@ def approx_nearest_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     re-ranking of near-ties, so the returned ZIP is within centimetres of the
     nearest one; the distance reported is to the returned ZIP.
     """
-    pts = typed_clean(spark, data_dir).filter(F.col("POSTCODE").isNull())
-    return nearest_op(pts, P.centroids(spark, data_dir), exact=False)
+    return nearest_op(missing_postcode_points(spark, data_dir), P.centroids(spark, data_dir),
+                      exact=False)
 
 
 def infer_zipcodes(spark: SparkSession, data_dir: str,

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from addrkit.functions import DECIMAL_PATTERN
+from addrkit.operators.cleaning import typed_points
 from addrkit.operators.spatial import first_containing, point_in_polygon as pip
+from addrkit.plans.pipeline import raw_addresses
 from addrkit.plans.geocoding import infer_zipcodes, typed_clean
 from addrkit.plans.sql import DECIMAL_RE, FINAL_CTE, TYPED_CTE, with_
 from addrkit.schemas import ZIP_COLUMNS
@@ -77,14 +79,16 @@ POINT_IN_POLYGON_SQL = with_(
 )
 
 
-def fill_from_polygons(rows: DataFrame, zcta: DataFrame) -> DataFrame:
+def fill_from_polygons(rows: DataFrame, zcta: DataFrame, points: DataFrame | None = None) -> DataFrame:
     """``infer_zip``: the postcode, else the lowest-id containing ZCTA's code, else NULL.
 
-    Only distinct points of rows without a postcode are geocoded; the answers are
-    joined back on the coordinates, so the row count is kept.
+    Only distinct points of rows without a postcode are geocoded (``points`` may give
+    them directly, with LON and LAT columns); the answers are joined back on the
+    coordinates, so the row count is kept.
     """
-    pts = (rows.filter(F.col("POSTCODE").isNull())
-           .select(F.col("LON").alias("lon"), F.col("LAT").alias("lat")).distinct())
+    if points is None:
+        points = rows.filter(F.col("POSTCODE").isNull())
+    pts = points.select(F.col("LON").alias("lon"), F.col("LAT").alias("lat")).distinct()
     found = first_containing(pts, zcta, out="__pz").withColumnsRenamed({"lon": "LON", "lat": "LAT"})
     j = rows.join(found, ["LON", "LAT"], "left")
     return j.withColumn("infer_zip", F.coalesce(F.col("POSTCODE"), F.col("__pz"))).select(*ZIP_COLUMNS)
@@ -92,7 +96,8 @@ def fill_from_polygons(rows: DataFrame, zcta: DataFrame) -> DataFrame:
 
 def polygon_zip_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing postcodes filled from the ZIP polygon containing each address point."""
-    return fill_from_polygons(typed_clean(spark, data_dir), shapes(spark, data_dir, "zcta"))
+    pts = typed_points(raw_addresses(spark, data_dir), missing_postcode=True)
+    return fill_from_polygons(typed_clean(spark, data_dir), shapes(spark, data_dir, "zcta"), pts)
 
 
 def _first_sql(layer: str, points: str) -> str:
@@ -113,9 +118,15 @@ POLYGON_ZIP_FILL_SQL = with_(
 )
 
 
-def fill_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Add the lowest-id containing block's code and its first five characters (county)."""
-    pts = rows.select(F.col("LON").alias("lon"), F.col("LAT").alias("lat")).distinct()
+def fill_blocks(rows: DataFrame, blocks: DataFrame, points_from: DataFrame | None = None) -> DataFrame:
+    """Add the lowest-id containing block's code and its first five characters (county).
+
+    ``points_from`` may name a cheaper table with the same coordinates as ``rows``
+    (the typed rows before ZIP inference), so the points are found without running
+    the steps that only add columns.
+    """
+    src = rows if points_from is None else points_from
+    pts = src.select(F.col("LON").alias("lon"), F.col("LAT").alias("lat")).distinct()
     found = first_containing(pts, blocks, out="block_fips").withColumnsRenamed({"lon": "LON", "lat": "LAT"})
     j = rows.join(found, ["LON", "LAT"], "left")
     return j.withColumn("block_county", F.substring("block_fips", 1, 5)).select(
@@ -124,7 +135,8 @@ def fill_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
 
 def block_fips_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The census block and county code of the block polygon containing each address."""
-    return fill_blocks(infer_zipcodes(spark, data_dir), shapes(spark, data_dir, "block"))
+    return fill_blocks(infer_zipcodes(spark, data_dir), shapes(spark, data_dir, "block"),
+                       points_from=typed_points(raw_addresses(spark, data_dir)))
 
 
 BLOCK_FIPS_FILL_SQL = with_(
