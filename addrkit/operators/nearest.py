@@ -172,9 +172,9 @@ def attach_nearest(df: DataFrame, centroids: DataFrame, state_col: str = "State"
     if need is not None:
         work = work.withColumn(flag, F.coalesce(need, F.lit(False)))
     lookup = centroids.select("state", "zip", "lon", "lat")
-    n = lookup.count()
-    if n <= max_broadcast_rows:
-        pdf = lookup.toPandas()
+    # Size check and collection in one job: at most one row past the bound is read.
+    pdf = lookup.limit(max_broadcast_rows + 1).toPandas() if max_broadcast_rows > 0 else None
+    if pdf is not None and len(pdf) <= max_broadcast_rows:
         bc = spark.sparkContext.broadcast(_group_centroids(pdf))
         schema = T.StructType(work.schema.fields + [
             T.StructField(zip_out, T.StringType()), T.StructField(dist_out, T.DoubleType())])
