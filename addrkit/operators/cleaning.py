@@ -165,6 +165,29 @@ def fill_null_strings(df: DataFrame) -> DataFrame:
     return df.fillna("")
 
 
+def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast columns to 'string', 'int', 'long' or 'double'; bad text becomes NULL.
+
+    Integers are taken leniently: decimal text is truncated toward zero
+    (``'12.9'`` gives 12) and values over 32 bits survive as ``long``. Doubles accept
+    plain decimal numbers only.
+    """
+    from addrkit.functions import lenient_long
+    out = {}
+    for name, t in types.items():
+        c = F.col(name)
+        if t == "string":
+            out[name] = c.cast("string")
+        elif t in ("int", "long", "bigint"):
+            v = lenient_long(c.cast("string"))
+            out[name] = v.try_cast("int") if t == "int" else v
+        elif t == "double":
+            out[name] = strict_double(c.cast("string"))
+        else:
+            raise ValueError(f"unsupported type {t!r}")
+    return df.withColumns(out)
+
+
 def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Remove columns such as ``REGION``."""
     return df.drop(*cols)

@@ -187,3 +187,34 @@ SOURCE_QUALITY_REPORT_SQL = (
 def file_names(df: DataFrame) -> DataFrame:
     """The file name of each row's source path."""
     return df.withColumn("file_name", file_name("source_path"))
+
+
+def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coordinates of every raw address row, the projection the geocoders start from."""
+    return C.select_columns(raw_addresses(spark, data_dir), ["state", "LON", "LAT"])
+
+
+SELECT_COLUMNS_SQL = "SELECT state, LON, LAT FROM addresses"
+
+
+def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw address rows without the in-file REGION, which the state folder overrides."""
+    return C.drop_columns(raw_addresses(spark, data_dir), ["REGION"])
+
+
+DROP_COLUMNS_SQL = (
+    "SELECT state, source_path, LON, LAT, NUMBER, STREET, UNIT, CITY, DISTRICT, POSTCODE, ID, HASH "
+    "FROM addresses"
+)
+
+
+def preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The first ``n`` raw lines in (source_path, line_no) order, for a look at the files."""
+    from addrkit.operators.sampling import preview as first_rows
+    lines = read_table(spark, data_dir, "address_lines").select("source_path", "line_no", "line")
+    return first_rows(lines, n, ["source_path", "line_no"])
+
+
+PREVIEW_SQL = (
+    "SELECT source_path, line_no, line FROM address_lines ORDER BY source_path, line_no LIMIT 20"
+)

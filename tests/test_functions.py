@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from addrkit.functions import (
+    add_constant,
     bin_values,
+    format_lookup_url,
     haversine_km,
     lenient_long,
     md5_unit_interval,
@@ -98,3 +100,17 @@ def test_null_safe_key_tells_null_positions_apart(spark):
     df = spark.createDataFrame([(None, "a"), ("a", None), ("a", "a")], "x string, y string")
     keys = [r[0] for r in df.select(null_safe_key("x", "y")).collect()]
     assert len(set(keys)) == 3
+
+
+def test_lookup_url_and_constant(spark):
+    df = spark.createDataFrame([(33.786405, -86.9329571, "-86.93")], "lat double, lon double, t string")
+    url = df.select(format_lookup_url("https://example.test/find?lat=%s&lon=%s", "lat", "lon")).first()[0]
+    assert url == "https://example.test/find?lat=33.786405&lon=-86.9329571"
+    assert df.select(add_constant("t", 1)).first()[0] == pytest.approx(-85.93)
+
+
+def test_cast_columns(spark):
+    from addrkit.operators.cleaning import cast_columns
+    df = spark.createDataFrame([("12.9", "3000000000", "x", "1.5")], "a string, b string, c string, d string")
+    r = cast_columns(df, {"a": "int", "b": "long", "c": "double", "d": "double"}).first()
+    assert (r.a, r.b, r.c, r.d) == (12, 3000000000, None, 1.5)

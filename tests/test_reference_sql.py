@@ -24,6 +24,9 @@ CASES = {
     "filter_missing_postcode": (A.filter_missing_postcode, A.FILTER_MISSING_POSTCODE_SQL),
     "line_count": (A.line_count, A.LINE_COUNT_SQL),
     "source_quality_report": (A.source_quality_report, A.SOURCE_QUALITY_REPORT_SQL),
+    "select_columns": (A.select_columns, A.SELECT_COLUMNS_SQL),
+    "drop_columns": (A.drop_columns, A.DROP_COLUMNS_SQL),
+    "preview": (A.preview, A.PREVIEW_SQL),
     "centroid_lookup": (G.centroid_lookup, G.CENTROID_LOOKUP_SQL),
     "county_lookup": (G.county_lookup, G.COUNTY_LOOKUP_SQL),
     "pad_zip_codes": (G.pad_zip_codes, G.PAD_ZIP_CODES_SQL),
