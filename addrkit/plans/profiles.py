@@ -20,9 +20,9 @@ from addrkit.operators.sketches import top_frequent
 from addrkit.schemas import PROFILE_FIELD_NAMES
 from addrkit.sources.tables import read_table
 
-# Reference split of the raw lines: 99.9 and 0.1 percent, seed 1.
-REFERENCE_WEIGHTS = (0.999, 0.001)
-REFERENCE_SEED = 1
+# Default split of the raw lines: a 99.9 percent part and a 0.1 percent test sample, seed 1.
+SAMPLE_SPLIT_WEIGHTS = (0.999, 0.001)
+SAMPLE_SPLIT_SEED = 1
 
 
 def address_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,14 +154,14 @@ INVENTORY_SUMMARY_SQL = (
 
 
 def random_split(spark: SparkSession, data_dir: str,
-                 weights: Sequence[float] = REFERENCE_WEIGHTS,
-                 seed: int = REFERENCE_SEED) -> DataFrame:
+                 weights: Sequence[float] = SAMPLE_SPLIT_WEIGHTS,
+                 seed: int = SAMPLE_SPLIT_SEED) -> DataFrame:
     """Each raw line's part in a seeded split, by default 99.9 / 0.1 percent."""
     lines = read_table(spark, data_dir, "address_lines").select("source_path", "line_no")
     return random_split_parts(lines, ["source_path", "line_no"], weights, seed)
 
 
-# The draw u in [0, 1) of the reference split: md5 of '1:<source_path>:<line_no>'.
+# The draw u in [0, 1) of the default split: md5 of '1:<source_path>:<line_no>'.
 SPLIT_DRAW_SQL = (
     "CAST(('0x' || substr(md5('1:' || source_path || ':' || CAST(line_no AS VARCHAR)), 1, 8)) "
     "AS UBIGINT) / 4294967296.0"
@@ -184,9 +184,9 @@ SAMPLE_N_SQL = (
 
 
 def sample_postcode_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Postcode profile of the 0.1 percent part of the reference split."""
+    """Postcode profile of the 0.1 percent test sample of the default split."""
     lines = address_lines(spark, data_dir)
-    tagged = random_split_parts(lines, ["source_path", "line_no"], REFERENCE_WEIGHTS, REFERENCE_SEED)
+    tagged = random_split_parts(lines, ["source_path", "line_no"], SAMPLE_SPLIT_WEIGHTS, SAMPLE_SPLIT_SEED)
     return R.postcode_profile(tagged.filter(F.col("part") == 1))
 
 
