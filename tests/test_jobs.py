@@ -51,3 +51,23 @@ def test_archive_pipeline_writes_every_step_and_resumes(spark, small_dir):
         assert spark.read.option("header", "true").csv(f"{out}/summaries/{name}").count() > 0
     states = {r.state for r in spark.read.parquet(f"{out}/raw").select("state").distinct().collect()}
     assert states and all(len(s) == 2 for s in states)
+
+
+def test_state_and_county_totals_agree(spark, small_dir):
+    from addrkit.plans import reports as S
+    by_state = sum(r.num_addresses for r in S.addresses_by_state(spark, small_dir).collect())
+    by_county = sum(r.num_addresses for r in S.addresses_by_county(spark, small_dir).collect())
+    assert by_state == by_county == P.final_addresses(spark, small_dir).count()
+
+
+def test_unions_keep_and_remove_the_right_rows(spark, small_dir):
+    from addrkit.plans import archives as Z
+    from addrkit.operators.cleaning import clean_addresses
+    a = P.raw_addresses(spark, small_dir).count()
+    b = Z.archive_ingest(spark, small_dir).count()
+    assert Z.union_all(spark, small_dir).count() == a + b
+    distinct = Z.union_distinct(spark, small_dir)
+    assert distinct.count() == distinct.distinct().count()
+    both = clean_addresses(P.raw_addresses(spark, small_dir)).union(clean_addresses(Z.archive_raw(spark, small_dir)))
+    assert distinct.subtract(both).count() == 0
+    assert both.distinct().count() == distinct.count()
