@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from addrkit.functions import field_at, folder_name, split_fields
 from addrkit.schemas import PROFILE_FIELD_NAMES
+from addrkit.session import checkpoint
 
 # Bucket for lines whose field count is not eleven.
 EMPTY_KEY = "***empty"
@@ -114,19 +115,40 @@ def inventory_summary(inventory: DataFrame) -> DataFrame:
 def tax_zip_profile(tax: DataFrame) -> DataFrame:
     """Tax rows per raw ZIP value, values under five characters folded into a blank key.
 
-    ``rank`` orders keys by row count descending, ties by key in byte order. The
-    ranking runs over the per-key counts, one row per ZIP, which is bounded by the
-    ZIP universe rather than by the number of tax rows.
+    ``rank`` orders keys by row count descending, ties by key in byte order, over
+    all keys (``global_rank``: a distributed sort, not one task holding every key).
     """
     key = F.when(F.length("zipcode") >= 5, F.col("zipcode")).otherwise(F.lit(BLANK_KEY))
     counts = tax.groupBy(key.alias("key")).agg(F.count("*").alias("returns_rows"))
-    w = _rank_window()
-    return counts.withColumn("rank", F.row_number().over(w).cast("int"))
+    ranked = global_rank(counts, [F.col("returns_rows").desc(), F.col("key").cast("binary").asc()])
+    return ranked.select("key", "returns_rows", "rank")
 
 
-def _rank_window():
-    from pyspark.sql import Window
-    return Window.orderBy(F.col("returns_rows").desc(), F.col("key").cast("binary").asc())
+def global_rank(df: DataFrame, order, out: str = "rank") -> DataFrame:
+    """Add the 1-based position of each row in a total order, computed distributedly.
+
+    The rows are range-partitioned and sorted; one small job counts the rows of each
+    sorted partition (one row per partition reaches the driver), and each row's rank
+    is its partition's offset plus its position within the partition. ``order`` must
+    be a total order (break ties on a unique column).
+    """
+    sorted_df = df.orderBy(*order)
+    tagged = sorted_df.select("*", F.spark_partition_id().alias("__pid"),
+                              F.monotonically_increasing_id().alias("__mid"))
+    # Written once to the shared checkpoint folder, so the counts and the ranks below
+    # see the same sorted partitions.
+    tagged = checkpoint(tagged)
+    sizes = {r["__pid"]: r["n"] for r in tagged.groupBy("__pid").agg(F.count("*").alias("n")).collect()}
+    offsets, acc = {}, 0
+    for pid in sorted(sizes):
+        offsets[pid] = acc
+        acc += sizes[pid]
+    spark = df.sparkSession
+    off = spark.createDataFrame([(int(k), int(v)) for k, v in offsets.items()] or [(0, 0)],
+                                "__pid int, __off long")
+    pos = F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), 33)
+    ranked = tagged.join(F.broadcast(off), "__pid").withColumn(out, (F.col("__off") + pos + 1).cast("int"))
+    return ranked.drop("__pid", "__mid", "__off")
 
 
 def top_keys(counts: DataFrame, count_col: str, k: int = 10) -> DataFrame:

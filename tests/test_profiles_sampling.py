@@ -99,3 +99,12 @@ def test_top_keys_ties_by_key(spark):
     got = [(r.rank, r.key) for r in R.top_keys(counts, "n", 3).collect()]
     assert got == [(1, "c"), (2, "a"), (3, "b")]
     assert R.top_keys(counts.filter(F.col("n") > 4), "n", 3).count() == 1
+
+
+def test_global_rank_over_many_partitions(spark):
+    rnd = random.Random(4)
+    rows = [(f"k{i:05d}", rnd.randint(0, 50)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "key string, n long").repartition(7)
+    got = {r.key: r.rank for r in R.global_rank(df, [F.col("n").desc(), F.col("key").asc()]).collect()}
+    want = {k: i + 1 for i, (k, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))}
+    assert got == want
