@@ -1,8 +1,8 @@
 """A postcode model learned from addresses that state one.
 
 The model is a multi-resolution grid vote: for every state, grid level and cell, the
-most common postcode among the training rows in that cell (ties to the smaller
-postcode) and the cell's row count. A point is predicted by the finest level whose
+most common postcode among the training rows in that cell and the cells around it
+(a 3 x 3 block; ties to the smaller postcode) and the number of those rows. A point is predicted by the finest level whose
 cell holds at least ``min_support`` training rows; the coarsest level is the whole
 state, so every point of a state with training data gets a postcode seen in training
 for that state. Votes are robust to the stray wrong postcodes raw data carries,
@@ -22,26 +22,33 @@ from pyspark.sql import functions as F
 
 # Grid cell sizes in degrees, finest first; the whole state comes after them.
 CELL_SIZES = (0.01, 0.02, 0.05, 0.1, 0.2, 0.5, 1.0, 2.0, 4.0)
-MIN_SUPPORT = 5
+MIN_SUPPORT = 10
+# Each training row votes in the cells this many steps around its own, per level.
+NEIGHBOURHOOD = 1
 
 
-def _cells(lon, lat, sizes: Sequence[float]):
+def _cells(lon, lat, sizes: Sequence[float], reach: int = 0):
+    """Grid cells of a point at every level, with ``reach`` neighbouring cells around it."""
     state_level = len(sizes)
+    offsets = [(dx, dy) for dx in range(-reach, reach + 1) for dy in range(-reach, reach + 1)]
     cells = [F.struct(F.lit(i).alias("level"),
-                      F.floor(lon / F.lit(s)).cast("long").alias("cx"),
-                      F.floor(lat / F.lit(s)).cast("long").alias("cy"))
-             for i, s in enumerate(sizes)]
+                      (F.floor(lon / F.lit(s)).cast("long") + dx).alias("cx"),
+                      (F.floor(lat / F.lit(s)).cast("long") + dy).alias("cy"))
+             for i, s in enumerate(sizes) for dx, dy in offsets]
     cells.append(F.struct(F.lit(state_level).alias("level"), F.lit(0).cast("long").alias("cx"),
                           F.lit(0).cast("long").alias("cy")))
     return F.explode(F.array(*cells))
 
 
-def fit_grid_vote(labeled: DataFrame, sizes: Sequence[float] = CELL_SIZES) -> DataFrame:
+def fit_grid_vote(labeled: DataFrame, sizes: Sequence[float] = CELL_SIZES,
+                  reach: int = NEIGHBOURHOOD) -> DataFrame:
     """Fit the model on rows with State, LON, LAT and ``label``.
 
-    Model columns: State, level, cx, cy, label (the cell's majority), support (rows).
+    Model columns: State, level, cx, cy, label (the majority around the cell),
+    support (the rows voting there).
     """
-    exploded = labeled.select("State", "label", _cells(F.col("LON"), F.col("LAT"), sizes).alias("c"))
+    exploded = labeled.select("State", "label",
+                              _cells(F.col("LON"), F.col("LAT"), sizes, reach).alias("c"))
     counts = (exploded.groupBy("State", F.col("c.level").alias("level"), F.col("c.cx").alias("cx"),
                                F.col("c.cy").alias("cy"), "label")
               .agg(F.count("*").alias("n")))
