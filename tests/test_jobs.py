@@ -71,3 +71,13 @@ def test_unions_keep_and_remove_the_right_rows(spark, small_dir):
     both = clean_addresses(P.raw_addresses(spark, small_dir)).union(clean_addresses(Z.archive_raw(spark, small_dir)))
     assert distinct.subtract(both).count() == 0
     assert both.distinct().count() == distinct.count()
+
+
+def test_command_line_clean_job(spark, small_dir):
+    out = os.path.join(tempfile.mkdtemp(prefix="addrkit-cli-"), "clean")
+    J.main(["clean", "--data", small_dir, "--out", out])
+    back = spark.read.option("header", "true").csv(out)
+    from addrkit.plans.addresses import clean_addresses
+    assert back.count() == clean_addresses(spark, small_dir).count()
+    assert {r.State for r in back.select("State").distinct().collect()} == {
+        r.state for r in P.raw_addresses(spark, small_dir).select("state").distinct().collect()}
