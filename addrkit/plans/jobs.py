@@ -42,6 +42,12 @@ def write_zip_inferred(clean: DataFrame, centroid_table: DataFrame, out: str) ->
     df.write.mode("errorifexists").partitionBy("State").parquet(out)
 
 
+def write_polygon_filled(spark: SparkSession, data_dir: str, out: str) -> list[str]:
+    """Rows with postcodes filled from ZIP polygons, one Parquet folder per state, resumable."""
+    from addrkit.plans.spatial import polygon_zip_fill
+    return write_by_state(polygon_zip_fill(spark, data_dir), out, "State", "parquet")
+
+
 def write_final_addresses(raw: DataFrame, centroid_table: DataFrame, county_table: DataFrame,
                           out: str, states: Sequence[str] | None = None,
                           fmt: str = "parquet") -> list[str]:
@@ -118,7 +124,7 @@ def run_final(spark: SparkSession, data_dir: str, out: str) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     from addrkit.plans.archives import archive_listing
     ap = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    ap.add_argument("job", choices=["clean", "final", "archives"])
+    ap.add_argument("job", choices=["clean", "final", "archives", "polygon"])
     ap.add_argument("--data", required=True, help="folder holding the tables as Parquet")
     ap.add_argument("--out", required=True, help="output folder on shared storage")
     args = ap.parse_args(argv)
@@ -127,6 +133,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         write_clean_addresses(P.raw_addresses(spark, args.data), args.out)
     elif args.job == "final":
         run_final(spark, args.data, args.out)
+    elif args.job == "polygon":
+        write_polygon_filled(spark, args.data, args.out)
     else:
         archive_pipeline(spark, archive_listing(spark, args.data), P.centroids(spark, args.data),
                          P.counties(spark, args.data), args.out)

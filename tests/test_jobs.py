@@ -81,3 +81,13 @@ def test_command_line_clean_job(spark, small_dir):
     assert back.count() == clean_addresses(spark, small_dir).count()
     assert {r.State for r in back.select("State").distinct().collect()} == {
         r.state for r in P.raw_addresses(spark, small_dir).select("state").distinct().collect()}
+
+
+def test_polygon_filled_rows_written_per_state(spark, small_dir):
+    from addrkit.plans.spatial import polygon_zip_fill
+    out = os.path.join(tempfile.mkdtemp(prefix="addrkit-poly-"), "p")
+    J.write_polygon_filled(spark, small_dir, out)
+    back = spark.read.parquet(out)
+    assert back.count() == polygon_zip_fill(spark, small_dir).count()
+    assert J.write_polygon_filled(spark, small_dir, out)  # every state already finished
+    assert spark.read.parquet(out).count() == back.count()
