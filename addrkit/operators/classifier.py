@@ -78,7 +78,7 @@ def predict_grid_vote(model: DataFrame, points: DataFrame, out: str = "predicted
     return pts.join(best, ["State", "LON", "LAT"], "left")
 
 
-def accuracy(df: DataFrame, predicted: str, label: str = "label") -> F.Column:
+def accuracy(predicted: str, label: str = "label") -> F.Column:
     """Share of rows whose prediction equals the label (a missing prediction is wrong)."""
     hit = F.coalesce(F.col(predicted) == F.col(label), F.lit(False)).cast("double")
     return F.avg(hit)

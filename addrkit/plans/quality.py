@@ -142,5 +142,5 @@ def postcode_classifier_report(spark: SparkSession, data_dir: str,
               .join(pred, ["State", "LON", "LAT"], "left")
               .join(near, ["State", "LON", "LAT"], "left"))
     return scored.agg(F.count("*").alias("held_out_rows"),
-                      K.accuracy(scored, "predicted_zip").alias("accuracy"),
-                      K.accuracy(scored, "baseline_zip").alias("baseline_accuracy"))
+                      K.accuracy("predicted_zip").alias("accuracy"),
+                      K.accuracy("baseline_zip").alias("baseline_accuracy"))
