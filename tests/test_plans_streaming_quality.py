@@ -133,3 +133,14 @@ def test_postcode_classifier_beats_nearest_centroid(spark, mid_dir):
 
 def test_raw_columns_constant():
     assert RAW_COLUMNS[:2] == ["state", "source_path"]
+
+
+def test_postcode_model_saved_and_reused(spark, small_dir):
+    import tempfile as _t
+    path = os.path.join(_t.mkdtemp(prefix="addrkit-model-"), "model")
+    model = Q.fit_postcode_model(spark, small_dir)
+    Q.save_postcode_model(model, path)
+    loaded = spark.read.parquet(path)
+    a = sorted(map(tuple, Q.postcode_classifier(spark, small_dir, model).collect()), key=str)
+    b = sorted(map(tuple, Q.postcode_classifier(spark, small_dir, loaded).collect()), key=str)
+    assert a == b and len(a) > 0
