@@ -91,3 +91,11 @@ def test_polygon_filled_rows_written_per_state(spark, small_dir):
     assert back.count() == polygon_zip_fill(spark, small_dir).count()
     assert J.write_polygon_filled(spark, small_dir, out)  # every state already finished
     assert spark.read.parquet(out).count() == back.count()
+
+
+def test_state_by_state_equals_one_pass(spark, small_dir):
+    states = sorted(r.state for r in P.raw_addresses(spark, small_dir).select("state").distinct().collect())
+    parts = [P.final_addresses(spark, small_dir, [s]) for s in states[:6]]
+    together = P.final_addresses(spark, small_dir, states[:6])
+    from functools import reduce
+    assert rows_of(reduce(lambda a, b: a.union(b), parts)) == rows_of(together)
