@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number: optional leading minus, digits, optional fraction.
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+# A plain decimal number: optional leading minus, digits, optional fraction. ``\z`` is
+# the very end of the text (``$`` would also match before a final line break).
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # A plain integer: optional leading minus and digits.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 
 def _col(c):

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from addrkit.functions import file_name, folder_name, source_name, trim_to_null
+from addrkit.functions import DECIMAL_PATTERN, file_name, folder_name, source_name, trim_to_null
 from addrkit.operators import cleaning as C
 from addrkit.plans.pipeline import raw_addresses
 from addrkit.plans.sql import CLEAN_CTE, DECIMAL_RE, RAW, trim_null, with_
@@ -149,8 +149,7 @@ def source_quality(raw: DataFrame) -> DataFrame:
                .agg(F.count("*").alias("n")))
     missing = sum((trim_to_null(f).isNull().cast("int") for f in kept), F.lit(0))
     no_post = trim_to_null("POSTCODE").isNull().cast("int")
-    ok = (F.btrim("LON").rlike(r"^-?[0-9]+(\.[0-9]+)?$")
-          & F.btrim("LAT").rlike(r"^-?[0-9]+(\.[0-9]+)?$"))
+    ok = F.btrim("LON").rlike(DECIMAL_PATTERN) & F.btrim("LAT").rlike(DECIMAL_PATTERN)
     no_coord = (~F.coalesce(ok, F.lit(False))).cast("int")
     per = counted.select("source_path", "n", (missing * F.col("n")).alias("m"),
                          (no_post * F.col("n")).alias("p"), (no_coord * F.col("n")).alias("c"))

@@ -114,3 +114,17 @@ def test_cast_columns(spark):
     df = spark.createDataFrame([("12.9", "3000000000", "x", "1.5")], "a string, b string, c string, d string")
     r = cast_columns(df, {"a": "int", "b": "long", "c": "double", "d": "double"}).first()
     assert (r.a, r.b, r.c, r.d) == (12, 3000000000, None, 1.5)
+
+
+def test_numbers_must_end_at_the_end(spark):
+    assert one_col(spark, ["12\n", "12"], strict_double) == [None, 12.0]
+    assert one_col(spark, ["7\n", "7"], lenient_long) == [None, 7]
+
+
+def test_text_scan_strips_one_carriage_return(spark, tmp_path):
+    from addrkit.sources.csv import text_scan
+    d = tmp_path / "us" / "ca"
+    d.mkdir(parents=True)
+    (d / "a.csv").write_bytes(b"h\r\nx\r\r\ny\rz\n\n")
+    got = [r.line for r in text_scan(spark, str(tmp_path)).collect()]
+    assert sorted(got) == sorted(["h", "x\r", "y\rz", ""])
