@@ -34,21 +34,23 @@ def build_session(master: str = "local[*]", app_name: str = "addrkit",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``. When it is unset and the session runs in
-    local mode, a fresh local folder is set as the checkpoint folder; on a cluster an
-    unset folder is an error, since a machine-local folder is not visible to other
+    Read from ``spark.checkpoint.dir``, else from the checkpoint folder already set on
+    the SparkContext. When neither is set and the session runs in local mode, a fresh
+    local folder becomes the context's checkpoint folder; on a cluster an unset
+    folder is an error, since a machine-local folder is not visible to other
     executors.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if d:
         return d.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
-    d = tempfile.mkdtemp(prefix="addrkit-")
-    spark.conf.set("spark.checkpoint.dir", d)
-    spark.sparkContext.setCheckpointDir(d)
-    return d
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="addrkit-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_output_path(spark: SparkSession, name: str) -> str:
