@@ -290,3 +290,38 @@ TAX_MAP_TABLE_SQL = with_(
     "loan_interest_per_address, "
     + _classes("loan_interest_per_address", X.LOAN_ENDPOINTS) + " AS loan_class FROM r",
 )
+
+
+def county_tax_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per county, what the inner tax join leaves out.
+
+    ``zips``: distinct padded ZIPs with addresses in the county; ``zips_without_tax``:
+    those with no tax totals; ``addresses`` and ``addresses_without_tax``: addresses
+    in all of them and in those left out (a ZIP that cannot be padded never has tax
+    data); ``share_without_tax``: the second over the first. Both sides are
+    aggregates, so the join is between two small tables.
+    """
+    counts = S.addresses_by_zip_county(_final(spark, data_dir))
+    taxed = (P.tax_totals(spark, data_dir).filter(F.col("zipcode").isNotNull())
+             .select(F.col("zipcode").alias("zip"), F.lit(True).alias("__taxed")))
+    j = counts.join(taxed, "zip", "left")
+    missing = F.col("__taxed").isNull()
+    agg = S.filter_key_not_null(j).groupBy("fips").agg(
+        F.count("zip").alias("zips"),
+        F.count_if(F.col("zip").isNotNull() & missing).alias("zips_without_tax"),
+        F.sum("num_addresses").alias("addresses"),
+        F.coalesce(F.sum(F.when(missing, F.col("num_addresses"))), F.lit(0)).alias("addresses_without_tax"),
+    )
+    return agg.withColumn("share_without_tax",
+                          F.try_divide(F.col("addresses_without_tax").cast("double"), F.col("addresses")))
+
+
+COUNTY_TAX_GAPS_SQL = with_(
+    JOIN_CTE,
+    "SELECT c.fips, count(c.zip) AS zips, count_if(c.zip IS NOT NULL AND t.zipcode IS NULL) AS zips_without_tax, "
+    "CAST(sum(c.num_addresses) AS BIGINT) AS addresses, "
+    "CAST(coalesce(sum(CASE WHEN t.zipcode IS NULL THEN c.num_addresses END), 0) AS BIGINT) AS addresses_without_tax, "
+    "CAST(coalesce(sum(CASE WHEN t.zipcode IS NULL THEN c.num_addresses END), 0) AS DOUBLE) "
+    "/ nullif(sum(c.num_addresses), 0) AS share_without_tax "
+    "FROM counts c LEFT JOIN totals t ON t.zipcode = c.zip WHERE c.fips IS NOT NULL GROUP BY c.fips",
+)

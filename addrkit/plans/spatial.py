@@ -16,7 +16,7 @@ from addrkit.operators.cleaning import typed_points
 from addrkit.operators.spatial import first_containing, point_in_polygon as pip
 from addrkit.plans.pipeline import raw_addresses
 from addrkit.plans.geocoding import infer_zipcodes, typed_clean
-from addrkit.plans.sql import DECIMAL_RE, FINAL_CTE, TYPED_CTE, with_
+from addrkit.plans.sql import CENTROIDS_CTE, DECIMAL_RE, FINAL_CTE, TYPED_CTE, nearest_cte, with_
 from addrkit.schemas import ZIP_COLUMNS
 from addrkit.sources.tables import read_table
 
@@ -147,3 +147,39 @@ BLOCK_FIPS_FILL_SQL = with_(
     "z.Hash, z.State, z.null_count, z.infer_zip, h.hit AS block_fips, "
     "substr(h.hit, 1, 5) AS block_county FROM zipped z LEFT JOIN hits h ON h.LON = z.LON AND h.LAT = z.LAT",
 )
+
+
+def polygon_zip_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, how the two geocoders fill points lacking a postcode.
+
+    Over the distinct points of cleaned rows without a postcode: ``points``; how many
+    the nearest centroid fills (``centroid_filled``) and a containing ZIP polygon fills
+    (``polygon_filled``); and how many get the same ZIP from both (``agree``).
+    """
+    from addrkit.operators.nearest import nearest_centroid
+    from addrkit.plans.pipeline import centroids
+    pts = typed_points(raw_addresses(spark, data_dir), missing_postcode=True)
+    near = nearest_centroid(pts, centroids(spark, data_dir)).select("State", "LON", "LAT", "zip")
+    poly = first_containing(pts.select(F.col("LON").alias("lon"), F.col("LAT").alias("lat")).distinct(),
+                            shapes(spark, data_dir, "zcta"), out="pzip")
+    poly = poly.withColumnsRenamed({"lon": "LON", "lat": "LAT"})
+    j = near.join(poly, ["LON", "LAT"], "left")
+    return j.groupBy("State").agg(
+        F.count("*").alias("points"),
+        F.count("zip").alias("centroid_filled"),
+        F.count("pzip").alias("polygon_filled"),
+        F.count_if(F.col("zip") == F.col("pzip")).alias("agree"),
+    )
+
+
+POLYGON_ZIP_COVERAGE_SQL = with_(
+    TYPED_CTE + ",\n" + CENTROIDS_CTE + ",\n"
+    + SHAPES_CTE + ",\n"
+    "pts AS (SELECT DISTINCT State, LON, LAT FROM typed WHERE POSTCODE IS NULL),\n"
+    + nearest_cte("pts") + ",\n"
+    "np AS (SELECT DISTINCT LON, LAT FROM pts),\n"
+    f"hits AS ({_first_sql('zcta', 'np')})",
+    "SELECT n.State, count(*) AS points, count(n.zip) AS centroid_filled, count(h.hit) AS polygon_filled, "
+    "count_if(n.zip = h.hit) AS agree FROM nearest n LEFT JOIN hits h ON h.LON = n.LON AND h.LAT = n.LAT "
+    "GROUP BY n.State",
+)

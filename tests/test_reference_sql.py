@@ -74,6 +74,8 @@ CASES = {
     "polygon_zip_fill": (P.polygon_zip_fill, P.POLYGON_ZIP_FILL_SQL),
     "block_fips_fill": (P.block_fips_fill, P.BLOCK_FIPS_FILL_SQL),
     "address_duplicate_clusters": (Q.address_duplicate_clusters, Q.ADDRESS_DUPLICATE_CLUSTERS_SQL),
+    "polygon_zip_coverage": (P.polygon_zip_coverage, P.POLYGON_ZIP_COVERAGE_SQL),
+    "county_tax_gaps": (S.county_tax_gaps, S.COUNTY_TAX_GAPS_SQL),
 }
 
 
