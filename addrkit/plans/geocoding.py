@@ -211,3 +211,28 @@ ZIP_CENTROID_FROM_ADDRESSES_SQL = with_(
     f"SELECT State, {pad('POSTCODE')} AS zip, avg(LON) AS lon, avg(LAT) AS lat, count(*) AS rows "
     f"FROM typed WHERE {pad('POSTCODE')} IS NOT NULL GROUP BY State, zip",
 )
+
+
+def centroid_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and ZIP: how far the external centroid lies from the addresses' own mean.
+
+    Joins the centroids derived from the addresses (``zip_centroid_from_addresses``)
+    with the centroid lookup; ``drift_km`` is the great-circle distance between the
+    two points and ``rows`` the addresses behind the mean. Large drifts point at a
+    wrong centroid or at postcodes used outside their area.
+    """
+    own = zip_centroid_from_addresses(spark, data_dir).withColumn("__st", F.upper("State"))
+    ext = P.centroids(spark, data_dir).select(
+        F.col("state").alias("__st"), "zip", F.col("lon").alias("__elon"), F.col("lat").alias("__elat"))
+    j = join_lookup(own, ext, ["__st", "zip"], "inner")
+    return j.select("State", "zip", "rows",
+                    haversine_km("lon", "lat", "__elon", "__elat").alias("drift_km"))
+
+
+CENTROID_DRIFT_SQL = with_(
+    TYPED_CTE + ",\n" + CENTROIDS_CTE + ",\n"
+    f"own AS (SELECT State, {pad('POSTCODE')} AS zip, avg(LON) AS lon, avg(LAT) AS lat, count(*) AS rows "
+    f"FROM typed WHERE {pad('POSTCODE')} IS NOT NULL GROUP BY State, zip)",
+    "SELECT o.State, o.zip, o.rows, " + hav("o.lon", "o.lat", "c.lon", "c.lat")
+    + " AS drift_km FROM own o JOIN centroids c ON c.state = upper(o.State) AND c.zip = o.zip",
+)

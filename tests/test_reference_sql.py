@@ -76,6 +76,7 @@ CASES = {
     "address_duplicate_clusters": (Q.address_duplicate_clusters, Q.ADDRESS_DUPLICATE_CLUSTERS_SQL),
     "polygon_zip_coverage": (P.polygon_zip_coverage, P.POLYGON_ZIP_COVERAGE_SQL),
     "county_tax_gaps": (S.county_tax_gaps, S.COUNTY_TAX_GAPS_SQL),
+    "centroid_drift": (G.centroid_drift, G.CENTROID_DRIFT_SQL),
 }
 
 
