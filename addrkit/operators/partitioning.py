@@ -1,0 +1,25 @@
+"""Partitioning for CPU-bound steps.
+
+Adaptive execution sizes shuffle partitions by bytes. A table of points is small in
+bytes but expensive per row (containment tests, distance kernels), so after a
+coalesced shuffle such work can end up in a handful of tasks. ``spread_for_cpu``
+hash-partitions it by its key into a fixed number of partitions tied to the
+cluster's cores; an explicit partition count is kept as is by adaptive execution.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# Partitions per core for CPU-bound steps.
+TASKS_PER_CORE = 2
+
+
+def cpu_partitions(df: DataFrame) -> int:
+    """Partitions for CPU-bound work: a few per core of the cluster."""
+    return max(1, df.sparkSession.sparkContext.defaultParallelism * TASKS_PER_CORE)
+
+
+def spread_for_cpu(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` into ``cpu_partitions`` partitions."""
+    return df.repartition(cpu_partitions(df), *keys)

@@ -12,7 +12,8 @@ becomes one row. Each point is placed in its single cell at each level in use, a
 candidates come from an equi-join on (level, cell x, cell y): no pair is produced
 twice and no point is compared with a shape whose box lies elsewhere. The
 bounding-box test and the crossing count then run as SQL higher-order functions on
-the shape's edge array, in the JVM.
+the shape's edge array, in the JVM. The points are spread over the cluster's cores
+first, since the tests cost far more per row than the points weigh in bytes.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from addrkit.operators.geocode import join_lookup
+from addrkit.operators.partitioning import spread_for_cpu
 
 # Finest grid level used for shapes with an empty bounding box (2^-30 degrees).
 MIN_LEVEL = -30
@@ -101,7 +103,7 @@ def point_in_polygon(points: DataFrame, shapes: DataFrame, lon: str = "lon",
                  F.floor(F.col(lon) / F.lit(2.0 ** v)).cast("long").alias("cx"),
                  F.floor(F.col(lat) / F.lit(2.0 ** v)).cast("long").alias("cy"))
         for v in levels])
-    keyed = points.select("*", F.explode(per_level).alias("__k")).select(
+    keyed = spread_for_cpu(points, lon, lat).select("*", F.explode(per_level).alias("__k")).select(
         "*", F.col("__k.level").alias("level"), F.col("__k.cx").alias("cx"),
         F.col("__k.cy").alias("cy")).drop("__k")
     cand = join_lookup(keyed, cells, ["level", "cx", "cy"], "inner").drop("level", "cx", "cy")

@@ -180,6 +180,6 @@ POLYGON_ZIP_COVERAGE_SQL = with_(
     "np AS (SELECT DISTINCT LON, LAT FROM pts),\n"
     f"hits AS ({_first_sql('zcta', 'np')})",
     "SELECT n.State, count(*) AS points, count(n.zip) AS centroid_filled, count(h.hit) AS polygon_filled, "
-    "count_if(n.zip = h.hit) AS agree FROM nearest n LEFT JOIN hits h ON h.LON = n.LON AND h.LAT = n.LAT "
+    "count(CASE WHEN n.zip = h.hit THEN 1 END) AS agree FROM nearest n LEFT JOIN hits h ON h.LON = n.LON AND h.LAT = n.LAT "
     "GROUP BY n.State",
 )
