@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from addrkit.functions import DECIMAL_PATTERN, file_name, folder_name, source_name, trim_to_null
+from addrkit.functions import DECIMAL_PATTERN, folder_name, source_name, trim_to_null
 from addrkit.operators import cleaning as C
 from addrkit.plans.pipeline import raw_addresses
 from addrkit.plans.sql import CLEAN_CTE, DECIMAL_RE, RAW, trim_null, with_
@@ -183,11 +183,6 @@ SOURCE_QUALITY_REPORT_SQL = (
 )
 
 
-def file_names(df: DataFrame) -> DataFrame:
-    """The file name of each row's source path."""
-    return df.withColumn("file_name", file_name("source_path"))
-
-
 def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coordinates of every raw address row, the projection the geocoders start from."""
     return C.select_columns(raw_addresses(spark, data_dir), ["state", "LON", "LAT"])
