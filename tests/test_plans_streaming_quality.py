@@ -144,3 +144,22 @@ def test_postcode_model_saved_and_reused(spark, small_dir):
     a = sorted(map(tuple, Q.postcode_classifier(spark, small_dir, model).collect()), key=str)
     b = sorted(map(tuple, Q.postcode_classifier(spark, small_dir, loaded).collect()), key=str)
     assert a == b and len(a) > 0
+
+
+def _final_plan(df):
+    df.write.format("noop").mode("overwrite").save()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_final_table_shuffles_raw_rows_once(spark, small_dir):
+    text = _final_plan(G.build_final_addresses(spark, small_dir))
+    # The deduplication is the only exchange of address rows (it hashes all twelve keys).
+    assert text.count("Exchange hashpartitioning(ID") == 1
+    assert text.count("MapInArrow") == 1
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_polygon_fill_runs_without_python(spark, small_dir):
+    from addrkit.plans import spatial as P
+    text = _final_plan(P.polygon_zip_fill(spark, small_dir))
+    assert "MapInArrow" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text
