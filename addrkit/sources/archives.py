@@ -18,11 +18,14 @@ Two ways in, same result:
   lines is held at a time.
 
 Lines go through Python only as text; splitting them into fields is Spark's own CSV
-parser (``from_csv``), with double-quoted values and doubled quotes.
+parser (``from_csv``), with double-quoted values and doubled quotes. Fields are taken
+by header name: a member whose header is not the standard field order has its lines
+rewritten into that order first.
 """
 
 from __future__ import annotations
 
+import csv
 import io
 import re
 import sys
@@ -65,17 +68,44 @@ def _batch(archive, member, state, nos, lines):
         names=["archive", "member", "state", "line_no", "line"])
 
 
+def _reorder(raw_fields: list[str]):
+    """A function putting a member's lines into the standard field order, or None.
+
+    Members whose header already lists the raw fields in order need nothing. For
+    others, each line is parsed with Python's csv module and written back with the
+    fields in standard order (missing ones empty, extra ones left out), so that
+    Spark's parser can take every line by position.
+    """
+    if raw_fields == RAW_FIELDS:
+        return None
+    pos = [raw_fields.index(f) if f in raw_fields else None for f in RAW_FIELDS]
+
+    def fix(line: str) -> str:
+        rec = next(csv.reader([line]), [])
+        out = io.StringIO()
+        csv.writer(out, lineterminator="").writerow(
+            ["" if i is None or i >= len(rec) else rec[i] for i in pos])
+        return out.getvalue()
+    return fix
+
+
 def _member_lines(zf: zipfile.ZipFile, archive: str, member: str, state: str):
     """Batches of (line_no, line) of one member, a carriage return before '\\n' removed."""
     nos, lines = [], []
+    fix = None
     with zf.open(member) as fh:
         for i, raw in enumerate(fh, start=1):
             if raw.endswith(b"\n"):
                 raw = raw[:-1]
             if raw.endswith(b"\r"):
                 raw = raw[:-1]
+            text = raw.decode("utf-8", errors="replace")
+            if i == 1:
+                fix = _reorder(next(csv.reader([text]), []))
+            elif fix is not None and text:
+                text = fix(text)
             nos.append(i)
-            lines.append(raw.decode("utf-8", errors="replace"))
+            lines.append(text)
             if len(lines) >= LINES_PER_BATCH:
                 yield _batch(archive, member, state, nos, lines)
                 nos, lines = [], []

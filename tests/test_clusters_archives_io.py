@@ -110,8 +110,16 @@ def test_csv_sink_round_trip_and_refuses_existing(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="addrkit-csv-"), "t")
     csv_sink(df, path)
     assert sorted(read_csv_table(spark, path, schema).collect(), key=str) == sorted(df.collect(), key=str)
-    try:
+    import pytest
+    with pytest.raises(Exception, match="already exists"):
         csv_sink(df, path)
-        raise AssertionError("writing over an existing path must fail")
-    except Exception as e:
-        assert "already exists" in str(e).lower() or "path" in str(e).lower()
+
+
+def test_archive_fields_follow_header_names(spark):
+    # A made-up member with its columns in another order and one column missing.
+    header = "HASH,LAT,LON,NUMBER,STREET,CITY,POSTCODE,ID,REGION,UNIT\n"
+    blob = make_archive({"us/wa/king.csv": header + 'h9,47.6,-122.3,5,"PIKE ST, REAR",SEATTLE,98101,,WA,\n'})
+    listing = spark.createDataFrame([("a.zip", bytearray(blob))], "path string, content binary")
+    r = archive_ingest(listing).first()
+    assert (r.LON, r.LAT, r.STREET, r.CITY, r.POSTCODE, r.HASH, r.DISTRICT) == (
+        "-122.3", "47.6", "PIKE ST, REAR", "SEATTLE", "98101", "h9", None)
