@@ -80,7 +80,8 @@ def nearest_indices(plon, plat, cents: StateCentroids, exact: bool = True):
     """Index of the nearest centroid for each point, and its distance in km.
 
     ``exact`` re-ranks near-ties by haversine distance and then by ZIP; without it
-    the largest dot product wins, which is within centimetres of the nearest.
+    the largest dot product wins, which is at most a fraction of a metre farther than the
+    nearest (the rounding of a dot product near 1 limits the resolution).
     """
     n = len(plon)
     idx = np.empty(n, dtype=np.int64)

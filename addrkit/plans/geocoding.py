@@ -90,7 +90,7 @@ def approx_nearest_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly nearest same-state centroid for each distinct point lacking a postcode.
 
     Ranks centroids by a single matrix product of unit vectors and skips the exact
-    re-ranking of near-ties, so the returned ZIP is within centimetres of the
+    re-ranking of near-ties, so the returned ZIP is well under a metre farther than the
     nearest one; the distance reported is to the returned ZIP.
     """
     return nearest_op(missing_postcode_points(spark, data_dir), P.centroids(spark, data_dir),
