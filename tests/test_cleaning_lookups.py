@@ -22,6 +22,7 @@ def raw(spark, rows):
     return spark.createDataFrame(rows, RAW_DDL)
 
 
+# Address rows here are made up for the test.
 def row(state="ca", path="us/ca/a.csv", lon="-120.1", lat="35.2", number="12", street="MAIN ST",
         unit=None, city="TOWN", district=None, region="CA", post="94110", id_=None, hsh="abcd"):
     return (state, path, lon, lat, number, street, unit, city, district, region, post, id_, hsh)

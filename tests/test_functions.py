@@ -73,6 +73,7 @@ def test_strict_parsers(spark):
 
 
 def test_trim_to_null(spark):
+    # Street and city text made up for the test.
     vals = ["  MAIN ST  ", " ", "", "\tX\r", None, "Ñ"]
     assert one_col(spark, vals, trim_to_null) == ["MAIN ST", None, None, "X", None, "Ñ"]
 

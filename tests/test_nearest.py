@@ -27,6 +27,7 @@ def brute(points, cents):
     return out
 
 
+# Points and centroids are random, made up for the test.
 @pytest.fixture(scope="module")
 def sample():
     rnd = random.Random(5)

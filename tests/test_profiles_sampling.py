@@ -12,6 +12,7 @@ from addrkit.operators import profile as R
 from addrkit.operators.sampling import random_split_parts, sample_n
 from addrkit.operators.sketches import frequent_items, top_frequent
 
+# Raw lines below are made up for the test.
 HEADER = "LON,LAT,NUMBER,STREET,UNIT,CITY,DISTRICT,REGION,POSTCODE,ID,HASH"
 
 
