@@ -123,3 +123,11 @@ def test_archive_fields_follow_header_names(spark):
     r = archive_ingest(listing).first()
     assert (r.LON, r.LAT, r.STREET, r.CITY, r.POSTCODE, r.HASH, r.DISTRICT) == (
         "-122.3", "47.6", "PIKE ST, REAR", "SEATTLE", "98101", "h9", None)
+
+
+def test_long_chain_settles(spark):
+    # h0000 - a0 - h0001 - a1 - ... : one component of 401 hashes, made up for the test.
+    edges = [(f"h{i:04d}", f"a{i}") for i in range(400)] + [(f"h{i + 1:04d}", f"a{i}") for i in range(400)]
+    df = spark.createDataFrame(edges, "node string, g string")
+    got = component_sizes(connected_components(df, "node", ["g"]), "node").collect()
+    assert len(got) == 401 and {(r.component, r.component_size) for r in got} == {("h0000", 401)}
