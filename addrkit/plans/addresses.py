@@ -212,3 +212,37 @@ def preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 PREVIEW_SQL = (
     "SELECT source_path, line_no, line FROM address_lines ORDER BY source_path, line_no LIMIT 20"
 )
+
+
+def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source file, how many of its distinct rows another file of its state also has.
+
+    Finds city extracts and partial files that repeat county files. Pair-free: the
+    distinct (state, row, file) triples are counted per (state, row), and each file
+    sums the rows whose count is above one, so a row copied into many files costs
+    one row per file, never one per pair of files.
+
+    Columns: source_path, state, distinct_rows, shared_rows, shared_share.
+    """
+    raw = raw_addresses(spark, data_dir)
+    keys = ["state", *RAW_FIELDS]
+    triples = raw.select("source_path", *keys).distinct()
+    files_per_row = triples.groupBy(*keys).agg(F.count("*").alias("__files"))
+    f = files_per_row.select(*[F.col(k).alias(f"__{k}") for k in keys], "__files")
+    # NULL fields compare equal here, as they do in the grouping above.
+    cond = [triples[k].eqNullSafe(f[f"__{k}"]) for k in keys]
+    j = triples.join(f, cond)
+    agg = j.groupBy("source_path", "state").agg(
+        F.count("*").alias("distinct_rows"),
+        F.count_if(F.col("__files") > 1).alias("shared_rows"))
+    return agg.withColumn("shared_share", F.col("shared_rows") / F.col("distinct_rows"))
+
+
+SOURCE_OVERLAP_SQL = (
+    f"WITH t AS (SELECT DISTINCT source_path, state, {RAW} FROM addresses),\n"
+    f"r AS (SELECT state, {RAW}, count(*) AS files FROM t GROUP BY ALL)\n"
+    "SELECT t.source_path, t.state, count(*) AS distinct_rows, count_if(r.files > 1) AS shared_rows, "
+    "CAST(count_if(r.files > 1) AS DOUBLE) / count(*) AS shared_share FROM t JOIN r "
+    "ON r.state = t.state AND " + " AND ".join(f"r.{f} IS NOT DISTINCT FROM t.{f}" for f in RAW_FIELDS)
+    + " GROUP BY t.source_path, t.state"
+)

@@ -77,6 +77,7 @@ CASES = {
     "polygon_zip_coverage": (P.polygon_zip_coverage, P.POLYGON_ZIP_COVERAGE_SQL),
     "county_tax_gaps": (S.county_tax_gaps, S.COUNTY_TAX_GAPS_SQL),
     "centroid_drift": (G.centroid_drift, G.CENTROID_DRIFT_SQL),
+    "source_overlap": (A.source_overlap, A.SOURCE_OVERLAP_SQL),
 }
 
 
