@@ -183,3 +183,37 @@ POLYGON_ZIP_COVERAGE_SQL = with_(
     "count(CASE WHEN n.zip = h.hit THEN 1 END) AS agree FROM nearest n LEFT JOIN hits h ON h.LON = n.LON AND h.LAT = n.LAT "
     "GROUP BY n.State",
 )
+
+
+def block_county_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per crosswalk county: addresses, those inside a block polygon, and those whose
+    block lies in another county.
+
+    Compares the county the ZIP crosswalk gives (``fips`` of the final table) with
+    the county of the block polygon containing the address. Columns: fips, rows,
+    in_block, mismatched, mismatch_share (mismatched over in_block).
+    """
+    from addrkit.plans.pipeline import final_addresses
+    final = final_addresses(spark, data_dir).filter(F.col("fips").isNotNull())
+    pts = typed_points(raw_addresses(spark, data_dir)).select(
+        F.col("LON").alias("lon"), F.col("LAT").alias("lat")).distinct()
+    blocks = first_containing(pts, shapes(spark, data_dir, "block"), out="block_fips")
+    j = final.join(blocks.withColumnsRenamed({"lon": "LON", "lat": "LAT"}), ["LON", "LAT"], "left")
+    county = F.substring("block_fips", 1, 5)
+    agg = j.groupBy("fips").agg(
+        F.count("*").alias("rows"),
+        F.count("block_fips").alias("in_block"),
+        F.count_if(F.col("block_fips").isNotNull() & (county != F.col("fips"))).alias("mismatched"))
+    return agg.withColumn("mismatch_share", F.try_divide(F.col("mismatched").cast("double"), F.col("in_block")))
+
+
+BLOCK_COUNTY_MISMATCH_SQL = with_(
+    FINAL_CTE + ",\n" + SHAPES_CTE + ",\n"
+    "ap AS (SELECT DISTINCT LON, LAT FROM final),\n"
+    f"hits AS ({_first_sql('block', 'ap')})",
+    "SELECT f.fips, count(*) AS rows, count(h.hit) AS in_block, "
+    "count(CASE WHEN h.hit IS NOT NULL AND substr(h.hit, 1, 5) <> f.fips THEN 1 END) AS mismatched, "
+    "CAST(count(CASE WHEN h.hit IS NOT NULL AND substr(h.hit, 1, 5) <> f.fips THEN 1 END) AS DOUBLE) "
+    "/ nullif(count(h.hit), 0) AS mismatch_share "
+    "FROM final f LEFT JOIN hits h ON h.LON = f.LON AND h.LAT = f.LAT WHERE f.fips IS NOT NULL GROUP BY f.fips",
+)
