@@ -186,8 +186,7 @@ POLYGON_ZIP_COVERAGE_SQL = with_(
 
 
 def block_county_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per crosswalk county: addresses, those inside a block polygon, and those whose
-    block lies in another county.
+    """Per crosswalk county, how many addresses lie in a block polygon of another county.
 
     Compares the county the ZIP crosswalk gives (``fips`` of the final table) with
     the county of the block polygon containing the address. Columns: fips, rows,
