@@ -246,3 +246,44 @@ SOURCE_OVERLAP_SQL = (
     "ON r.state = t.state AND " + " AND ".join(f"r.{f} IS NOT DISTINCT FROM t.{f}" for f in RAW_FIELDS)
     + " GROUP BY t.source_path, t.state"
 )
+
+
+# Postcodes that are five digits but mean "unknown".
+PLACEHOLDER_POSTCODES = ("00000", "99999")
+
+
+def state_postcode_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, how raw postcodes are written: missing, five digits, unpadded, ZIP+4, junk.
+
+    Over every raw row, the trimmed postcode is ``missing`` (NULL or blank),
+    ``five_digit``, ``unpadded`` (three or four digits, a lost leading zero),
+    ``zip_plus4`` (five digits, a dash, four digits) or ``junk`` (anything else,
+    placeholders such as 00000 and 99999 included). One aggregation per state.
+    """
+    raw = read_table(spark, data_dir, "addresses").select("state", trim_to_null("POSTCODE").alias("p"))
+    placeholder = F.col("p").isin(list(PLACEHOLDER_POSTCODES))
+    five = F.col("p").rlike(r"^[0-9]{5}\z") & ~placeholder
+    unpadded = F.col("p").rlike(r"^[0-9]{3,4}\z")
+    plus4 = F.col("p").rlike(r"^[0-9]{5}-[0-9]{4}\z")
+    missing = F.col("p").isNull()
+    return raw.groupBy("state").agg(
+        F.count("*").alias("rows"),
+        F.count_if(missing).alias("missing"),
+        F.count_if(five).alias("five_digit"),
+        F.count_if(unpadded).alias("unpadded"),
+        F.count_if(plus4).alias("zip_plus4"),
+        F.count_if(~missing & ~five & ~unpadded & ~plus4).alias("junk"),
+    )
+
+
+STATE_POSTCODE_QUALITY_SQL = (
+    f"WITH r AS (SELECT state, {trim_null('POSTCODE')} AS p FROM addresses),\n"
+    "c AS (SELECT state, p IS NULL AS m, "
+    "coalesce(regexp_full_match(p, '[0-9]{5}') AND p NOT IN ('00000', '99999'), false) AS f, "
+    "coalesce(regexp_full_match(p, '[0-9]{3,4}'), false) AS u, "
+    "coalesce(regexp_full_match(p, '[0-9]{5}-[0-9]{4}'), false) AS z FROM r)\n"
+    "SELECT state, count(*) AS rows, count(CASE WHEN m THEN 1 END) AS missing, "
+    "count(CASE WHEN f THEN 1 END) AS five_digit, count(CASE WHEN u THEN 1 END) AS unpadded, "
+    "count(CASE WHEN z THEN 1 END) AS zip_plus4, "
+    "count(CASE WHEN NOT m AND NOT f AND NOT u AND NOT z THEN 1 END) AS junk FROM c GROUP BY state"
+)
