@@ -144,3 +144,31 @@ def postcode_classifier_report(spark: SparkSession, data_dir: str,
     return scored.agg(F.count("*").alias("held_out_rows"),
                       K.accuracy("predicted_zip").alias("accuracy"),
                       K.accuracy("baseline_zip").alias("baseline_accuracy"))
+
+
+def hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HASH values carried by cleaned rows with different normalized addresses.
+
+    Normalized address as in ``address_duplicate_clusters``; rows need HASH, NUMBER,
+    STREET and POSTCODE. Two aggregations (distinct (HASH, address) pairs, then per
+    HASH), so no hash's rows are gathered in one place. Columns: HASH, addresses
+    (distinct normalized addresses, at least 2), rows.
+    """
+    clean = clean_addresses(spark, data_dir)
+    rows = clean.filter(F.col("HASH").isNotNull() & F.col("NUMBER").isNotNull()
+                        & F.col("STREET").isNotNull() & F.col("POSTCODE").isNotNull())
+    keyed = rows.select("HASH", *normalized_address(rows))
+    per_addr = keyed.groupBy("HASH", "a_state", "a_number", "a_street", "a_post").agg(F.count("*").alias("n"))
+    per_hash = per_addr.groupBy("HASH").agg(F.count("*").alias("addresses"), F.sum("n").alias("rows"))
+    return per_hash.filter(F.col("addresses") > 1)
+
+
+HASH_COLLISIONS_SQL = with_(
+    CLEAN_CTE + ",\n"
+    "e AS (SELECT HASH AS h, State AS s, upper(NUMBER) AS n, "
+    "regexp_replace(upper(STREET), '\\s+', ' ', 'g') AS st, "
+    f"coalesce({pad('POSTCODE')}, POSTCODE) AS p FROM clean WHERE HASH IS NOT NULL "
+    "AND NUMBER IS NOT NULL AND STREET IS NOT NULL AND POSTCODE IS NOT NULL)",
+    "SELECT h AS HASH, count(DISTINCT (s, n, st, p)) AS addresses, count(*) AS rows FROM e "
+    "GROUP BY h HAVING count(DISTINCT (s, n, st, p)) > 1",
+)

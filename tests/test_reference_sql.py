@@ -78,6 +78,7 @@ CASES = {
     "county_tax_gaps": (S.county_tax_gaps, S.COUNTY_TAX_GAPS_SQL),
     "centroid_drift": (G.centroid_drift, G.CENTROID_DRIFT_SQL),
     "source_overlap": (A.source_overlap, A.SOURCE_OVERLAP_SQL),
+    "hash_collisions": (Q.hash_collisions, Q.HASH_COLLISIONS_SQL),
     "state_postcode_quality": (A.state_postcode_quality, A.STATE_POSTCODE_QUALITY_SQL),
     "block_county_mismatch": (P.block_county_mismatch, P.BLOCK_COUNTY_MISMATCH_SQL),
 }
