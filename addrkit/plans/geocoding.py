@@ -20,6 +20,7 @@ from addrkit.plans import pipeline as P
 from addrkit.plans.addresses import clean_addresses
 from addrkit.plans.sql import (
     CENTROIDS_CTE,
+    CLEAN_CTE,
     COUNTIES_CTE,
     FINAL_CTE,
     TYPED_CTE,
@@ -236,3 +237,34 @@ CENTROID_DRIFT_SQL = with_(
     "SELECT o.State, o.zip, o.rows, " + hav("o.lon", "o.lat", "c.lon", "c.lat")
     + " AS drift_km FROM own o JOIN centroids c ON c.state = upper(o.State) AND c.zip = o.zip",
 )
+
+
+def city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, ZIP and upper-case city spelling: addresses, and whether the
+    centroid file lists that city for the ZIP.
+
+    Over cleaned rows with a city and a postcode that pads to five characters. The
+    centroid file's (state, ZIP, city) names are one row each, so the join is with a
+    table bounded by the ZIP universe. Columns: State, zip, city, rows, known.
+    """
+    clean = clean_addresses(spark, data_dir)
+    addr = (clean.select("State", pad_code("POSTCODE").alias("zip"), F.upper("CITY").alias("city"))
+            .filter(F.col("zip").isNotNull() & F.col("city").isNotNull())
+            .groupBy("State", "zip", "city").agg(F.count("*").alias("rows")))
+    names = (read_table(spark, data_dir, "zip_centroids")
+             .select(F.upper("state").alias("__st"), pad_code("zipcode").alias("zip"),
+                     F.upper("city").alias("city"))
+             .filter(F.col("zip").isNotNull()).distinct().withColumn("known", F.lit(True)))
+    j = addr.withColumn("__st", F.upper("State")).join(names, ["__st", "zip", "city"], "left")
+    return j.select("State", "zip", "city", "rows", F.coalesce(F.col("known"), F.lit(False)).alias("known"))
+
+
+CITY_NAME_VARIANTS_SQL = with_(
+    CLEAN_CTE + ",\n"
+    f"a AS (SELECT State, {pad('POSTCODE')} AS zip, upper(CITY) AS city, count(*) AS rows FROM clean "
+    f"WHERE {pad('POSTCODE')} IS NOT NULL AND CITY IS NOT NULL GROUP BY ALL),\n"
+    f"n AS (SELECT DISTINCT upper(state) AS st, {pad('zipcode')} AS zip, upper(city) AS city "
+    f"FROM zip_centroids WHERE {pad('zipcode')} IS NOT NULL)",
+    "SELECT a.State, a.zip, a.city, a.rows, n.zip IS NOT NULL AS known FROM a LEFT JOIN n "
+    "ON n.st = upper(a.State) AND n.zip = a.zip AND n.city = a.city",
+)

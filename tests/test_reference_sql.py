@@ -79,6 +79,7 @@ CASES = {
     "centroid_drift": (G.centroid_drift, G.CENTROID_DRIFT_SQL),
     "source_overlap": (A.source_overlap, A.SOURCE_OVERLAP_SQL),
     "hash_collisions": (Q.hash_collisions, Q.HASH_COLLISIONS_SQL),
+    "city_name_variants": (G.city_name_variants, G.CITY_NAME_VARIANTS_SQL),
     "state_postcode_quality": (A.state_postcode_quality, A.STATE_POSTCODE_QUALITY_SQL),
     "block_county_mismatch": (P.block_county_mismatch, P.BLOCK_COUNTY_MISMATCH_SQL),
 }
