@@ -240,10 +240,9 @@ CENTROID_DRIFT_SQL = with_(
 
 
 def city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per state, ZIP and upper-case city spelling: addresses, and whether the
-    centroid file lists that city for the ZIP.
+    """Per state, ZIP and city spelling, the addresses using it and whether the centroid file has it.
 
-    Over cleaned rows with a city and a postcode that pads to five characters. The
+    Cities are compared in upper case. Over cleaned rows with a city and a postcode that pads to five characters. The
     centroid file's (state, ZIP, city) names are one row each, so the join is with a
     table bounded by the ZIP universe. Columns: State, zip, city, rows, known.
     """
