@@ -287,3 +287,24 @@ STATE_POSTCODE_QUALITY_SQL = (
     "count(CASE WHEN z THEN 1 END) AS zip_plus4, "
     "count(CASE WHEN NOT m AND NOT f AND NOT u AND NOT z THEN 1 END) AS junk FROM c GROUP BY state"
 )
+
+
+def unit_designators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, how unit designators are written (APT, #, STE, UNIT, ...) and how often.
+
+    The designator is the leading run of letters of the trimmed, upper-cased UNIT,
+    or '#' when it starts with one; a unit without either (such as '4') counts as
+    '(none)'. Over cleaned rows with a unit. Columns: State, designator, rows.
+    """
+    clean = clean_addresses(spark, data_dir).filter(F.col("UNIT").isNotNull())
+    lead = F.regexp_extract(F.upper("UNIT"), r"^([A-Z]+|#)", 1)
+    designator = F.when(lead == "", F.lit("(none)")).otherwise(lead)
+    return clean.groupBy("State", designator.alias("designator")).agg(F.count("*").alias("rows"))
+
+
+UNIT_DESIGNATORS_SQL = with_(
+    CLEAN_CTE,
+    "SELECT State, CASE WHEN regexp_extract(upper(UNIT), '^([A-Z]+|#)', 1) = '' THEN '(none)' "
+    "ELSE regexp_extract(upper(UNIT), '^([A-Z]+|#)', 1) END AS designator, count(*) AS rows "
+    "FROM clean WHERE UNIT IS NOT NULL GROUP BY ALL",
+)

@@ -80,6 +80,7 @@ CASES = {
     "source_overlap": (A.source_overlap, A.SOURCE_OVERLAP_SQL),
     "hash_collisions": (Q.hash_collisions, Q.HASH_COLLISIONS_SQL),
     "city_name_variants": (G.city_name_variants, G.CITY_NAME_VARIANTS_SQL),
+    "unit_designators": (A.unit_designators, A.UNIT_DESIGNATORS_SQL),
     "state_postcode_quality": (A.state_postcode_quality, A.STATE_POSTCODE_QUALITY_SQL),
     "block_county_mismatch": (P.block_county_mismatch, P.BLOCK_COUNTY_MISMATCH_SQL),
 }
