@@ -164,10 +164,10 @@ def tagged_spans(texts: list[str]) -> list[list[tuple[int, int, str]]]:
         rows = [(lines[i], codes[starts[i]:(starts[i + 1] if i + 1 < len(starts) else len(codes)) - 1])
                 for i in np.flatnonzero(risky)]
         rows.sort(key=lambda r: len(r[1]))
-        size = 0
-        while size < len(rows):
-            batch = rows[size:size + max(1, BATCH_WORDS // (8 * len(rows[min(size + 512, len(rows) - 1)][1])))]
-            size += len(batch)
+        while rows:
+            # The longest lines first, as many as fit when padded to the longest.
+            batch = rows[-max(1, BATCH_WORDS // len(rows[-1][1])):]
+            del rows[-len(batch):]
             for ((i, offset, line), _), labels in zip(batch, t.decode([r for _, r in batch])):
                 if labels.any():
                     found[i] += [(a + offset, b + offset, k) for a, b, k in line_spans(line, labels, t.kinds)]
