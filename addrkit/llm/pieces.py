@@ -21,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +31,16 @@ from addrkit.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-# Entries kept per worker: words with their ids, in each of two generations, and pairs of
-# pieces with their verdict.
-KEEP_WORDS = 500_000
-KEEP_PAIRS = 1_000_000
+# Words with the spaces before them: runs of letters and digits, or of other signs, raised
+# digits among them; else everything up to the next space. Whether two characters are cut
+# apart depends on these two alone.
+WORDS = (re.compile(f"{SPACE}*[^\\W_¹²³]+|{SPACE}*(?:[_¹²³]|[^{SPACE}\\w])+|{SPACE}+"),
+         re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+"))
+# Entries kept per worker: words with their ids, in each of two generations; pairs of pieces
+# with their verdict, and as many beginnings of words, up to BEGINNING characters long.
+BEGINNING = 8
+KEEP_WORDS = 250_000
+KEEP_PAIRS = 500_000
 
 
 class Encoder:
@@ -47,22 +54,21 @@ class Encoder:
         self.ids = {v.id_to_piece(i): i for i in size if i not in special}
         self.score = {p: v.get_score(i) for p, i in self.ids.items()}
         self.max_piece = max(map(len, self.ids))
-        joined = [p for p in self.ids if len(p) > 1]
         # Endings of pieces: where a text's ending is none of them, no longer piece ends.
-        self.endings = {p[i:] for p in joined for i in range(len(p))}
-        if len(self.byte_ids) != 256 or any(re.search(f"[^{SPACE}]{SPACE}", p) for p in joined):
+        self.endings = {p[i:] for p in self.ids if len(p) > 1 for i in range(len(p))}
+        # The finest way to cut texts into words that cuts no piece.
+        whole = (w for w in WORDS if all(w.fullmatch(p) for p in self.ids))
+        self.words = next(whole, None)
+        if len(self.byte_ids) != 256 or not self.words:
             raise ValueError("needs byte fallback and pieces that end with their word")
-        # Line breaks and tabs that join no piece separate words like spaces do.
-        alone = "".join(c for c in "\n\t\r" if not any(c in p for p in joined))
-        self.words = re.compile(f"[{alone}]|{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" if alone
-                                else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.raw = [(v.id_to_piece(i).replace(SPACE, " ").encode() if i not in special else b"")
                     for i in size]
         for b, i in self.byte_ids.items():
             self.raw[i] = bytes([b])
-        self.known: dict[str, list[int]] = {}
-        self.older: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
+        self.begun: dict[str, str] = {}
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text by the merge rules: best score first, then leftmost."""
@@ -89,7 +95,13 @@ class Encoder:
         before = ""   # the last piece handed out
         last = [""]   # the piece that ends at each boundary since then
         start = 0     # where in the text the first of these boundaries lies
-        for end in range(1, len(text) + 1):
+        # Many words begin alike: the last piece of a short beginning is looked up.
+        for end in range(1, min(BEGINNING, len(text)) + 1):
+            piece = self.begun.get(text[:end])
+            if piece is None:
+                break
+            last.append(piece)
+        for end in range(len(last), len(text) + 1):
             for begin in range(end - 1, start - 1, -1):
                 piece = text[begin:end]
                 if piece in ids or begin == end - 1:
@@ -97,6 +109,8 @@ class Encoder:
                     fits = verdicts.get(pair)
                     if fits or fits is None and self.stable(pair):
                         last.append(piece)
+                        if end <= BEGINNING:
+                            self.remember(text[:end], piece)
                         break
                 if piece not in endings:
                     raise AssertionError(f"no piece ends at {end} of {text!r}")
@@ -113,6 +127,11 @@ class Encoder:
                     last = ["", *last[final + 1:]]
         yield from self.path(last, len(last) - 1)
 
+    def remember(self, beginning: str, piece: str) -> None:
+        if len(self.begun) >= KEEP_PAIRS:
+            self.begun.clear()
+        self.begun[beginning] = piece
+
     @staticmethod
     def path(last: list[str], end: int) -> list[str]:
         found = []
@@ -121,12 +140,13 @@ class Encoder:
             end -= len(last[end])
         return found[::-1]
 
-    def word_ids(self, word: str) -> list[int]:
+    def word_ids(self, word: str) -> tuple[int, ...]:
         ids = self.older.get(word)
         if ids is None:
-            ids = []
+            found: list[int] = []
             for piece in self.stream(word):
-                ids += [self.ids[piece]] if piece in self.ids else map(self.byte_ids.get, piece.encode())
+                found += [self.ids[piece]] if piece in self.ids else map(self.byte_ids.get, piece.encode())
+            ids = tuple(found)
         if len(self.known) >= KEEP_WORDS:
             self.older, self.known = self.known, {}
         if len(word) <= 4 * self.max_piece:
@@ -150,14 +170,23 @@ def encoder(model: bytes) -> Encoder:
     return Encoder(model)
 
 
+def id_lists(rows: list[np.ndarray | None]) -> pa.Array:
+    """Arrow lists of ids, copied as plain memory rather than number by number."""
+    lengths = [0 if r is None else len(r) for r in rows]
+    values = [r for r in rows if r is not None] or [np.empty(0, np.int32)]
+    return pa.ListArray.from_arrays(
+        pa.array(np.cumsum([0, *lengths]), pa.int32()), pa.array(np.concatenate(values)),
+        mask=pa.array([r is None for r in rows]))
+
+
 def encode(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """``docs`` with ``piece_ids``: null for a null text, empty for an empty one."""
     model = shared_bytes(docs.sparkSession, model_path or tokenizer_file(MODEL_FILE))
 
-    @F.pandas_udf("array<int>")
-    def ids(text: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<int>")
+    def ids(text: pa.Array) -> pa.Array:
         e = encoder(model.value)
-        return pd.Series([None if t is None else e.encode(t) for t in text], dtype=object)
+        return id_lists([None if t is None else e.encode(t) for t in text.to_pylist()])
 
     return docs.withColumn("piece_ids", ids("text"))
 
@@ -186,7 +215,19 @@ def encode_stage(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token ids of every document, and whether decoding them restores its text."""
-    docs = decode(encode(read_table(spark, data_dir, "documents").select("doc_id", "text")))
-    return docs.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"),
-                       F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
+    """Token ids of every document, and whether decoding them restores its text.
+
+    Each text is decoded right after it is encoded, so its ids make one way to the JVM.
+    """
+    model = shared_bytes(spark, tokenizer_file(MODEL_FILE))
+
+    @F.arrow_udf("piece_ids array<int>, restored boolean")
+    def there_and_back(text: pa.Array) -> pa.Array:
+        e, texts = encoder(model.value), text.to_pylist()
+        ids = [None if t is None else e.encode(t) for t in texts]
+        same = [i is None or e.decode(i) == t for i, t in zip(ids, texts)]
+        return pa.StructArray.from_arrays([id_lists(ids), pa.array(same, pa.bool_())],
+                                          names=["piece_ids", "restored"])
+
+    docs = read_table(spark, data_dir, "documents").select("doc_id", there_and_back("text").alias("e"))
+    return docs.select("doc_id", "e.piece_ids", F.size("e.piece_ids").alias("n_pieces"), "e.restored")
