@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,3 +47,20 @@ def join_rows(big: DataFrame, small: DataFrame, key: str, how: str) -> DataFrame
     if small.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
         side = F.broadcast(side)
     return big.join(side, big[key].eqNullSafe(side["__key"]), how).drop("__key")
+
+
+def texts(column: pa.Array) -> Iterator:
+    """The values of an Arrow column one by one, so only one text is copied at a time."""
+    return (x.as_py() for x in column)
+
+
+def list_array(rows: Iterable[np.ndarray | None], kind: pa.DataType) -> pa.Array:
+    """An Arrow array of lists of numbers, filled row by row as plain memory."""
+    flat, ends, null = bytearray(), [0], []
+    for row in rows:
+        null.append(row is None)
+        if row is not None:
+            flat += row.tobytes()
+        ends.append(8 * len(flat) // kind.bit_width)
+    values = pa.Array.from_buffers(kind, ends[-1], [None, pa.py_buffer(flat)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values, mask=pa.array(null, pa.bool_()))

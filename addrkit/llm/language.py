@@ -15,10 +15,11 @@ from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from addrkit.llm.common import list_array, texts
 from addrkit.sources.tables import read_table
 
 # ISO 639-1 codes by family; a language that is not listed is a family of its own.
@@ -123,9 +124,9 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
     chosen = (labelled.join(F.broadcast(sizes), F.col("lang") == F.col("l"))  # a row per language
               .filter(F.pmod(F.xxhash64("doc_id"), F.lit(space)) * F.col("n") < space * sample))
 
-    @F.pandas_udf("array<float>")
-    def vector(text: pd.Series) -> pd.Series:
-        return pd.Series([features(t) for t in text], dtype=object)
+    @F.arrow_udf("array<float>")
+    def vector(text: pa.Array) -> pa.Array:
+        return list_array(map(features, texts(text)), pa.float32())
 
     rows = chosen.select("doc_id", "lang", vector("text").alias("v")).filter("v is not null").toPandas()
     rows = rows.sort_values(["doc_id", "lang"], kind="stable")
@@ -137,9 +138,11 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, from nothing but the whole text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def language(text: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(shared.value.predict, text), columns=["lang_pred", "score"])
+    @F.arrow_udf("lang_pred string, score double")
+    def language(text: pa.Array) -> pa.Array:
+        langs, scores = zip(*map(shared.value.predict, texts(text))) if len(text) else ((), ())
+        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
+                                          names=["lang_pred", "score"])
 
     return docs.withColumn("__p", language("text")).select(*docs.columns, "__p.lang_pred", "__p.score")
 

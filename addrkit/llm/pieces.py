@@ -20,13 +20,12 @@ import re
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from addrkit.llm.common import shared_bytes, tokenizer_file
+from addrkit.llm.common import list_array, shared_bytes, texts, tokenizer_file
 from addrkit.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -39,8 +38,8 @@ WORDS = (re.compile(f"{SPACE}*[^\\W_¹²³]+|{SPACE}*(?:[_¹²³]|[^{SPACE}\\w])
 # Entries kept per worker: words with their ids, in each of two generations; pairs of pieces
 # with their verdict, and as many beginnings of words, up to BEGINNING characters long.
 BEGINNING = 8
-KEEP_WORDS = 250_000
-KEEP_PAIRS = 500_000
+KEEP_WORDS = 120_000
+KEEP_PAIRS = 200_000
 
 
 class Encoder:
@@ -153,13 +152,17 @@ class Encoder:
             self.known[word] = ids
         return ids
 
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, text: str | None) -> np.ndarray | None:
+        if text is None:
+            return None
         known, out = self.known, []
         for word in self.words.findall(SPACE + text.replace(" ", SPACE)) if text else ():
             out += known.get(word) or self.word_ids(word)
         return np.array(out, np.int32)
 
-    def decode(self, ids) -> str:
+    def decode(self, ids) -> str | None:
+        if ids is None:
+            return None
         text = b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace")
         return text[1:] if text.startswith(" ") else text
 
@@ -170,23 +173,13 @@ def encoder(model: bytes) -> Encoder:
     return Encoder(model)
 
 
-def id_lists(rows: list[np.ndarray | None]) -> pa.Array:
-    """Arrow lists of ids, copied as plain memory rather than number by number."""
-    lengths = [0 if r is None else len(r) for r in rows]
-    values = [r for r in rows if r is not None] or [np.empty(0, np.int32)]
-    return pa.ListArray.from_arrays(
-        pa.array(np.cumsum([0, *lengths]), pa.int32()), pa.array(np.concatenate(values)),
-        mask=pa.array([r is None for r in rows]))
-
-
 def encode(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """``docs`` with ``piece_ids``: null for a null text, empty for an empty one."""
     model = shared_bytes(docs.sparkSession, model_path or tokenizer_file(MODEL_FILE))
 
     @F.arrow_udf("array<int>")
     def ids(text: pa.Array) -> pa.Array:
-        e = encoder(model.value)
-        return id_lists([None if t is None else e.encode(t) for t in text.to_pylist()])
+        return list_array(map(encoder(model.value).encode, texts(text)), pa.int32())
 
     return docs.withColumn("piece_ids", ids("text"))
 
@@ -200,10 +193,9 @@ def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
     """
     model = shared_bytes(encoded.sparkSession, model_path or tokenizer_file(MODEL_FILE))
 
-    @F.pandas_udf("string")
-    def text(ids: pd.Series) -> pd.Series:
-        e = encoder(model.value)
-        return pd.Series([None if i is None else e.decode(i) for i in ids], dtype=object)
+    @F.arrow_udf("string")
+    def text(ids: pa.Array) -> pa.Array:
+        return pa.array(map(encoder(model.value).decode, texts(ids)), pa.string())
 
     return encoded.withColumn("decoded", text("piece_ids"))
 
@@ -223,10 +215,15 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     @F.arrow_udf("piece_ids array<int>, restored boolean")
     def there_and_back(text: pa.Array) -> pa.Array:
-        e, texts = encoder(model.value), text.to_pylist()
-        ids = [None if t is None else e.encode(t) for t in texts]
-        same = [i is None or e.decode(i) == t for i, t in zip(ids, texts)]
-        return pa.StructArray.from_arrays([id_lists(ids), pa.array(same, pa.bool_())],
+        e, same = encoder(model.value), []
+
+        def checked():
+            for t in texts(text):
+                ids = e.encode(t)
+                same.append(e.decode(ids) == t)
+                yield ids
+
+        return pa.StructArray.from_arrays([list_array(checked(), pa.int32()), pa.array(same, pa.bool_())],
                                           names=["piece_ids", "restored"])
 
     docs = read_table(spark, data_dir, "documents").select("doc_id", there_and_back("text").alias("e"))

@@ -16,12 +16,12 @@ from __future__ import annotations
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from addrkit.llm.common import saved, shared_bytes, tokenizer_file
+from addrkit.llm.common import saved, shared_bytes, texts, tokenizer_file
 from addrkit.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -34,6 +34,8 @@ MAX_REPEAT_PERCENT = 50
 FENCES = {"chars_per_token": 5.0, "byte_share": 8.0, "token_entropy": 3.5}
 # Least width of a fence, for languages whose texts are nearly all alike.
 MARGINS = {"chars_per_token": 0.3, "byte_share": 0.02, "token_entropy": 1.0}
+# Figures of short texts scatter more: fences are wider by the root of 1 + this / words.
+SCATTER_WORDS = 200
 # A language or script with fewer measured texts is judged by the band of all texts.
 MIN_TEXTS = 30
 
@@ -47,6 +49,7 @@ _STARTS = np.array(sorted(SCRIPTS))
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, "
             "n_repeat_words long, base_failed boolean, band string, chars_per_token double, "
             "byte_share double, token_entropy double")
+ARROW = {"long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string()}
 
 
 def repeat_words(words: list) -> int:
@@ -106,12 +109,13 @@ def measure(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     or repetition rule, which are rejected whatever their tokens look like.
     """
     model = shared_bytes(docs.sparkSession, model_path or tokenizer_file(MODEL_FILE))
-    columns = [x.split()[0] for x in MEASURES.split(", ")]
+    fields = [(name, ARROW[kind]) for name, kind in map(str.split, MEASURES.split(", "))]
+    columns = [name for name, _ in fields]
 
-    @F.pandas_udf(MEASURES)
-    def measured(text: pd.Series, lang: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([measure_text(t, g, model.value) for t, g in zip(text, lang)],
-                            columns=columns)
+    @F.arrow_udf(MEASURES)
+    def measured(text: pa.Array, lang: pa.Array) -> pa.Array:
+        rows = [dict(zip(columns, measure_text(t, g, model.value))) for t, g in zip(texts(text), texts(lang))]
+        return pa.array(rows, pa.struct(fields))
 
     return docs.withColumn("measures", measured("text", "lang"))
 
@@ -132,13 +136,15 @@ def judge(measured: DataFrame) -> DataFrame:
     def fences(x: str):
         low, high = F.col(x)[0], F.col(x)[1]
         width = F.greatest(FENCES[x] * (high - low), F.lit(MARGINS[x]))
-        return F.struct((low - width).alias("low"), (high + width).alias("high")).alias(x)
+        return F.struct(low.alias("low"), high.alias("high"), width.alias("width")).alias(x)
 
     bands = bands.select("band", F.struct(*map(fences, FENCES)).alias("own"))
     everyone = bands.filter("band is null").select(F.col("own").alias("general"))
     bands = bands.filter("band is not null")
     limits = F.coalesce("own", "general")
-    inside = [m[x].between(limits[x].low, limits[x].high) for x in FENCES]
+    wider = F.sqrt(1 + SCATTER_WORDS / m.n_words)
+    inside = [m[x].between(limits[x].low - wider * limits[x].width, limits[x].high + wider * limits[x].width)
+              for x in FENCES]
     verdict = ~m.base_failed & F.coalesce(inside[0] & inside[1] & inside[2], F.lit(True))
     return (measured.join(F.broadcast(everyone), F.lit(True), "left")  # one row at most
             .join(bands, m.band == bands.band, "left")

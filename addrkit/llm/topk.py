@@ -26,10 +26,10 @@ QUERY_STEP = 20
 PIVOTS = 32
 # Vectors per block: queries and candidates that meet in one task.
 QUERY_BLOCK, BLOCK = 2048, 16384
-# Candidates a query looks at between two tests of the stopping rule.
-CHUNK = 1024
-# Whole numbers up to this size are exact as floating-point numbers.
-EXACT = 2 ** 53
+# Places in the order of the bounds where a query tests whether it may stop.
+STEPS = (256, 1024, 4096)
+# Sums of squares up to which double and single precision keep bounds within half a unit.
+EXACT, EXACT_SINGLE = 2 ** 50, 2 ** 20
 
 
 def integer_vectors(table: DataFrame, vector: str = "embedding") -> DataFrame:
@@ -65,34 +65,42 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
 
     Equal scores go to the smaller id. Vectors are sorted by id.
     """
-    widest = max(np.abs(queries).max(initial=0), np.abs(vectors).max(initial=0))
-    small = float(widest) ** 2 * vectors.shape[1] * 4 < EXACT
-    # Beyond exact floating-point range the bounds are of no use: all scores are computed.
-    q, x = (queries.astype(float), vectors.astype(float)) if small else (queries, vectors)
-    if small:
+    widest = float(max(np.abs(queries).max(initial=0), np.abs(vectors).max(initial=0)))
+    largest = widest ** 2 * vectors.shape[1] * 4
+    if largest >= EXACT:  # bounds would be too coarse: every candidate is looked at
+        number, chosen = np.int64, None
+    else:
+        number = np.float32 if largest < EXACT_SINGLE else np.float64
+    q, x = queries.astype(number), vectors.astype(number)
+    if number is not np.int64:
         chosen = choose_pivots(x, pivots)
-        to_queries, to_vectors = distances(q, chosen), distances(x, chosen)
+        to_queries, to_vectors = distances(q, chosen), np.ascontiguousarray(distances(x, chosen).T)
         q_norm, x_norm = (q ** 2).sum(axis=1), (x ** 2).sum(axis=1)
     found = []
     for i, query_id in enumerate(query_ids):
-        if small:
-            apart = np.abs(to_vectors - to_queries[i]).max(axis=1)
-            # Half a unit covers the rounding of square roots: scores are whole numbers.
-            bound = (q_norm[i] + x_norm - apart ** 2) / 2 + 0.5
-            order = np.argsort(-bound)
+        if chosen is None:
+            bound = np.full(len(x), np.inf)
         else:
-            bound, order = np.full(len(x), np.inf), np.arange(len(x))
-        best_score, best_id = np.empty(0, np.int64), np.empty(0, ids.dtype)
-        for at in range(0, len(order), CHUNK):
-            if len(best_score) == k and bound[order[at]] < best_score[-1]:
-                break
-            look = order[at:at + CHUNK]
+            apart = np.abs(to_vectors - to_queries[i][:, None]).max(axis=0)
+            # Scores are whole numbers: half a unit covers the rounding of the distances.
+            bound = (q_norm[i] + x_norm - apart ** 2) / 2 + 0.5
+        steps = [s for s in STEPS if s < len(x)]
+        order = np.argpartition(-bound, steps) if steps else np.arange(len(x))
+        score, who = np.empty(0, np.int64), np.empty(0, ids.dtype)
+        for start, end in zip([0, *steps], [*steps, len(x)]):
+            look = order[start:end]
+            if len(score) == k:
+                look = look[bound[look] >= score[-1]]
+                if not len(look):
+                    break
             look = look[ids[look] != query_id]
-            score = np.concatenate([best_score, (x[look] @ q[i]).astype(np.int64)])
-            who = np.concatenate([best_id, ids[look]])
+            new = (x[look] @ q[i]).astype(np.int64)
+            if len(score) == k:
+                look, new = look[new >= score[-1]], new[new >= score[-1]]
+            score, who = np.concatenate([score, new]), np.concatenate([who, ids[look]])
             top = np.lexsort((who, -score))[:k]
-            best_score, best_id = score[top], who[top]
-        found += [(int(query_id), int(j), int(s)) for j, s in zip(best_id, best_score)]
+            score, who = score[top], who[top]
+        found += [(int(query_id), int(j), int(s)) for j, s in zip(who, score)]
     return found
 
 
