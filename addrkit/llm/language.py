@@ -130,7 +130,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
 
     rows = chosen.select("doc_id", "lang", vector("text").alias("v")).filter("v is not null").toPandas()
     rows = rows.sort_values(["doc_id", "lang"], kind="stable")
-    x = np.array(rows["v"].tolist(), np.float32).reshape(len(rows), -1)
+    x = np.array(rows["v"].tolist(), np.float32).reshape(len(rows), DIM + 1)
     return Model(x, rows["lang"].to_numpy(dtype=object))
 
 

@@ -30,12 +30,11 @@ SPACES = " \t\n\v\f\r"
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-# How many interquartile ranges outside the quartiles each metric's band ends.
-FENCES = {"chars_per_token": 5.0, "byte_share": 8.0, "token_entropy": 3.5}
-# Least width of a fence, for languages whose texts are nearly all alike.
-MARGINS = {"chars_per_token": 0.3, "byte_share": 0.02, "token_entropy": 1.0}
-# Figures of short texts scatter more: fences are wider by the root of 1 + this / words.
-SCATTER_WORDS = 200
+# For each metric: how many interquartile ranges outside the quartiles its band ends, the
+# least width of that fence for languages whose texts are nearly all alike, and how much the
+# figures of short texts scatter: fences are wider by the root of 1 + this / words.
+FENCES = {"chars_per_token": (4.0, 0.1, 200), "byte_share": (6.0, 0.01, 200),
+          "token_entropy": (2.0, 0.3, 50)}
 # A language or script with fewer measured texts is judged by the band of all texts.
 MIN_TEXTS = 30
 
@@ -135,16 +134,20 @@ def judge(measured: DataFrame) -> DataFrame:
 
     def fences(x: str):
         low, high = F.col(x)[0], F.col(x)[1]
-        width = F.greatest(FENCES[x] * (high - low), F.lit(MARGINS[x]))
+        ranges, least, _ = FENCES[x]
+        width = F.greatest(ranges * (high - low), F.lit(least))
         return F.struct(low.alias("low"), high.alias("high"), width.alias("width")).alias(x)
 
     bands = bands.select("band", F.struct(*map(fences, FENCES)).alias("own"))
     everyone = bands.filter("band is null").select(F.col("own").alias("general"))
     bands = bands.filter("band is not null")
     limits = F.coalesce("own", "general")
-    wider = F.sqrt(1 + SCATTER_WORDS / m.n_words)
-    inside = [m[x].between(limits[x].low - wider * limits[x].width, limits[x].high + wider * limits[x].width)
-              for x in FENCES]
+
+    def is_inside(x: str):
+        width = limits[x].width * F.sqrt(1 + FENCES[x][2] / m.n_words)
+        return m[x].between(limits[x].low - width, limits[x].high + width)
+
+    inside = [is_inside(x) for x in FENCES]
     verdict = ~m.base_failed & F.coalesce(inside[0] & inside[1] & inside[2], F.lit(True))
     return (measured.join(F.broadcast(everyone), F.lit(True), "left")  # one row at most
             .join(bands, m.band == bands.band, "left")

@@ -148,8 +148,8 @@ def normalize(spark: SparkSession, source: str, target: str) -> None:
 
     files = spark.read.format("binaryFile").load(source).select("content")
     out = saved(files.mapInPandas(members, "member binary, top int"), "warc-members")
-    tops = [r.top for r in out.select("top").distinct().collect()]  # 128 values at most
-    for top in tops:
+    tops = {r.top for r in out.select("top").distinct().collect()}  # 128 values at most
+    for top in sorted(tops | {0}):
         rows = out.filter(F.col("top") == top)
         body = F.expr("substring(member, 1, octet_length(member) - 1)").cast("string")
         rows.select(body).write.mode("append").option("lineSep", chr(top)).text(target)
