@@ -120,8 +120,8 @@ def filter_has_coordinates(df: DataFrame, lon: str = "LON", lat: str = "LAT") ->
     There is no range check: ``0`` and out-of-range values are kept. Rows are
     returned unchanged.
     """
-    ok_lon = F.btrim(F.col(lon)).rlike(DECIMAL_PATTERN)
-    ok_lat = F.btrim(F.col(lat)).rlike(DECIMAL_PATTERN)
+    ok_lon = trim_to_null(lon).rlike(DECIMAL_PATTERN)
+    ok_lat = trim_to_null(lat).rlike(DECIMAL_PATTERN)
     return df.filter(ok_lon & ok_lat)
 
 

@@ -6,10 +6,11 @@ great-circle distance wins, ties going to the smaller ZIP. There is no distance
 Execution. The centroid lookup covers the national ZIP universe (tens of thousands
 of rows, independent of the address volume). When its row count is under
 ``max_broadcast_rows`` it is shipped once to every executor as a broadcast variable
-and the points are processed where they already are, batch by batch, with
-``mapInArrow``: no shuffle, no join and no point-by-centroid pairs in Spark. Inside a
-batch, points of a state are compared with that state's centroids in fixed-size
-chunks: a matrix product of unit vectors ranks centroids by chord length (the same
+and a scalar Arrow function looks up the points where they already are: no shuffle, no
+join and no point-by-centroid pairs in Spark. Only the state and the coordinates travel
+to Python, as nulls for rows that need no answer, and a query that does not use the
+answer does not run the function at all. Inside a batch, points of a state are compared
+with that state's centroids in chunks of a fixed number of pairs: a matrix product of unit vectors ranks centroids by chord length (the same
 order as great-circle distance), and the few centroids within rounding distance of
 the best one are re-ranked by exact haversine distance with the ZIP as tie-breaker.
 
@@ -28,7 +29,6 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pyspark import cloudpickle
 
@@ -41,8 +41,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Centroid tables up to this many rows are broadcast; larger ones take the cogroup path.
 MAX_BROADCAST_ROWS = 2_000_000
-# Points compared with a state's centroids at once (bounds the distance matrix).
-POINT_CHUNK = 1024
+# Pairs of a point and a centroid compared at once (bounds the distance matrix).
+PAIR_CHUNK = 1 << 22
 # Dot products within this much of the best are re-ranked by exact distance.
 DOT_TOLERANCE = 1e-12
 
@@ -89,8 +89,9 @@ def nearest_indices(plon, plat, cents: StateCentroids, exact: bool = True):
         return idx, np.empty(0)
     P = _unit(plon, plat)
     C = cents.unit
-    for s in range(0, n, POINT_CHUNK):
-        e = min(s + POINT_CHUNK, n)
+    step = max(1, PAIR_CHUNK // len(C))
+    for s in range(0, n, step):
+        e = min(s + step, n)
         D = P[s:e] @ C.T
         if not exact:
             idx[s:e] = np.argmax(D, axis=1)
@@ -136,23 +137,22 @@ def _solve(state_keys, lon, lat, need, table, exact):
     return zips, dist
 
 
-def _arrow_kernel(bc, state_col, lon_col, lat_col, need_col, zip_out, dist_out, exact):
-    def run(batches):
-        table = {k: StateCentroids(*v) for k, v in bc.value.items()}
-        for batch in batches:
-            st = batch.column(state_col).to_numpy(zero_copy_only=False)
-            lon = batch.column(lon_col).to_numpy(zero_copy_only=False).astype(np.float64)
-            lat = batch.column(lat_col).to_numpy(zero_copy_only=False).astype(np.float64)
-            need = ~(np.isnan(lon) | np.isnan(lat))
-            if need_col is not None:
-                need &= batch.column(need_col).to_numpy(zero_copy_only=False).astype(bool)
-            zips, dist = _solve(st, lon, lat, need, table, exact)
-            cols = list(batch.columns) + [
-                pa.array(zips, type=pa.string()),
-                pa.array(dist, type=pa.float64(), mask=np.isnan(dist)),
-            ]
-            yield pa.RecordBatch.from_arrays(cols, names=batch.schema.names + [zip_out, dist_out])
-    return run
+def _nearest_function(bc, exact):
+    """Scalar function of state, longitude and latitude; null coordinates give nulls."""
+    table: dict = {}  # filled once per task
+
+    @F.arrow_udf("zip string, km double")
+    def nearest(state: pa.Array, lon: pa.Array, lat: pa.Array) -> pa.Array:
+        if not table:
+            table.update({k: StateCentroids(*v) for k, v in bc.value.items()})
+        x, y = (c.to_numpy(zero_copy_only=False).astype(np.float64) for c in (lon, lat))
+        zips, dist = _solve(state.to_numpy(zero_copy_only=False), x, y, ~(np.isnan(x) | np.isnan(y)),
+                            table, exact)
+        return pa.StructArray.from_arrays(
+            [pa.array(zips, type=pa.string()), pa.array(dist, type=pa.float64(), mask=np.isnan(dist))],
+            names=["zip", "km"])
+
+    return nearest
 
 
 def attach_nearest(df: DataFrame, centroids: DataFrame, state_col: str = "State",
@@ -178,11 +178,11 @@ def attach_nearest(df: DataFrame, centroids: DataFrame, state_col: str = "State"
     pdf = lookup.limit(max_broadcast_rows + 1).toPandas() if max_broadcast_rows > 0 else None
     if pdf is not None and len(pdf) <= max_broadcast_rows:
         bc = spark.sparkContext.broadcast(_group_centroids(pdf))
-        schema = T.StructType(work.schema.fields + [
-            T.StructField(zip_out, T.StringType()), T.StructField(dist_out, T.DoubleType())])
-        fn = _arrow_kernel(bc, key, lon_col, lat_col, flag if need is not None else None,
-                           zip_out, dist_out, exact)
-        out = work.mapInArrow(fn, schema)
+        wanted = F.col(flag) if need is not None else F.lit(True)
+        lon, lat = (F.when(wanted, F.col(c).cast("double")) for c in (lon_col, lat_col))
+        found = work.withColumn("__nearest", _nearest_function(bc, exact)(F.col(key), lon, lat))
+        out = found.withColumns({zip_out: F.col("__nearest.zip"), dist_out: F.col("__nearest.km")}) \
+            .drop("__nearest")
     else:
         out = _attach_by_cogroup(work, lookup, key, lon_col, lat_col,
                                  flag if need is not None else None, zip_out, dist_out, exact)

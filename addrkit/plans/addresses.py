@@ -149,7 +149,7 @@ def source_quality(raw: DataFrame) -> DataFrame:
                .agg(F.count("*").alias("n")))
     missing = sum((trim_to_null(f).isNull().cast("int") for f in kept), F.lit(0))
     no_post = trim_to_null("POSTCODE").isNull().cast("int")
-    ok = F.btrim("LON").rlike(DECIMAL_PATTERN) & F.btrim("LAT").rlike(DECIMAL_PATTERN)
+    ok = trim_to_null("LON").rlike(DECIMAL_PATTERN) & trim_to_null("LAT").rlike(DECIMAL_PATTERN)
     no_coord = (~F.coalesce(ok, F.lit(False))).cast("int")
     per = counted.select("source_path", "n", (missing * F.col("n")).alias("m"),
                          (no_post * F.col("n")).alias("p"), (no_coord * F.col("n")).alias("c"))

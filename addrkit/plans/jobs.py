@@ -1,10 +1,10 @@
 """Batch applications that write their results, resuming safely after a stop.
 
-Every writer puts one folder per state under its output path. States whose folder is
-already committed are skipped on a rerun, and the remaining states are written in
-one job with dynamic partition overwrite, so a state left half-written by a stopped
-run is replaced rather than appended to: no state is ever written twice and a rerun
-gives the same table. Run from the command line with::
+Every writer puts one folder per state under its output path and records what input each
+state was made from. A rerun skips the states whose input is unchanged and writes the
+others in one job with dynamic partition overwrite. So a state left half-written by a
+stopped run is replaced rather than appended to, and new rows for a finished state are
+taken up. Archives are loaded once each. Run from the command line with::
 
     python -m addrkit.plans.jobs final --data <tables> --out <folder>
 """
@@ -15,14 +15,20 @@ import argparse
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from addrkit.operators import summaries as S
 from addrkit.operators.cleaning import clean_addresses
 from addrkit.plans import pipeline as P
 from addrkit.schemas import RAW_FIELDS
 from addrkit.sources.archives import archive_ingest
-from addrkit.sources.csv import csv_sink, write_by_state
+from addrkit.sources.csv import csv_sink, finished_states, input_signature, write_by_state
 from addrkit.sources.files import path_exists
+from addrkit.sources.tables import read_table
+
+
+def _chosen(inputs: DataFrame, states: Sequence[str] | None) -> DataFrame:
+    return inputs if states is None else inputs.filter(F.lower("state").isin([s.lower() for s in states]))
 
 
 def write_clean_addresses(raw: DataFrame, out: str,
@@ -31,7 +37,8 @@ def write_clean_addresses(raw: DataFrame, out: str,
 
     Returns the states found finished from an earlier run.
     """
-    return write_by_state(clean_addresses(raw, states), out, "State", "csv")
+    return write_by_state(clean_addresses(raw, states), out, "State", "csv",
+                          inputs=_chosen(input_signature(raw, "state"), states))
 
 
 def write_zip_inferred(clean: DataFrame, centroid_table: DataFrame, out: str) -> None:
@@ -45,7 +52,9 @@ def write_zip_inferred(clean: DataFrame, centroid_table: DataFrame, out: str) ->
 def write_polygon_filled(spark: SparkSession, data_dir: str, out: str) -> list[str]:
     """Rows with postcodes filled from ZIP polygons, one Parquet folder per state, resumable."""
     from addrkit.plans.spatial import polygon_zip_fill
-    return write_by_state(polygon_zip_fill(spark, data_dir), out, "State", "parquet")
+    inputs = input_signature(P.raw_addresses(spark, data_dir), "state",
+                             read_table(spark, data_dir, "boundary_shapes"))
+    return write_by_state(polygon_zip_fill(spark, data_dir), out, "State", "parquet", inputs=inputs)
 
 
 def write_final_addresses(raw: DataFrame, centroid_table: DataFrame, county_table: DataFrame,
@@ -56,20 +65,18 @@ def write_final_addresses(raw: DataFrame, centroid_table: DataFrame, county_tabl
     Rows of finished states are filtered out before cleaning (the filter is on the
     grouping key of the deduplication, so Spark applies it at the scan).
     """
-    spark = raw.sparkSession
-    from addrkit.sources.files import committed_partitions
-    done = committed_partitions(spark, out, "State")
-    todo_raw = raw.filter(~raw["state"].isin(sorted(done))) if done else raw
+    inputs = _chosen(input_signature(raw, "state", centroid_table, county_table), states)
+    done = finished_states(out, inputs)
+    todo_raw = raw.filter(~raw["state"].isin(done)) if done else raw
     final = P.final_from_raw(todo_raw, centroid_table, county_table, states)
-    write_by_state(final, out, "State", fmt, skip_finished=False)
-    return sorted(done)
+    return write_by_state(final, out, "State", fmt, inputs=inputs, done=done)
 
 
 def write_geography_summaries(final: DataFrame, out: str) -> None:
     """The four summary tables: state and county mean missingness and address counts.
 
     They come from one pass (``geography_summaries``), cached because four writes
-    read it.
+    read it. Each run replaces all four, so they always match the final table.
     """
     g = S.geography_summaries(final).cache()
     try:
@@ -82,20 +89,24 @@ def write_geography_summaries(final: DataFrame, out: str) -> None:
             "final_fips_housing_counts": co.select("fips", "num_addresses"),
         }
         for name, df in tables.items():
-            path = f"{out.rstrip('/')}/{name}"
-            if not path_exists(final.sparkSession, path):
-                csv_sink(df.coalesce(1), path)
+            csv_sink(df.coalesce(1), f"{out.rstrip('/')}/{name}", mode="overwrite")
     finally:
         g.unpersist()
 
 
 def ingest_archives(listing: DataFrame, out: str) -> list[str]:
-    """Load step: raw rows unpacked from archives, one Parquet folder per state.
+    """Load step: raw rows unpacked from archives, appended to one Parquet folder per state.
 
-    Returns the states already loaded by an earlier run.
+    An archive whose rows are in the table already is not loaded again, whatever states it
+    or later archives hold. Returns the archives skipped.
     """
-    rows = archive_ingest(listing)
-    return write_by_state(rows, out, "state", "parquet")
+    spark, done = listing.sparkSession, []
+    if path_exists(spark, out):
+        loaded = spark.read.schema("archive string").parquet(out).select(F.col("archive").alias("path")).distinct()
+        done = sorted(r.path for r in listing.select("path").join(loaded, "path").distinct().collect())
+        listing = listing.join(loaded, "path", "left_anti")
+    archive_ingest(listing).write.mode("append").partitionBy("state").parquet(out)
+    return done
 
 
 def archive_pipeline(spark: SparkSession, listing: DataFrame, centroid_table: DataFrame,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from addrkit.functions import DECIMAL_PATTERN
+from addrkit.functions import DECIMAL_PATTERN, trim_to_null
 from addrkit.operators.cleaning import typed_points
 from addrkit.operators.spatial import first_containing, point_in_polygon as pip
 from addrkit.plans.pipeline import raw_addresses
@@ -24,7 +24,7 @@ from addrkit.sources.tables import read_table
 def address_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (lon, lat) of raw addresses whose trimmed coordinates are plain numbers."""
     raw = read_table(spark, data_dir, "addresses").select(
-        F.btrim("LON").alias("lon"), F.btrim("LAT").alias("lat"))
+        trim_to_null("LON").alias("lon"), trim_to_null("LAT").alias("lat"))
     ok = F.col("lon").rlike(DECIMAL_PATTERN) & F.col("lat").rlike(DECIMAL_PATTERN)
     return (raw.filter(ok)
             .select(F.col("lon").cast("double").alias("lon"), F.col("lat").cast("double").alias("lat"))

@@ -42,9 +42,9 @@ from addrkit.schemas import RAW_FIELDS
 # installed on the workers.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Members kept: us/<state>/<file>.csv, not a city extract or a partial/hidden file.
-MEMBER_PATTERN = re.compile(r"^(?:.*/)?us/([^/]+)/([^/]+\.csv)$")
-EXCLUDED_FILE_PREFIXES = ("city_of", "_", ".")
+# Members kept: us/<state>/<file>.csv, not a city extract or a partial file.
+MEMBER_PATTERN = re.compile(r"^us/([^/]+)/([^/]+\.csv)$")
+EXCLUDED_FILE_PREFIXES = ("city_of", "_")
 # Lines handed to Spark per Arrow batch.
 LINES_PER_BATCH = 8192
 

@@ -97,8 +97,8 @@ def test_write_by_state_resumes_without_duplicates(spark):
 def test_overwrites_a_half_written_state(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="addrkit-out-"), "t")
     df = raw_rows(spark, 2).withColumnRenamed("state", "State")
-    write_by_state(df.filter("State = 's1'").limit(5), out, "State", "parquet", skip_finished=False)
-    write_by_state(df, out, "State", "parquet", skip_finished=False)
+    write_by_state(df.filter("State = 's1'").limit(5), out, "State", "parquet")
+    write_by_state(df, out, "State", "parquet")
     assert spark.read.parquet(out).count() == 40
 
 

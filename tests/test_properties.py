@@ -17,7 +17,7 @@ def py_pad(v):
     return v.rjust(5, "0")
 
 
-@settings(max_examples=1, deadline=None)
+@settings(max_examples=50, deadline=None)
 @given(st.lists(CODES, min_size=50, max_size=200))
 def test_pad_code_matches_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
@@ -25,7 +25,7 @@ def test_pad_code_matches_python(spark, values):
     assert got == [py_pad(v) for v in values]
 
 
-@settings(max_examples=1, deadline=None)
+@settings(max_examples=50, deadline=None)
 @given(st.lists(LINES, min_size=50, max_size=200))
 def test_split_matches_python(spark, lines):
     df = spark.createDataFrame([(v,) for v in lines], "v string")
