@@ -1,2 +1,2 @@
 """DataFrame-to-DataFrame steps: cleaning, lookups, geocoding, summaries, tax, polygons,
-profiles, sampling, sets, sketches, clusters and the postcode model."""
+profiles, sampling, sets, clusters and the postcode model."""

@@ -37,7 +37,7 @@ def blank_counters(lines: DataFrame) -> DataFrame:
     eleven fields). A blank is a field that is exactly ''.
     """
     f = split_fields("line")
-    df = lines.select(F.lower(folder_name("source_path")).alias("state"), f.alias("f"))
+    df = lines.select(folder_name("source_path").alias("state"), f.alias("f"))
     full = F.size("f") == N_FIELDS
     aggs = [F.count_if(full & (field_at("f", i) == "")).alias(f"b{i}") for i in range(N_FIELDS)]
     aggs += [F.count("*").alias("lines"), F.count_if(~full).alias("incomplete")]
@@ -98,7 +98,7 @@ def state_file_inventory(lines: DataFrame) -> DataFrame:
     has no rows and so cannot be counted.
     """
     df = lines.filter(F.col("source_path").endswith(".csv"))
-    agg = df.groupBy(F.lower(folder_name("source_path")).alias("state")).agg(
+    agg = df.groupBy(folder_name("source_path").alias("state")).agg(
         F.count_distinct("source_path").alias("files"), F.count("*").alias("lines"))
     return agg.withColumn("lines_per_file",
                           F.floor(F.try_divide(F.col("lines"), F.col("files"))).cast("bigint"))

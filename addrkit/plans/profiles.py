@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from addrkit.operators import profile as R
 from addrkit.operators.sampling import random_split_parts, sample_n as sample_rows
-from addrkit.operators.sketches import top_frequent
 from addrkit.schemas import PROFILE_FIELD_NAMES
 from addrkit.sources.tables import read_table
 
@@ -46,7 +45,7 @@ SPLIT_ADDRESS_LINES_SQL = (
 
 # Split lines with their state, the shared start of the profile statements.
 LINES_CTE = (
-    "sl AS (SELECT lower(regexp_extract(source_path, '([^/]*)/[^/]*$', 1)) AS state, "
+    "sl AS (SELECT regexp_extract(source_path, '([^/]*)/[^/]*$', 1) AS state, "
     "string_split(line, ',') AS f FROM address_lines)"
 )
 BLANKS_CTE = LINES_CTE + ",\n" + (
@@ -131,7 +130,7 @@ def state_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INVENTORY_CTE = (
-    "inv AS (SELECT lower(regexp_extract(source_path, '([^/]*)/[^/]*$', 1)) AS state, "
+    "inv AS (SELECT regexp_extract(source_path, '([^/]*)/[^/]*$', 1) AS state, "
     "count(DISTINCT source_path) AS files, count(*) AS lines FROM address_lines "
     "WHERE suffix(source_path, '.csv') GROUP BY 1)"
 )
@@ -197,10 +196,17 @@ SAMPLE_POSTCODE_PROFILE_SQL = (
 
 
 def approx_top_postcodes(spark: SparkSession, data_dir: str, n: int = 10,
-                         counters: int = 1000) -> DataFrame:
-    """The most frequent raw postcode keys, from one bounded-memory pass over the lines."""
+                         tracked: int = 10_000) -> DataFrame:
+    """The most frequent raw postcode keys, from one bounded-memory pass over the lines.
+
+    Each task tracks at most ``tracked`` keys; estimates are off by far less than a
+    thousandth of the number of lines.
+    """
     keys = address_lines(spark, data_dir).select(R.postcode_key("line").alias("key"))
-    return top_frequent(keys, "key", n, counters)
+    top = keys.agg(F.call_function("approx_top_k", F.col("key"), F.lit(n), F.lit(tracked)).alias("top"))
+    ranked = top.select(F.posexplode("top").alias("at", "x"))
+    return ranked.select((F.col("at") + 1).alias("rank"), F.col("x.item").alias("key"),
+                         F.col("x.count").alias("estimate"))
 
 
 def tax_zip_profile(spark: SparkSession, data_dir: str) -> DataFrame:

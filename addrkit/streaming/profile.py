@@ -38,7 +38,7 @@ def blank_cells(lines: DataFrame) -> DataFrame:
     """One row per blank field of an eleven-field line: state, field."""
     f = split_fields("line")
     names = F.array(*[F.lit(n) for n in PROFILE_FIELD_NAMES])
-    df = lines.select(F.lower(folder_name("source_path")).alias("state"), f.alias("f"))
+    df = lines.select(folder_name("source_path").alias("state"), f.alias("f"))
     df = df.filter(F.size("f") == len(PROFILE_FIELD_NAMES))
     cells = df.select("state", F.explode(F.transform(
         F.filter(F.arrays_zip(F.col("f").alias("v"), names.alias("n")), lambda x: x["v"] == ""),

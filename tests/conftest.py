@@ -18,7 +18,7 @@ if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
 TABLES = ["addresses", "address_lines", "address_archives", "zip_centroids", "zip_county",
-          "tax_returns", "boundary_shapes"]
+          "tax_returns", "boundary_shapes", "parcel_addresses"]
 
 
 def data_root() -> str:

@@ -1,16 +1,14 @@
-"""Raw-line profiles, seeded sampling and the frequent-item sketch."""
+"""Raw-line profiles and seeded sampling."""
 
 from __future__ import annotations
 
 import hashlib
 import random
-from collections import Counter
 
 from pyspark.sql import functions as F
 
 from addrkit.operators import profile as R
 from addrkit.operators.sampling import random_split_parts, sample_n
-from addrkit.operators.sketches import frequent_items, top_frequent
 
 # Raw lines below are made up for the test.
 HEADER = "LON,LAT,NUMBER,STREET,UNIT,CITY,DISTRICT,REGION,POSTCODE,ID,HASH"
@@ -80,21 +78,6 @@ def test_sample_n_exact_and_reproducible(spark):
     assert sample_n(df, ["source_path", "line_no"], 1000, 1).count() == 500
 
 
-def test_frequent_items_error_bound(spark):
-    rnd = random.Random(1)
-    vals = ["A"] * 3000 + ["B"] * 1500 + ["C"] * 600 + [str(rnd.randint(0, 10 ** 6)) for _ in range(20000)]
-    rnd.shuffle(vals)
-    df = spark.createDataFrame([(v,) for v in vals], "k string").repartition(6)
-    exact = Counter(vals)
-    n = len(vals)
-    k = 200
-    est = {r.key: r.estimate for r in frequent_items(df, "k", k).collect()}
-    for key, e in est.items():
-        assert exact[key] - n / (k + 1) <= e <= exact[key]
-    top = top_frequent(df, "k", 3, k).collect()
-    assert [r.key for r in top] == ["A", "B", "C"] and [r.rank for r in top] == [1, 2, 3]
-
-
 def test_top_keys_ties_by_key(spark):
     counts = spark.createDataFrame([("b", 2), ("a", 2), ("c", 5), ("d", 1)], "key string, n long")
     got = [(r.rank, r.key) for r in R.top_keys(counts, "n", 3).collect()]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from addrkit.plans import addresses as A
+from addrkit.plans import diagnostics as D
 from addrkit.plans import geocoding as G
 from addrkit.plans import profiles as R
 from addrkit.plans import quality as Q
@@ -13,6 +14,10 @@ from addrkit.plans import spatial as P
 from tests.conftest import assert_same_rows, duck
 
 CASES = {
+    "raw_profile_report": (D.raw_profile_report, D.RAW_PROFILE_REPORT_SQL),
+    "out_of_state_counties": (D.out_of_state_counties, D.OUT_OF_STATE_COUNTIES_SQL),
+    "missingness_by_income": (D.missingness_by_income, D.MISSINGNESS_BY_INCOME_SQL),
+    "street_suffix_variants": (D.street_suffix_variants, D.STREET_SUFFIX_VARIANTS_SQL),
     "clean_addresses": (A.clean_addresses, A.CLEAN_ADDRESSES_SQL),
     "dedupe_rows": (A.dedupe_rows, A.DEDUPE_ROWS_SQL),
     "row_null_count": (A.row_null_count, A.ROW_NULL_COUNT_SQL),
