@@ -144,7 +144,7 @@ def judge(measured: DataFrame) -> DataFrame:
     limits = F.coalesce("own", "general")
 
     def is_inside(x: str):
-        width = limits[x].width * F.sqrt(1 + FENCES[x][2] / m.n_words)
+        width = limits[x].width * F.sqrt(1 + FENCES[x][2] / F.greatest(m.n_words, F.lit(1)))
         return m[x].between(limits[x].low - width, limits[x].high + width)
 
     inside = [is_inside(x) for x in FENCES]

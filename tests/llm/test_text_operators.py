@@ -56,6 +56,11 @@ def test_fertility_rejects_what_prose_does_not_look_like(spark):
     assert quality.keep_good(spark, docs.limit(0)).count() == 0
 
 
+def test_texts_without_words_get_a_verdict(spark):
+    judged = quality.judge(quality.measure(frame(spark, [None, "", " \n"]))).collect()
+    assert [r.kept for r in judged] == [False] * 3
+
+
 def quality_model():
     with open(quality.tokenizer_file(quality.MODEL_FILE), "rb") as f:
         return f.read()
