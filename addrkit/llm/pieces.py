@@ -38,7 +38,7 @@ WORDS = (re.compile(f"{SPACE}*[^\\W_¹²³]+|{SPACE}*(?:[_¹²³]|[^{SPACE}\\w])
 # Entries kept per worker: words with their ids, in each of two generations; pairs of pieces
 # with their verdict, and as many beginnings of words, up to BEGINNING characters long.
 BEGINNING = 8
-KEEP_WORDS = 120_000
+KEEP_WORDS = 220_000
 KEEP_PAIRS = 200_000
 
 
@@ -220,7 +220,7 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         def checked():
             for t in texts(text):
                 ids = e.encode(t)
-                same.append(e.decode(ids) == t)
+                same.append(ids is None or e.decode(ids.tolist()) == t)
                 yield ids
 
         return pa.StructArray.from_arrays([list_array(checked(), pa.int32()), pa.array(same, pa.bool_())],
