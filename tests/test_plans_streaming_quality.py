@@ -155,7 +155,7 @@ def test_final_table_shuffles_raw_rows_once(spark, small_dir):
     text = _final_plan(G.build_final_addresses(spark, small_dir))
     # The deduplication is the only exchange of address rows (it hashes all twelve keys).
     assert text.count("Exchange hashpartitioning(ID") == 1
-    assert text.count("MapInArrow") == 1
+    assert text.count("ArrowEvalPython") == 1
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
 
 
