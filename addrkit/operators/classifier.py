@@ -8,72 +8,70 @@ state, so every point of a state with training data gets a postcode seen in trai
 for that state. Votes are robust to the stray wrong postcodes raw data carries,
 which pull a per-ZIP mean point off but rarely win a cell.
 
-Training is two aggregations with map-side partial steps and prediction is an
-equi-join on (state, level, cell), so both scale with the data; the model is a
-table, saved as Parquet and reused on new rows.
+Training rows are counted once, per finest cell and postcode. Coarser cells and the
+blocks around a cell are sums of those counts, so no row is copied for them. Prediction is
+an equi-join on (state, level, cell). The model is a table, saved as Parquet and reused on
+new rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Grid cell sizes in degrees, finest first; the whole state comes after them.
-CELL_SIZES = (0.01, 0.02, 0.05, 0.1, 0.2, 0.5, 1.0, 2.0, 4.0)
+# Finest cells per degree, and the width of each level's cells in finest cells; the whole
+# state comes after them.
+CELLS_PER_DEGREE = 100
+WIDTHS = (1, 2, 5, 10, 20, 50, 100, 200, 400)
+STATE_LEVEL = len(WIDTHS)
 MIN_SUPPORT = 10
-# Each training row votes in the cells this many steps around its own, per level.
-NEIGHBOURHOOD = 1
+# A cell's vote takes in the cells this many steps around it.
+REACH = 1
+
+
+def _finest(degrees: str) -> Column:
+    return F.floor(F.col(degrees) * CELLS_PER_DEGREE).cast("long")
 
 
-def _cells(lon, lat, sizes: Sequence[float], reach: int = 0):
-    """Grid cells of a point at every level, with ``reach`` neighbouring cells around it."""
-    state_level = len(sizes)
-    offsets = [(dx, dy) for dx in range(-reach, reach + 1) for dy in range(-reach, reach + 1)]
-    cells = [F.struct(F.lit(i).alias("level"),
-                      (F.floor(lon / F.lit(s)).cast("long") + dx).alias("cx"),
-                      (F.floor(lat / F.lit(s)).cast("long") + dy).alias("cy"))
-             for i, s in enumerate(sizes) for dx, dy in offsets]
-    cells.append(F.struct(F.lit(state_level).alias("level"), F.lit(0).cast("long").alias("cx"),
-                          F.lit(0).cast("long").alias("cy")))
-    return F.explode(F.array(*cells))
+def _levels(x: Column, y: Column) -> Column:
+    """The cells of every level that hold finest cell (x, y), as rows of level, cx and cy."""
+    cells = [F.struct(F.lit(i).alias("level"), F.floor(x / w).alias("cx"), F.floor(y / w).alias("cy"))
+             for i, w in enumerate(WIDTHS)]
+    whole = F.struct(F.lit(STATE_LEVEL).alias("level"), F.lit(0).cast("long").alias("cx"),
+                     F.lit(0).cast("long").alias("cy"))
+    return F.inline(F.array(*cells, whole))
 
 
-def fit_grid_vote(labeled: DataFrame, sizes: Sequence[float] = CELL_SIZES,
-                  reach: int = NEIGHBOURHOOD) -> DataFrame:
+def fit_grid_vote(labeled: DataFrame) -> DataFrame:
     """Fit the model on rows with State, LON, LAT and ``label``.
 
     Model columns: State, level, cx, cy, label (the majority around the cell),
     support (the rows voting there).
     """
-    exploded = labeled.select("State", "label",
-                              _cells(F.col("LON"), F.col("LAT"), sizes, reach).alias("c"))
-    counts = (exploded.groupBy("State", F.col("c.level").alias("level"), F.col("c.cx").alias("cx"),
-                               F.col("c.cy").alias("cy"), "label")
-              .agg(F.count("*").alias("n")))
+    finest = labeled.groupBy("State", "label", _finest("LON").alias("x"), _finest("LAT").alias("y")).count()
+    cell = ["State", "level", "cx", "cy"]
+    own = (finest.select("State", "label", "count", _levels(F.col("x"), F.col("y")))
+           .groupBy(*cell, "label").agg(F.sum("count").alias("n")))
+    steps = F.when(F.col("level") < STATE_LEVEL, F.sequence(F.lit(-REACH), F.lit(REACH))).otherwise(
+        F.array(F.lit(0)))
+    around = (own.withColumn("dx", F.explode(steps)).withColumn("dy", F.explode(steps))
+              .withColumns({"cx": F.col("cx") + F.col("dx"), "cy": F.col("cy") + F.col("dy")}))
+    counts = around.groupBy(*cell, "label").agg(F.sum("n").alias("n"))
     # Majority label: largest count, then the smaller label.
-    best = counts.groupBy("State", "level", "cx", "cy").agg(
-        F.sum("n").alias("support"),
-        F.min(F.struct((-F.col("n")).alias("negn"), F.col("label"))).alias("__b"),
-    )
-    return best.select("State", "level", "cx", "cy", F.col("__b.label").alias("label"), "support")
+    best = F.min(F.struct((-F.col("n")).alias("order"), "label"))
+    return counts.groupBy(*cell).agg(best.label.alias("label"), F.sum("n").alias("support"))
 
 
 def predict_grid_vote(model: DataFrame, points: DataFrame, out: str = "predicted_zip",
-                      sizes: Sequence[float] = CELL_SIZES,
                       min_support: int = MIN_SUPPORT) -> DataFrame:
     """Predict for distinct (State, LON, LAT) points; adds ``out``.
 
     Points of states without training data get NULL.
     """
     pts = points.select("State", "LON", "LAT").distinct()
-    keyed = pts.select("State", "LON", "LAT", _cells(F.col("LON"), F.col("LAT"), sizes).alias("c")).select(
-        "State", "LON", "LAT", F.col("c.level").alias("level"), F.col("c.cx").alias("cx"),
-        F.col("c.cy").alias("cy"))
-    state_level = len(sizes)
+    keyed = pts.select("State", "LON", "LAT", _levels(_finest("LON"), _finest("LAT")))
     hit = keyed.join(model, ["State", "level", "cx", "cy"], "inner").filter(
-        (F.col("support") >= min_support) | (F.col("level") == state_level))
+        (F.col("support") >= min_support) | (F.col("level") == STATE_LEVEL))
     best = hit.groupBy("State", "LON", "LAT").agg(F.min_by("label", "level").alias(out))
     return pts.join(best, ["State", "LON", "LAT"], "left")
 

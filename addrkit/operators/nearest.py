@@ -33,7 +33,6 @@ from pyspark.sql import functions as F
 from pyspark import cloudpickle
 
 from addrkit.functions import EARTH_RADIUS_KM
-from addrkit.operators.partitioning import spread_for_cpu
 
 # Ship this module's kernels to executors by value, so they run without the package
 # being installed on the workers.
@@ -253,8 +252,7 @@ def nearest_centroid(points: DataFrame, centroids: DataFrame, exact: bool = True
     state has no centroid. The result does not depend on how the points are
     partitioned.
     """
-    distinct = spread_for_cpu(points.select("State", "LON", "LAT").distinct(), "State", "LON", "LAT")
-    out = attach_nearest(distinct, centroids, zip_out="zip", dist_out="distance_km",
+    out = attach_nearest(points.select("State", "LON", "LAT").distinct(), centroids, zip_out="zip", dist_out="distance_km",
                          exact=exact, max_broadcast_rows=max_broadcast_rows)
     return out.select("State", "LON", "LAT", "zip", "distance_km")
 

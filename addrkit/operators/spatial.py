@@ -8,12 +8,11 @@ A ring with fewer than three distinct vertices contains nothing.
 
 Execution. Each shape gets a grid level whose cell is at least as large as its
 bounding box, so the box covers at most 2 x 2 cells; every (level, cell) it covers
-becomes one row. Each point is placed in its single cell at each level in use, and
-candidates come from an equi-join on (level, cell x, cell y): no pair is produced
-twice and no point is compared with a shape whose box lies elsewhere. The
-bounding-box test and the crossing count then run as SQL higher-order functions on
-the shape's edge array, in the JVM. The points are spread over the cluster's cores
-first, since the tests cost far more per row than the points weigh in bytes.
+becomes one row that carries the box. Each point is placed in its single cell at each
+level in use, and candidates come from an equi-join on (level, cell x, cell y): no pair
+is produced twice, and only points inside a shape's box ever meet its geometry. The
+crossing count then runs as SQL higher-order functions on the shape's edge array, in
+the JVM.
 """
 
 from __future__ import annotations
@@ -22,16 +21,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from addrkit.operators.geocode import join_lookup
-from addrkit.operators.partitioning import spread_for_cpu
+from addrkit.session import checkpoint
 
 # Finest grid level used for shapes with an empty bounding box (2^-30 degrees).
 MIN_LEVEL = -30
+# Cells with their boxes up to this many rows (under 100 bytes each) are broadcast.
+MAX_BROADCAST_CELLS = 1_000_000
+
+# A ring with fewer than three distinct vertices encloses nothing.
+REAL_RINGS_SQL = "filter(rings, r -> size(array_distinct(r)) >= 3)"
 
 # Edges of every ring with at least three distinct vertices, as (x1, y1, x2, y2);
 # the edge after the last vertex closes the ring, so open and closed rings both work.
-EDGES_SQL = """
+EDGES_SQL = f"""
 flatten(transform(
-  filter(rings, r -> size(array_distinct(r)) >= 3),
+  {REAL_RINGS_SQL},
   r -> transform(sequence(0, size(r) - 1),
        i -> named_struct('x1', r[i].lon, 'y1', r[i].lat,
                          'x2', r[(i + 1) % size(r)].lon, 'y2', r[(i + 1) % size(r)].lat))))
@@ -53,34 +57,23 @@ exists(edges, e ->
 """
 
 
-def prepare_shapes(shapes: DataFrame) -> DataFrame:
-    """Shapes with their edge array, bounding box and grid level.
-
-    Columns: shape_id, layer, code, edges, minx, maxx, miny, maxy, level, cell.
-    ``cell`` is the cell size of the level in degrees.
-    """
-    s = shapes.select("shape_id", "layer", "code", F.expr(EDGES_SQL).alias("edges"))
-    xs = F.transform("edges", lambda e: e["x1"])
-    ys = F.transform("edges", lambda e: e["y1"])
-    s = s.withColumns({"minx": F.array_min(xs), "maxx": F.array_max(xs),
-                       "miny": F.array_min(ys), "maxy": F.array_max(ys)})
-    s = s.filter(F.size("edges") > 0)
-    extent = F.greatest(F.col("maxx") - F.col("minx"), F.col("maxy") - F.col("miny"))
+def shape_cells(shapes: DataFrame) -> DataFrame:
+    """One row per grid cell a shape's bounding box covers: level, cx, cy, shape_id, box."""
+    corners = shapes.select("shape_id", F.expr(f"flatten({REAL_RINGS_SQL})").alias("at"))
+    boxes = corners.filter(F.size("at") > 0).select("shape_id", F.struct(
+        F.array_min("at.lon").alias("minx"), F.array_max("at.lon").alias("maxx"),
+        F.array_min("at.lat").alias("miny"), F.array_max("at.lat").alias("maxy")).alias("box"))
+    box = F.col("box")
+    extent = F.greatest(box.maxx - box.minx, box.maxy - box.miny)
     level = F.when(extent > 0, F.ceil(F.log2(extent))).otherwise(F.lit(MIN_LEVEL))
-    level = F.greatest(level.cast("int"), F.lit(MIN_LEVEL))
-    s = s.withColumn("level", level)
-    return s.withColumn("cell", F.pow(F.lit(2.0), F.col("level")))
+    boxes = boxes.withColumn("level", F.greatest(level.cast("int"), F.lit(MIN_LEVEL)))
+    cell = F.pow(F.lit(2.0), F.col("level"))
 
+    def covered(low, high):
+        return F.explode(F.sequence(F.floor(low / cell).cast("long"), F.floor(high / cell).cast("long")))
 
-def shape_cells(prepared: DataFrame) -> DataFrame:
-    """One row per (level, cell) covered by a shape's bounding box: level, cx, cy, shape_id."""
-    cx = F.explode(F.sequence(F.floor(F.col("minx") / F.col("cell")).cast("long"),
-                              F.floor(F.col("maxx") / F.col("cell")).cast("long")))
-    cy = F.explode(F.sequence(F.floor(F.col("miny") / F.col("cell")).cast("long"),
-                              F.floor(F.col("maxy") / F.col("cell")).cast("long")))
-    return (prepared.select("shape_id", "level", "cell", "minx", "maxx", "miny", "maxy", cx.alias("cx"))
-            .select("*", cy.alias("cy"))
-            .select("level", "cx", "cy", "shape_id"))
+    return (boxes.select("*", covered(box.minx, box.maxx).alias("cx"))
+            .select("level", "cx", covered(box.miny, box.maxy).alias("cy"), "shape_id", "box"))
 
 
 def point_in_polygon(points: DataFrame, shapes: DataFrame, lon: str = "lon",
@@ -91,30 +84,26 @@ def point_in_polygon(points: DataFrame, shapes: DataFrame, lon: str = "lon",
     along). Output: the point columns plus shape_id, layer and code. Points in no
     shape are absent.
     """
-    prepared = prepare_shapes(shapes)
-    cells = shape_cells(prepared)
+    cells = checkpoint(shape_cells(shapes))
     # One row per grid level in use: a handful of rows whatever the data size.
-    levels = sorted(r[0] for r in prepared.select("level").distinct().collect())
+    levels = sorted(r[0] for r in cells.select("level").distinct().collect())
     if not levels:
         schema = points.schema.add("shape_id", "bigint").add("layer", "string").add("code", "string")
         return points.sparkSession.createDataFrame([], schema)
+    px, py = F.col(lon), F.col(lat)
     per_level = F.array(*[
-        F.struct(F.lit(v).alias("level"),
-                 F.floor(F.col(lon) / F.lit(2.0 ** v)).cast("long").alias("cx"),
-                 F.floor(F.col(lat) / F.lit(2.0 ** v)).cast("long").alias("cy"))
+        F.struct(F.lit(v).alias("level"), F.floor(px / F.lit(2.0 ** v)).cast("long").alias("cx"),
+                 F.floor(py / F.lit(2.0 ** v)).cast("long").alias("cy"))
         for v in levels])
-    keyed = spread_for_cpu(points, lon, lat).select("*", F.explode(per_level).alias("__k")).select(
-        "*", F.col("__k.level").alias("level"), F.col("__k.cx").alias("cx"),
-        F.col("__k.cy").alias("cy")).drop("__k")
-    cand = join_lookup(keyed, cells, ["level", "cx", "cy"], "inner").drop("level", "cx", "cy")
-    geo = prepared.select("shape_id", "layer", "code", "edges", "minx", "maxx", "miny", "maxy")
-    pairs = cand.join(geo, "shape_id")
-    px, py = F.col(lon), F.col(lat)
-    in_box = (px > F.col("minx")) & (px < F.col("maxx")) & (py > F.col("miny")) & (py < F.col("maxy"))
-    pairs = pairs.filter(in_box).withColumns({"px": px, "py": py})
+    keyed = points.select("*", F.inline(per_level))
+    box = F.col("box")
+    in_box = (px > box.minx) & (px < box.maxx) & (py > box.miny) & (py < box.maxy)
+    candidates = (join_lookup(keyed, cells, ["level", "cx", "cy"], "inner", MAX_BROADCAST_CELLS)
+                  .filter(in_box).select(*points.columns, "shape_id", px.alias("px"), py.alias("py")))
+    geometry = shapes.select("shape_id", "layer", "code", F.expr(EDGES_SQL).alias("edges"))
     inside = (F.expr(CROSSINGS_SQL) % 2 == 1) & ~F.expr(ON_EDGE_SQL)
-    out_cols = [c for c in points.columns] + ["shape_id", "layer", "code"]
-    return pairs.filter(inside).select(*out_cols)
+    return (candidates.join(geometry, "shape_id").filter(inside)
+            .select(*points.columns, "shape_id", "layer", "code"))
 
 
 def first_containing(points: DataFrame, shapes: DataFrame, lon: str = "lon", lat: str = "lat",

@@ -21,7 +21,7 @@ from addrkit.operators import summaries as S
 from addrkit.operators.cleaning import clean_addresses
 from addrkit.plans import pipeline as P
 from addrkit.schemas import RAW_FIELDS
-from addrkit.sources.archives import archive_ingest
+from addrkit.sources.archives import archive_ingest, list_archives
 from addrkit.sources.csv import csv_sink, finished_states, input_signature, write_by_state
 from addrkit.sources.files import path_exists
 from addrkit.sources.tables import read_table
@@ -138,6 +138,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     ap.add_argument("job", choices=["clean", "final", "archives", "polygon"])
     ap.add_argument("--data", required=True, help="folder holding the tables as Parquet")
     ap.add_argument("--out", required=True, help="output folder on shared storage")
+    ap.add_argument("--archives", help="folder of ZIP archives, read in place of the stored archive table")
     args = ap.parse_args(argv)
     spark = SparkSession.builder.appName(f"addrkit-{args.job}").getOrCreate()
     if args.job == "clean":
@@ -147,7 +148,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif args.job == "polygon":
         write_polygon_filled(spark, args.data, args.out)
     else:
-        archive_pipeline(spark, archive_listing(spark, args.data), P.centroids(spark, args.data),
+        listing = list_archives(spark, args.archives) if args.archives else archive_listing(spark, args.data)
+        archive_pipeline(spark, listing, P.centroids(spark, args.data),
                          P.counties(spark, args.data), args.out)
 
 

@@ -83,15 +83,16 @@ def fill_from_polygons(rows: DataFrame, zcta: DataFrame, points: DataFrame | Non
     """``infer_zip``: the postcode, else the lowest-id containing ZCTA's code, else NULL.
 
     Only distinct points of rows without a postcode are geocoded (``points`` may give
-    them directly, with LON and LAT columns); the answers are joined back on the
-    coordinates, so the row count is kept.
+    them directly, with LON and LAT columns), and only those rows are joined with the
+    answers; the others are passed on as they are.
     """
-    if points is None:
-        points = rows.filter(F.col("POSTCODE").isNull())
-    pts = points.select(F.col("LON").alias("lon"), F.col("LAT").alias("lat")).distinct()
-    found = first_containing(pts, zcta, out="__pz").withColumnsRenamed({"lon": "LON", "lat": "LAT"})
-    j = rows.join(found, ["LON", "LAT"], "left")
-    return j.withColumn("infer_zip", F.coalesce(F.col("POSTCODE"), F.col("__pz"))).select(*ZIP_COLUMNS)
+    lacking = rows.filter(F.col("POSTCODE").isNull())
+    pts = (lacking if points is None else points).select(
+        F.col("LON").alias("lon"), F.col("LAT").alias("lat")).distinct()
+    found = first_containing(pts, zcta, out="infer_zip").withColumnsRenamed({"lon": "LON", "lat": "LAT"})
+    stated = rows.filter(F.col("POSTCODE").isNotNull()).withColumn("infer_zip", F.col("POSTCODE"))
+    filled = lacking.join(found, ["LON", "LAT"], "left")
+    return stated.select(*ZIP_COLUMNS).unionByName(filled.select(*ZIP_COLUMNS))
 
 
 def polygon_zip_fill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for. Adaptive execution re-plans joins at run time,
-# coalesces small shuffle partitions and splits skewed join partitions.
+# coalesces small shuffle partitions and splits skewed join partitions. Points are few
+# bytes but much work each (distances, containment tests), so small partitions of them
+# are left apart. Checkpoint files go when nothing refers to them any more.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",

@@ -37,6 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from addrkit.schemas import RAW_FIELDS
+from addrkit.session import checkpoint
 
 # Ship the unpacking code to executors by value, so it runs without the package being
 # installed on the workers.
@@ -47,6 +48,8 @@ MEMBER_PATTERN = re.compile(r"^us/([^/]+)/([^/]+\.csv)$")
 EXCLUDED_FILE_PREFIXES = ("city_of", "_")
 # Lines handed to Spark per Arrow batch.
 LINES_PER_BATCH = 8192
+# Beyond this many members, a task reads several one after the other.
+MAX_MEMBER_TASKS = 20_000
 
 LINE_SCHEMA = "archive string, member string, state string, line_no bigint, line string"
 
@@ -156,27 +159,27 @@ def _lines_from_paths(batches):
                 yield from _member_lines(zf, archive, member, kept_member(member))
 
 
-def archive_lines(listing: DataFrame, member_partitions: int | None = None) -> DataFrame:
+def archive_lines(listing: DataFrame) -> DataFrame:
     """Lines of the kept members: archive, member, state, line_no, line.
 
-    Uses the ``content`` column when the listing has one, else opens ``path``.
+    Uses the ``content`` column when the listing has one, else opens ``path`` and reads
+    with about one task per member, up to ``MAX_MEMBER_TASKS``.
     """
     if "content" in listing.columns:
         return listing.select("path", "content").mapInArrow(_lines_from_content, LINE_SCHEMA)
-    members = listing.select("path").mapInArrow(_list_members, "archive string, member string")
-    n = member_partitions or listing.sparkSession.sparkContext.defaultParallelism
-    spread = members.repartition(n, "archive", "member")
+    members = checkpoint(listing.select("path").mapInArrow(_list_members, "archive string, member string"))
+    spread = members.repartition(min(max(members.count(), 1), MAX_MEMBER_TASKS), "archive", "member")
     return spread.mapInArrow(_lines_from_paths, LINE_SCHEMA)
 
 
-def archive_ingest(listing: DataFrame, member_partitions: int | None = None) -> DataFrame:
+def archive_ingest(listing: DataFrame) -> DataFrame:
     """Raw address rows of the kept archive members, one per data line.
 
     Columns: archive, member, state and the eleven raw fields as written (an empty
     field gives NULL; no trimming). The header line of each member is skipped, as
     are empty lines. Repeated lines stay repeated.
     """
-    lines = archive_lines(listing, member_partitions)
+    lines = archive_lines(listing)
     lines = lines.filter((F.col("line_no") > 1) & (F.col("line") != ""))
     schema = ", ".join(f"{f} STRING" for f in RAW_FIELDS)
     opts = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",

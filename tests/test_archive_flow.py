@@ -11,6 +11,7 @@ import pandas as pd
 
 from addrkit.plans import archives as Z
 from addrkit.plans import geocoding as G
+from addrkit.plans import jobs
 from addrkit.plans.sql import FINAL_CTE, with_
 from addrkit.schemas import FINAL_COLUMNS, RAW_FIELDS
 from tests.conftest import assert_same_rows, duck
@@ -53,3 +54,14 @@ def test_approx_nearest_within_a_kilometre_of_exact(spark, small_dir):
         assert (r.distance_km is None) == (d is None)
         if d is not None:
             assert r.distance_km <= d + 1.0
+
+
+def test_archives_job_reads_files_by_path(spark, small_dir, tmp_path):
+    (tmp_path / "zips").mkdir()
+    stored = Z.archive_listing(spark, small_dir).collect()
+    for i, r in enumerate(stored):
+        (tmp_path / "zips" / f"{i}.zip").write_bytes(r.content)
+    jobs.main(["archives", "--data", small_dir, "--archives", str(tmp_path / "zips"),
+               "--out", str(tmp_path / "out")])
+    got = spark.read.parquet(str(tmp_path / "out" / "final")).select(*FINAL_COLUMNS)
+    assert_same_rows(got.collect(), Z.archive_to_final_addresses(spark, small_dir).collect())
