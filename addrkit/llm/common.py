@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from addrkit.session import new_output_path
@@ -26,6 +26,21 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_stored_order(table: DataFrame) -> DataFrame:
+    """A stored table with ``position``, each row's place in it from 0, and sorted by it.
+
+    Spark reads the largest files first, so the order of rows read is not the stored one:
+    that follows from the numbers in the files' names and the rows' places in the files.
+    """
+    rows = table.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    order = Window.orderBy(F.length("__name"), "__name")  # a row per file; longer numbers come later
+    starts = (rows.groupBy(F.col("__file").alias("__name")).agg(F.count("*").alias("__rows"))
+              .select("__name", (F.sum("__rows").over(order) - F.col("__rows")).alias("__start")))
+    placed = rows.join(F.broadcast(starts), F.col("__file") == F.col("__name")).select(
+        *table.columns, (F.col("__start") + F.col("__row")).alias("position"))
+    return placed.repartitionByRange("position").sortWithinPartitions("position")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a public vocabulary file in ``folder``, by default ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

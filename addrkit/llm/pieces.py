@@ -25,7 +25,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from addrkit.llm.common import list_array, shared_bytes, texts, tokenizer_file
+from addrkit.llm.common import in_stored_order, list_array, shared_bytes, texts, tokenizer_file
 from addrkit.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -201,9 +201,14 @@ def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
 
 
 def encode_stage(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Every document's id, source and language with its token ids, in the order given."""
+    """Every document's id, source and language with its token ids, in the stored order.
+
+    ``docs`` is a stored table. ``position`` is a document's place in it, from 0: sort by it
+    to read the result in order.
+    """
+    docs = in_stored_order(docs.select("doc_id", "source", "lang", "text"))
     return encode(docs).select("doc_id", "source", "lang", "piece_ids",
-                               F.size("piece_ids").alias("n_pieces"))
+                               F.size("piece_ids").alias("n_pieces"), "position")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

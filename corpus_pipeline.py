@@ -1,7 +1,7 @@
 """From raw documents to token ids: the stages that prepare a training corpus.
 
 Each stage takes the documents its predecessor kept and returns documents with the same
-columns; the last returns their token ids. ``run`` writes every stage's result to the
+columns; the last returns their token ids and their places in the mixed order. ``run`` writes every stage's result to the
 cluster's shared folder and reads it again, so a failed run loses one stage at most.
 """
 
@@ -35,7 +35,7 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every text with a public SentencePiece vocabulary."""
+    """Encode every text with a public SentencePiece vocabulary; ``position`` keeps the order."""
     return pieces.encode_stage(spark, docs)
 
 

@@ -172,6 +172,19 @@ def test_search_of_few_and_of_huge_vectors():
 
 # Pipeline
 
+def test_token_ids_keep_the_stored_order(spark):
+    """Later files are larger, so Spark reads them first."""
+    folder = new_output_path(spark, "test-order")
+    rows = spark.range(1000).select(
+        F.col("id").alias("doc_id"), F.lit("s").alias("source"), F.lit("en").alias("lang"),
+        F.expr("repeat(uuid(), cast(id / 50 as int))").alias("text"))
+    rows.repartitionByRange(7, "doc_id").sortWithinPartitions("doc_id").write.parquet(folder)
+    stored = spark.read.parquet(folder)
+    assert [r.doc_id for r in stored.select("doc_id", "text").collect()] != list(range(1000))
+    encoded = pieces.encode_stage(spark, stored)
+    assert [(r.position, r.doc_id) for r in encoded.collect()] == [(i, i) for i in range(1000)]
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     columns, count = docs.columns, docs.count()
