@@ -129,6 +129,17 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.keep_first_copies(spark, docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("shared", [None, 6])
+def test_texts_that_share_an_id_are_told_apart(spark, shared):
+    """A copy goes, other texts with its id stay; without ids, one row of each group stays."""
+    rng = random.Random(6)
+    a, b, c = (prose(rng, 300) for _ in range(3))
+    docs = spark.createDataFrame([(3, a), (shared, a), (shared, b), (shared, c), (shared, c.upper())],
+                                 "doc_id long, text string")
+    kept = [(r.doc_id, r.text.lower()) for r in simhash.keep_first_copies(spark, docs).collect()]
+    assert sorted(kept, key=str) == sorted([(3, a), (shared, b), (shared, c)], key=str)
+
+
 # Secrets; every credential below is made up for the test.
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
