@@ -5,7 +5,9 @@ of tokens that fall back to raw bytes, and the entropy of the token distribution
 Ordinary prose of one language keeps to a narrow band of these figures; symbol soup,
 shouting, encoding damage and looped text leave it. The bands are learned per language
 from the whole corpus: the quartiles widened by a multiple of the interquartile range
-(Tukey's fences), so no language is judged by another one's figures.
+(Tukey's fences). A language with too few texts for a band of its own is judged by that of
+its script, which is never narrower than one stored for the vocabulary; without either, its
+texts are kept.
 
 One pass measures the texts; the bands are an aggregation of the measured table, and the
 verdict a join with the few bands. No text is shuffled.
@@ -13,6 +15,9 @@ verdict a join with the few bands. No text is shuffled.
 
 from __future__ import annotations
 
+import unicodedata
+from bisect import bisect
+from collections import Counter
 from functools import lru_cache
 
 import numpy as np
@@ -21,7 +26,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from addrkit.llm.common import saved, shared_bytes, texts, tokenizer_file
+from addrkit.llm.common import join_rows, saved, shared_bytes, texts, tokenizer_file
 from addrkit.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -35,18 +40,34 @@ MAX_REPEAT_PERCENT = 50
 # figures of short texts scatter: fences are wider by the root of 1 + this / words.
 FENCES = {"chars_per_token": (4.0, 0.1, 200), "byte_share": (6.0, 0.01, 200),
           "token_entropy": (2.0, 0.3, 50)}
-# A language or script with fewer measured texts is judged by the band of all texts.
+# Fewer measured texts of a language or script make no band.
 MIN_TEXTS = 30
 
-# First code points of the scripts told apart for texts without a language.
+# First code points of scripts; the others go by their letters' names.
 SCRIPTS = {0x41: "latin", 0x370: "greek", 0x400: "cyrillic", 0x530: "other", 0x590: "hebrew",
-           0x600: "arabic", 0x780: "other", 0x900: "indic", 0xE00: "thai", 0xE80: "other",
+           0x600: "arabic", 0x780: "other", 0x900: "other", 0xE00: "thai", 0xE80: "other",
            0x1E00: "latin", 0x2000: "other", 0x3040: "japanese", 0x3100: "other",
            0x3400: "han", 0xA000: "other", 0xAC00: "korean", 0xD7B0: "other"}
-_STARTS = np.array(sorted(SCRIPTS))
+_STARTS = sorted(SCRIPTS)
+# For MODEL_FILE, where ordinary text of a script can lie: the least and greatest characters
+# per token, byte share and token entropy. Set around the figures of one article of the
+# Universal Declaration of Human Rights in one to seven languages a script: 0.6 to 1.4 times
+# its characters per token, up to 0.1 more bytes and from 1 bit less entropy on.
+SCRIPT_BANDS = {
+    "latin": ((0.90, 7.00), (0, 0.12), (3.7, 15)),
+    "greek": ((0.60, 1.39), (0, 0.10), (3.4, 15)),
+    "cyrillic": ((1.00, 3.67), (0, 0.10), (4.6, 15)),
+    "hebrew": ((0.60, 1.39), (0, 0.10), (3.0, 15)),
+    "arabic": ((0.59, 1.49), (0, 0.14), (3.1, 15)),
+    "devanagari": ((0.57, 1.32), (0, 0.18), (3.6, 15)),
+    "korean": ((0.58, 1.35), (0, 0.13), (4.1, 15)),
+    "thai": ((0.59, 1.37), (0, 0.12), (4.1, 15)),
+    "georgian": ((0.59, 1.38), (0, 0.12), (3.1, 15)),
+}
+FIXED = "struct<" + ",".join(f"{x}:struct<low:double,high:double>" for x in FENCES) + ">"
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-            "n_repeat_words long, base_failed boolean, band string, chars_per_token double, "
+            "n_repeat_words long, base_failed boolean, band string, script string, chars_per_token double, "
             "byte_share double, token_entropy double")
 ARROW = {"long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string()}
 
@@ -67,11 +88,20 @@ def repeat_words(words: list) -> int:
 
 def script_of(text: str) -> str:
     """The script most letters of ``text`` belong to; ``none`` without letters."""
-    points = np.array([ord(c) for c in text if c.isalpha()])
-    if not len(points):
-        return "none"
-    counts = np.bincount(np.searchsorted(_STARTS, points, "right") - 1)
-    return SCRIPTS[int(_STARTS[counts.argmax()])]
+    if text.isascii():
+        return "latin" if any(map(str.isalpha, text)) else "none"
+    counts: Counter = Counter()
+    for c, n in Counter(text).items():
+        if c.isalpha():
+            counts[letter_script(c)] += n
+    return max(counts, key=counts.__getitem__, default="none")
+
+
+@lru_cache(maxsize=1 << 16)
+def letter_script(letter: str) -> str:
+    """The letter's script; those not in ``SCRIPTS`` go by the first word of its Unicode name."""
+    name = SCRIPTS[_STARTS[bisect(_STARTS, ord(letter)) - 1]]
+    return name if name != "other" else unicodedata.name(letter, name).split()[0].lower()
 
 
 @lru_cache(maxsize=2)
@@ -95,9 +125,10 @@ def measure_text(text: str | None, lang: str | None, model: bytes) -> tuple:
     lines = [x for x in text.split("\n") if x.strip(SPACES)]
     repeats = repeat_words(words)
     failed = len(words) < MIN_WORDS or 100 * repeats > MAX_REPEAT_PERCENT * len(words)
+    script = None if failed else script_of(text)
     return (len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)),
             len(lines) - len(set(lines)), repeats, failed,
-            None if failed else lang or f"script {script_of(text)}",
+            None if failed else lang or f"script {script}", script,
             *((None, None, None) if failed else fertility(text, model)))
 
 
@@ -119,46 +150,56 @@ def measure(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     return docs.withColumn("measures", measured("text", "lang"))
 
 
-def judge(measured: DataFrame) -> DataFrame:
+def judge(measured: DataFrame, stored: dict = SCRIPT_BANDS) -> DataFrame:
     """Add ``kept`` to a stored table with a ``measures`` column.
 
     A text is kept if it passes the length and repetition rules and all three token
     figures lie inside its language's band. Texts without a language share a band with
-    those of the same script. Without enough texts for any band, nothing is rejected.
+    those of the same script. ``stored`` holds the vocabulary's bands per script, for
+    languages with too few texts; a text for which there is no band is kept.
     """
     m = F.col("measures")
-    spread = [F.percentile_approx(m[x], [0.25, 0.75], 10_000).alias(x) for x in FENCES]
-    bands = (measured.filter(~m.base_failed).select("measures", m.band.alias("band"))
-             .rollup("band").agg(F.count("*").alias("texts"), *spread)
-             .filter(F.col("texts") >= MIN_TEXTS))
+    spread = [F.percentile_approx(x, [0.25, 0.75], 10_000).alias(x) for x in FENCES]
+    script = F.concat(F.lit("all "), m.script)
+    learned = saved(measured.filter(~m.base_failed)
+                    .select(F.explode(F.array(m.band, script)).alias("band"), *(m[x].alias(x) for x in FENCES))
+                    .groupBy("band").agg(F.count("*").alias("texts"), *spread)
+                    .filter(F.col("texts") >= MIN_TEXTS), "quality-bands")
 
     def fences(x: str):
         low, high = F.col(x)[0], F.col(x)[1]
         ranges, least, _ = FENCES[x]
         width = F.greatest(ranges * (high - low), F.lit(least))
-        return F.struct(low.alias("low"), high.alias("high"), width.alias("width")).alias(x)
+        return F.struct((low - width).alias("low"), (high + width).alias("high"), width.alias("width")).alias(x)
+
+    def bands(name: str) -> DataFrame:
+        return learned.select(F.col("band").alias(f"{name}_key"), F.struct(*map(fences, FENCES)).alias(name))
 
-    bands = bands.select("band", F.struct(*map(fences, FENCES)).alias("own"))
-    everyone = bands.filter("band is null").select(F.col("own").alias("general"))
-    bands = bands.filter("band is not null")
-    limits = F.coalesce("own", "general")
+    fixed = F.lit(None).cast(FIXED)
+    for name, edges in stored.items():
+        values = F.struct(*(F.struct(*map(F.lit, map(float, e))) for e in edges)).cast(FIXED)
+        fixed = F.when(m.script == name, values).otherwise(fixed)
 
     def is_inside(x: str):
-        width = limits[x].width * F.sqrt(1 + FENCES[x][2] / F.greatest(m.n_words, F.lit(1)))
-        return m[x].between(limits[x].low - width, limits[x].high + width)
+        own, wide, rule = F.col("own")[x], F.col("wide")[x], F.col("fixed")[x]
+        # Short texts scatter more: so much of the fence's width is added on both sides.
+        more = F.sqrt(1 + FENCES[x][2] / F.greatest(m.n_words, F.lit(1))) - 1
+        low = F.coalesce(own.low - more * own.width, F.least(wide.low - more * wide.width, rule.low))
+        high = F.coalesce(own.high + more * own.width, F.greatest(wide.high + more * wide.width, rule.high))
+        return m[x].between(low, high)
 
     inside = [is_inside(x) for x in FENCES]
     verdict = ~m.base_failed & F.coalesce(inside[0] & inside[1] & inside[2], F.lit(True))
-    return (measured.join(F.broadcast(everyone), F.lit(True), "left")  # one row at most
-            .join(bands, m.band == bands.band, "left")
-            .select(*measured.columns, verdict.alias("kept")))
+    rows = measured.withColumns({"own_key": m.band, "wide_key": script, "fixed": fixed})
+    rows = join_rows(join_rows(rows, bands("own"), "own_key", "left"), bands("wide"), "wide_key", "left")
+    return rows.select(*measured.columns, verdict.alias("kept"))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures and the verdict of the quality rules for every document."""
     docs = read_table(spark, data_dir, "documents")
     figures = saved(measure(docs).select("doc_id", "measures"), "quality")
-    return judge(figures).select("doc_id", "measures.*", "kept").drop("band")
+    return judge(figures).select("doc_id", "measures.*", "kept").drop("band", "script")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame) -> DataFrame:

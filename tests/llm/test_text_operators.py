@@ -56,6 +56,22 @@ def test_fertility_rejects_what_prose_does_not_look_like(spark):
     assert quality.keep_good(spark, docs.limit(0)).count() == 0
 
 
+def test_rare_languages_are_not_judged_by_the_main_one(spark):
+    """A few clean texts of other scripts stay beside many English ones; symbols with bytes go."""
+    rng = random.Random(9)
+    words = {
+        "el": "Όλοι οι άνθρωποι γεννιούνται ελεύθεροι και ίσοι στην αξιοπρέπεια και τα δικαιώματα με λογική",
+        "ka": "ყველა ადამიანი იბადება თავისუფალი და თანასწორი თავისი ღირსებითა და უფლებებით მათ აქვთ გონება",
+        "hi": "सभी मनुष्यों को गौरव और अधिकारों के मामले में जन्मजात स्वतन्त्रता और समानता प्राप्त है उन्हें बुद्धि",
+        "am": "የሰው ልጅ ሁሉ ሲወለድ ነጻና በክብርና በመብትም እኩልነት ያለው ነው",
+        "tr": "ab cd " + " ".join(map(chr, range(0x2300, 0x2340)))}
+    rows = [(i, prose(rng, 600), "en") for i in range(60)]
+    rows += [(100 + i, " ".join(rng.choices(w.split(), k=120)), lang) for i, (lang, w) in enumerate(words.items())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in quality.keep_good(spark, docs).collect()}
+    assert {i for i in kept if i >= 100} == {100, 101, 102, 103}
+
+
 def test_texts_without_words_get_a_verdict(spark):
     judged = quality.judge(quality.measure(frame(spark, [None, "", " \n"]))).collect()
     assert [r.kept for r in judged] == [False] * 3
