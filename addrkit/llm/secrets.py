@@ -34,6 +34,16 @@ class Rule:
     min_length: int = 1
 
 
+# A private key from its first line to its last. If the last line is missing, the key ends with
+# its base64 lines; a short one counts after a full one or at the end of the text. Keys inside
+# source code have quotes around their lines or "\n" between them.
+BREAK = r"(?:\s|\\[nr]|[\"'+>,])"
+PRIVATE_KEY = (r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+               r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+               rf"|(?:{BREAK}*+(?:Proc-Type|DEK-Info): ?[A-Za-z0-9,-]++)*+"
+               rf"(?:(?:{BREAK}*+[A-Za-z0-9+/=]{{40,}}+)++(?:{BREAK}++[A-Za-z0-9+/]++=*+(?![^\s\"'\\,;]))?"
+               rf"|{BREAK}*+[A-Za-z0-9+/=]++\s*\Z)?)")
+
 RULES = (
     Rule("assign", r"((?i:password|passwd|secret|token|api_?key))[\"']? *[:=] *[\"']?"
                    r"([A-Za-z0-9+/_.=-]+)", 2, 6),
@@ -43,7 +53,7 @@ RULES = (
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35,}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
 )
 BASE_KINDS = ("assign", "access", "hex")
 MASK = "[secret]"

@@ -201,6 +201,22 @@ def test_masking_changes_nothing_else(spark):
     assert secrets.mask_secrets(spark, docs.limit(0)).count() == 0
 
 
+def test_masking_leaves_nothing_of_a_private_key(spark):
+    rng = random.Random(8)
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    lines = ["".join(rng.choices("ABCxyz019+/", k=64)) for _ in range(25)] + ["Zm9v+Q=="]
+    body = "\n".join(lines)
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
+    docs = [f"a {begin}\n{body}\n{end} b", f"a {begin}\n{headers}{body}\n{end} b", f"a {begin}\n{body}\n\nb c",
+            f"a {begin}\n{headers}{body}", f"a {begin}\n{body[:100]}", f"a {begin}\n{body[:9]}",
+            f'a {begin}\\n{body}\\n{end} b'.replace("\n", "\\n"), f"a {begin} is its first line",
+            f"a {begin}\n{body}\n\n{begin}\n{body}\n{end} b", f"a {begin}\n{(body + chr(10)) * 500}{end} b"]
+    rows = {r.doc_id: r.text for r in secrets.mask_secrets(spark, frame(spark, docs)).collect()}
+    assert [" ".join(rows[i].split()) for i in range(len(docs))] == [
+        "a [secret] b", "a [secret] b", "a [secret] b c", "a [secret]", "a [secret]", "a [secret]",
+        "a [secret] b", "a [secret] is its first line", "a [secret] [secret] b", "a [secret] b"]
+
+
 # Personal data; all persons, numbers and addresses are made up for the test.
 
 def test_fixed_patterns():
