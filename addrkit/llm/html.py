@@ -34,12 +34,20 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 # Elements that give the text inside them a role, by name or by their class, id or role.
 FURNITURE = set("nav header footer aside form menu dialog button head".split())
 ARTICLE = set("article main".split())
+# Their labels describe the whole page.
+PAGE = set("html body".split())
 LABELS = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+# A label counts as furniture as a whole: `site-footer` does, but `has-sidebar` and
+# `content-sidebar` tell how a page is laid out and stand on elements around all of it.
+_KINDS = (r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|"
+          r"disclaimer|footer|gdpr|header|login|masthead|menu|modal|nav[a-z]*|newsletter|notice|notification|"
+          r"pagination|popup|promo[a-z]*|related|repl(?:y|ies)|search|share|sharing|sidebar|signup|social|"
+          r"sponsor[a-z]*|subscribe|toolbar|widget)")
+_OWNERS = r"(?:site|page|main|global|top|bottom|primary|secondary|user|blog|post|entry|article|story)"
+_FORMS = (r"(?:area|bar|block|box|buttons?|container|form|icons?|inner|items?|links?|list|posts|section|slot|"
+          r"text|title|unit|wrap|wrapper)")
 FURNITURE_LABELS = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|"
-    r"cookies?|disclaimer|footer|gdpr|header|login|masthead|menu|modal|nav\w*|newsletter|notice|"
-    r"notification|pagination|popup|promo\w*|related|repl(?:y|ies)|search|share|sharing|sidebar|"
-    r"signup|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])", re.I)
+    rf"(?<!\S)(?:{_OWNERS}[^a-z\s]+)*{_KINDS}(?:[^a-z\s]+(?:{_KINDS}|{_FORMS}))*[^a-z\s]*(?!\S)", re.I)
 ARTICLE_LABELS = re.compile(r"(?<![a-z])(?:article|body-?text|content|entry|post|story)(?![a-z])", re.I)
 
 # The labelled table: made-up pages, their main blocks marked with a leading "+".
@@ -69,6 +77,9 @@ LABELLED = [
     "has seen who ever stood in the rain on a sloping road or field.<h2>+Floods</h2><p>+Rare.<p>+After "
     "long rain the river leaves its bed and covers the meadows on both sides for a few days.<p>+So be "
     "it.</article><div>Print</div><div>Top</div>",
+    "<body class='single has-sidebar'><div id=page class=no-sidebar><nav><a>Home</a></nav><article class='post "
+    "has-comments'><h1>+Rain</h1><p>+It fell all day long on the roofs of the town.</article><div class="
+    "site-footer>Written and printed by us in this town for all of our readers.</div></div>",
     "+Just a few words.",
     "<p>+One line.</p>",
     "<h1>+A page</h1><p>+Nothing else here.</p>",
@@ -120,7 +131,7 @@ def blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
                     break
         elif name not in VOID:
             f, a = name in FURNITURE, name in ARTICLE
-            if m["attributes"]:
+            if m["attributes"] and not a and name not in PAGE:
                 labels = " ".join(x for t in LABELS.findall(m["attributes"]) for x in t if x)
                 f = f or bool(FURNITURE_LABELS.search(labels))
                 a = a or not f and bool(ARTICLE_LABELS.search(labels))

@@ -65,6 +65,17 @@ def test_main_text_of_a_page():
     assert html.main_text(PAGE) == "Head & line\nOne bolder two\nShort."
 
 
+@pytest.mark.parametrize("start", [
+    '<body class="single has-sidebar">', '<body class="sidebar">', '<div id="page" class="no-sidebar">',
+    '<div class="content-sidebar-wrap">', '<main class="with-comments">'])
+def test_labels_of_wrappers_do_not_hide_the_article(start):
+    page = PAGE.replace("<body>", start).replace("<article>", '<article class="post has-comments comments">')
+    assert html.main_text(page) == "Head & line\nOne bolder two\nShort."
+    for label in ("site-footer", "comments-area", "cookie-notice", "x post-comments", "widget_2"):
+        assert html.main_text(page.replace('"ad"', f'"{label}"')) == html.main_text(page)
+        assert html.blocks(f'<div class="{label}">x</div>')[0][3]
+
+
 def test_main_text_of_odd_pages(spark):
     assert html.main_text(None) == "" and html.main_text("<nav>x</nav>") == ""
     assert html.main_text("<article><p>cut off <a href='x") == "cut off"
