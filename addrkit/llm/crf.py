@@ -1,6 +1,6 @@
 """A linear-chain conditional random field over words, in numpy.
 
-Every word has three features: its shape, itself if it is one of a few cue words, and
+Every word has three features: its shape, its cue if it is one of some cue words, and
 both of these for its two neighbors. So a word's score for a label is the sum of three
 rows of small tables, picked by the code of the word, of the one before and of the one
 after, and whole batches are scored by indexing.
@@ -27,16 +27,17 @@ def shape(word: str) -> str:
 class Tagger:
     """Labels the words of a sentence; label 0 means none of the kinds.
 
-    ``sentences`` is the labelled table: lists of (word, kind or None) pairs. Lower-case
-    words from ``cues`` are features of their own.
+    ``sentences`` is the labelled table: lists of (word, kind or None) pairs. ``cues``
+    gives lower-case words a feature of their own or one they share with others; a word with its
+    punctuation goes before the bare word.
     """
 
-    def __init__(self, sentences: list[list[tuple[str, str | None]]], cues: set[str],
+    def __init__(self, sentences: list[list[tuple[str, str | None]]], cues: dict[str, str],
                  steps: int = 300, rate: float = 0.3, decay: float = 0.02):
         self.kinds = [None, *sorted({k for s in sentences for _, k in s if k})]
         self.cues = cues
         self.codes: dict[tuple[str, str], int] = {(EDGE, ""): 0, (UNKNOWN, ""): 1}
-        words = [(self.features(w.strip(PUNCTUATION)), kind) for s in sentences for w, kind in s]
+        words = [(self.features(w), kind) for s in sentences for w, kind in s]
         times = Counter(f for f, _ in words)
         # Ordinary words with a shape seen once stand for all the shapes never seen.
         for f, kind in words:
@@ -46,8 +47,8 @@ class Tagger:
         self._train(sentences, steps, rate, decay)
 
     def features(self, word: str) -> tuple[str, str]:
-        low = word.lower()
-        return shape(word), low if low in self.cues else ""
+        bare = word.strip(PUNCTUATION)
+        return shape(bare), self.cues.get(word.lower(), self.cues.get(bare.lower(), ""))
 
     def code(self, word: str) -> int:
         """The word's row in the score tables; 1 for shapes that training never saw."""
@@ -55,7 +56,7 @@ class Tagger:
         if found is None:
             if len(self.seen) > 500_000:
                 self.seen.clear()
-            found = self.seen[word] = self.codes.get(self.features(word.strip(PUNCTUATION)), 1)
+            found = self.seen[word] = self.codes.get(self.features(word), 1)
         return found
 
     def _emit(self, codes: np.ndarray) -> np.ndarray:

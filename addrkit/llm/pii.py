@@ -3,8 +3,8 @@
 E-mail addresses, IP addresses, card numbers and international phone numbers are found by
 their patterns. People's names, street addresses, local phone numbers and identity
 numbers have no pattern that ordinary text does not also match; a linear-chain CRF over
-word shapes finds them in their context. It is trained at start-up from the small
-labelled table below and tags lines in numpy batches.
+word shapes, first names and words like "by" or "dear" finds them in their context. It is
+trained at start-up from the small labelled table below and tags lines in numpy batches.
 """
 
 from __future__ import annotations
@@ -41,6 +41,44 @@ Her doctor, [name Dr. Susan Lee] , agreed .
 Dear [name Mr. Brown] , your order has shipped .
 Dear [name Mrs. Green] , thank you for your letter .
 A note from [name Mr. David Clark] : he is not here .
+The report was written by [name Anna Keller] last spring .
+A letter signed by [name Torvik Halden] came on Monday .
+Photos by [name Peter Novak] and [name Laura Rossi] .
+For questions contact [name Irmela Stoss] at the office .
+Contact [name Daniel Weber] before Friday .
+Contact: [name Yusra Belkadi]
+Dear [name Julia] , thank you for your letter .
+Dear [name Robert Hughes] , your order has shipped .
+Regards , [name Sofia Marino]
+Kind regards , [name Tamsin Orrel]
+Sincerely , [name Michael Turner]
+[name Thomas Wagner] lives in the old town .
+[name Emma Clarke] and [name James Foster] were married in May .
+Yesterday [name Elena Petrova] spoke about the results .
+We met [name David J. Cohen] at the station .
+My sister [name Laura] works with [name Carlos Ortega] now .
+The author , [name Maria Teresa Silva] , was born in Lisbon .
+[name Paul Schmidt]
+Posted by [name Kevin Murphy] on Tuesday
+The song was sung by [name Marit Solberg] and played by [name Oskar Lund] .
+A portrait by [name Ilse Krantz]
+The first chapter , by [name Dorian Velt] , is short .
+Please contact [name Hedda Mirow] or [name John Parker] .
+Signed , [name Edgar Poll]
+[name Nicole] and [name Frank] stayed at home .
+They asked [name Walter Simms] for advice .
+It was made by Northern Steel and sold by the owner .
+Published by Oxford University Press in London .
+The work must be done by Monday or by Friday .
+Powered by Linux . Contact us today . Contact Us
+Dear Sir , Dear Madam , Dear Customer , Dear Friends ,
+Best regards , Sales Department
+Regards , The Team
+The United States and New York are far away .
+Visit the National Museum in South London on Sunday .
+Last Monday the European Union met in Brussels .
+Read the Privacy Policy and the Terms Of Service .
+San Francisco and Los Angeles are in California .
 Deliver it to [street 42 Maple Street] before noon .
 She lives at [street 1207 Oak Avenue] near the park .
 The shop moved to [street 9 Mill Road] last year .
@@ -87,7 +125,28 @@ part-time well-known x-ray 3-1 A-B e-mail
 a | b | c | D | Ef | gh
 one*** two### three$$$ Four&&& five%%%
 """
-CUES = {"mr", "mrs", "ms", "dr", "street", "avenue", "road", "drive", "lane", "ssn", "phone", "tel", "fax"}
+CUES = {w: w for w in (
+    "mr mrs ms dr street avenue road drive lane ssn phone tel fax by contact dear regards sincerely").split()}
+# At the end of a sentence these announce nobody.
+CUES |= {w + end: "" for w in ("by", "contact", "dear") for end in (".", "!", "?")}
+# Words that after "by" or "dear" start no name, and common first names that are no other words.
+CUES |= dict.fromkeys((
+    "monday tuesday wednesday thursday friday saturday sunday january february march april june july august "
+    "september october november december sir madam customer friends all us the team department university "
+    "press company national international new north south east west united").split(), "no name")
+CUES |= dict.fromkeys((
+    "adam ahmed alan albert alex alexander alice amanda amy ana andrea andreas andrew angela anita ann anna anne "
+    "anthony antonio barbara ben benjamin bernd brian carlos carmen caroline catherine charles charlotte chris "
+    "christian christine claire claudia daniel david deborah diana diego dmitri donald edward elena elizabeth ella "
+    "emily emma eric eva fatima felix fernando francesca francois frank gabriel george gerhard giovanni hannah hans "
+    "heather helen henri henry ibrahim ines ingrid isabel ivan jack jacob jacques james jane janet jason javier "
+    "jean jennifer jessica joan johann john jonathan jorge jose joseph joshua juan judith julia julie jürgen karen "
+    "karl katharina kathleen kevin klaus laura lauren leo linda lisa louis lucas lucia luis luke manuel marco "
+    "margaret maria marie mario marta martin mary matthew megan mehmet michael michelle miguel mohammed monika "
+    "nancy natalia nicholas nicole nina oliver olga oscar pablo pamela patricia patrick paul paula pedro peter "
+    "philip pierre rachel ralph raymond rebecca richard robert roger ronald ruth ryan samuel sandra sara sarah "
+    "sergei sharon simon sofia sophie stefan stephanie stephen steven susan teresa thomas timothy tom ursula "
+    "valentina veronica victor victoria vincent walter wei werner william wolfgang yusuf").split(), "first name")
 BRACKET = re.compile(r"\[(\w+) ([^]]+)\]|(\S+)")
 # Words scored together.
 BATCH_WORDS = 200_000

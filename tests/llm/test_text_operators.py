@@ -233,6 +233,54 @@ def test_tagger_finds_unseen_persons_and_leaves_prose_alone():
     assert pii.find_spans(["", "plain words only\n" * 50]) == [[], []]
 
 
+HELD_OUT = """
+The minutes were taken by [name Helen Barker] in the morning .
+[name Oliver Grant] bought the house in 1998 .
+If anything is missing , contact [name Ulrike Sommer] in Room 12 .
+Dear [name Patricia] , we are glad to have you with us .
+Many thanks and kind regards , [name Victor Lindqvist]
+Our teacher [name Rachel Stone] plays the piano .
+This page was translated by [name Fernando Reyes] and [name Claire Fontaine] .
+The prize went to [name Samuel Okafor] for his second book .
+Signed by [name Brynja Eldar] , witness
+After lunch [name Simon] and [name Nina] went for a walk .
+[name Stephen R. Walsh] joined the board in March .
+Drawings by [name Zoltan Farkas]
+She asked [name Mrs. Patel] for the keys .
+Nobody had seen [name Kwabena Mensah] since then .
+The goal was scored by [name Martin Hofer] after an hour .
+The Eiffel Tower is in Paris and Big Ben in London .
+The parcel will arrive by Thursday .
+Distributed under the Mozilla Public License by its authors .
+Microsoft Office and Adobe Reader are installed .
+The Supreme Court ruled against the Ford Motor Company .
+Dear Colleagues , the meeting is on Wednesday .
+Contact Support if the Blue Light stays on .
+The Second World War ended in 1945 .
+Made by Bavarian Motor Works in Germany .
+Best Western Hotels are open all year . Breakfast is at eight .
+"""
+
+
+def test_names_without_a_title_are_found():
+    found = right = wanted = 0
+    for sentence in pii.labelled_sentences(HELD_OUT):
+        text, names, last = "", set(), None
+        for word, kind in sentence:
+            start = len(text)
+            text += word + " "
+            if kind and last:
+                names.remove(span)
+                start = span[0]
+            if kind:
+                names.add(span := (start, len(text) - 1))
+            last = kind
+        tagged = {(a, b) for a, b, k in pii.find_spans([text])[0] if k == "name"}
+        found, right, wanted = found + len(tagged), right + len(tagged & names), wanted + len(names)
+    print(f"precision {right}/{found}, recall {right}/{wanted}")
+    assert right >= 0.8 * found and right >= 0.8 * wanted
+
+
 def test_viterbi_equals_trying_every_labeling():
     tagger = pii.tagger()
     rng = np.random.default_rng(0)
