@@ -10,22 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from addrkit.session import new_output_path
 
 # Rows of a few numbers each that one broadcast may hold: some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet to the cluster's shared folder and read back.
-
-    Cuts the lineage: a lost executor costs no recomputation of what came before.
-    """
-    path = new_output_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def in_stored_order(table: DataFrame) -> DataFrame:
     """A stored table with ``position``, each row's place in it from 0, and sorted by it.
 

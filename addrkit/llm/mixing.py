@@ -19,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from addrkit.llm.common import join_rows, saved
+from addrkit.llm.common import join_rows
+from addrkit.session import saved
 from addrkit.sources.tables import read_table
 
 # Characters a block holds on average.

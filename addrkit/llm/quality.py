@@ -26,7 +26,8 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from addrkit.llm.common import join_rows, saved, shared_bytes, texts, tokenizer_file
+from addrkit.llm.common import join_rows, shared_bytes, texts, tokenizer_file
+from addrkit.session import saved
 from addrkit.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"

@@ -20,7 +20,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from addrkit.llm.common import join_rows, saved
+from addrkit.llm.common import join_rows
+from addrkit.session import saved
 from addrkit.sources.tables import read_table
 
 

@@ -24,8 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from addrkit.llm.common import saved
-from addrkit.session import new_output_path
+from addrkit.session import new_output_path, saved
 from addrkit.sources.tables import read_table
 
 END = "\r\n\r\n"
