@@ -6,9 +6,9 @@ form one group, so that copies are looked up once. Groups that share a prefix sh
 the bounds on size and position are expanded to their members, whose whole sets are compared.
 
 Only whether two documents are connected matters, not every link within a crowd of near copies.
-So the documents that share a shingle are first compared with one of them, which leaves few
-components. Then all pairs from different components are compared, which loses no link. Shingles
-whose documents all lie in one component take no further part.
+So the documents that share a shingle are first compared with one of its largest component,
+which soon leaves few components. Then all pairs from different components are compared, which
+loses no link. Shingles whose documents all lie in one component take no further part.
 
 The order needs no exact counts: any order gives the same links. Shingles are counted by half of
 their hash, over all documents, and the ``FREQUENT`` most frequent come last, by their counts.
@@ -33,23 +33,12 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 # Shingles ordered by their counts; this table goes to every worker.
 FREQUENT = 1 << 18
+# Rounds that compare documents with one of their shingle's main cluster only.
+ROUNDS = 2
 # Random odd number that combines the hashes of words.
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-class WordHashes(dict):
-    """Hashes of words, kept for the next time."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1 << 20:
-            self.clear()
-        h = self[word] = xxhash.xxh64_intdigest(word)
-        return h
-
-
-WORDS = WordHashes()
-
-
 def shingle_set(text: str | None, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted hashes of the distinct shingles of a text.
 
@@ -59,12 +48,14 @@ def shingle_set(text: str | None, shingle_words: int = SHINGLE_WORDS) -> np.ndar
     words = (text or "").encode().lower().split()  # bytes: both steps touch ASCII only
     if not words:
         return np.zeros(0, np.int64)
-    hashes = np.fromiter(map(WORDS.__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     width = min(shingle_words, len(words))
     mixed = np.full(len(words) - width + 1, width, np.uint64)
     for i in range(width):
-        mixed = (mixed ^ (mixed >> np.uint64(31))) * FACTOR + hashes[i:len(words) - width + 1 + i]
-    return np.unique(mixed.view(np.int64))
+        mixed *= FACTOR
+        mixed += hashes[i:len(mixed) + i]
+    found = np.sort(mixed.view(np.int64))
+    return found[np.append(True, found[1:] != found[:-1])]
 
 
 def frequent_shingles(docs: DataFrame, shingle_words: int, most: int = FREQUENT) -> np.ndarray:
@@ -123,13 +114,14 @@ def _can_match(x: str, y: str, percent: int) -> str:
 
 
 def shared_prefix_shingles(prints: DataFrame) -> DataFrame:
-    """Groups by the shingles of their prefixes, without shingles that only one group has."""
-    groups = prints.filter("size > 0").select("group", "size", "prefix").dropDuplicates(["group"])
-    index = saved(groups.select("group", "size", F.posexplode("prefix").alias("place", "shingle")), "prefix-index")
-    # Each shingle names one of its groups to compare the others with; a crowd gets a few such leaders.
-    draw = F.struct(F.xxhash64("group", F.pmod("shingle", F.lit(3))).alias("draw"), "group", "size", "place")
-    shared = index.groupBy("shingle").agg(F.count("*").alias("groups"), F.min(draw).alias("leader")).filter("groups > 1")
-    return saved(index.join(shared.drop("groups"), "shingle"), "shared-index")
+    """Groups by the shingles of their prefixes, without shingles that only one set has."""
+    groups = prints.filter("size > 0").groupBy("group").agg(
+        F.first("size").alias("size"), F.first("prefix").alias("prefix"), (F.min("set") < F.max("set")).alias("several"))
+    index = saved(groups.select("group", "size", "several", F.posexplode("prefix").alias("place", "shingle")),
+                  "prefix-index")
+    shared = index.groupBy("shingle").agg(F.count("*").alias("groups"), F.max("several").alias("several")) \
+        .filter("groups > 1 OR several").select("shingle")
+    return saved(index.drop("several").join(shared, "shingle"), "shared-index")
 
 
 def similar_pairs(pairs: DataFrame, members: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -159,26 +151,47 @@ def _labels(members: DataFrame, links: DataFrame) -> DataFrame:
     """``members`` with the component of each set in ``cluster``."""
     found = connected_components(links).toDF("node", "component")
     return saved(members.join(found, members["set"] == found.node, "left").select(
-        *members.columns, F.coalesce("component", "set").alias("cluster")), "clusters")
+        "set", "group", "doc_id", F.coalesce("component", "set").alias("cluster")), "clusters")
 
 
-def pairs_across(index: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets from different clusters whose groups share a prefix shingle.
+def _open_index(index: DataFrame, members: DataFrame) -> DataFrame:
+    """The index of shingles that several clusters share, a row per shingle, group and cluster.
 
-    The cluster with the most groups under a shingle is not joined with itself.
+    ``main`` is the shingle's largest cluster and one group of it. Among equally large ones the
+    choice changes with the shingle, in three ways for clusters and freely for groups.
     """
-    clusters = members.select("group", "cluster").distinct()
-    rows = saved(index.join(clusters, "group").select("shingle", "group", "size", "place", "cluster"), "clustered-index")
-    per = rows.groupBy("shingle", "cluster").agg(F.count("*").alias("n"))
-    mixed = per.groupBy("shingle").agg(F.count("*").alias("clusters"), F.max_by("cluster", "n").alias("main")) \
-        .filter("clusters > 1").drop("clusters")
-    rows = saved(rows.join(mixed, "shingle"), "mixed-index")
-    x, y = rows.filter("cluster <> main").alias("x"), rows.alias("y")
-    groups = x.join(y, F.expr("x.shingle = y.shingle AND x.cluster <> y.cluster AND " + _can_match("x", "y", percent))) \
-        .selectExpr("x.group AS g", "x.cluster AS c", "y.group AS h", "y.cluster AS d").distinct()
-    a = members.select(F.col("group").alias("g"), F.col("cluster").alias("c"), F.col("set").alias("a"))
-    b = members.select(F.col("group").alias("h"), F.col("cluster").alias("d"), F.col("set").alias("b"))
-    return groups.join(a, ["g", "c"]).join(b, ["h", "d"]).select("a", "b")
+    rows = saved(index.join(members.select("group", "cluster").distinct(), "group"), "clustered-index")
+    draw = F.struct(F.xxhash64("group", "shingle").alias("draw"), "group", "size", "place")
+    per = rows.groupBy("shingle", "cluster").agg(F.count("*").alias("n"), F.min(draw).alias("first"))
+    main = F.struct("n", F.xxhash64("cluster", F.pmod("shingle", F.lit(3))).alias("draw"), "cluster", "first")
+    mixed = per.groupBy("shingle").agg(F.count("*").alias("clusters"), F.max(main).alias("main")).filter("clusters > 1")
+    mixed = mixed.select("shingle", F.struct("main.cluster", "main.first.group", "main.first.size", "main.first.place")
+                         .alias("main"))
+    return saved(rows.join(mixed, "shingle"), "open-index")
+
+
+def pairs_with_main(rows: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The sets outside each shingle's main cluster, each with one set of it."""
+    pairs = rows.select(F.struct("cluster", "group", "size", "place").alias("x"), F.col("main").alias("y")) \
+        .filter("x.cluster <> y.cluster AND " + _can_match("x", "y", percent))
+    return _expand(pairs, members, members.groupBy("group", "cluster").agg(F.min("set").alias("set")))
+
+
+def pairs_across(rows: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets from different clusters whose groups share a prefix shingle.
+
+    A shingle's main cluster is not joined with itself.
+    """
+    x, y = rows.filter("cluster <> main.cluster").alias("x"), rows.alias("y")
+    pairs = x.join(y, F.expr("x.shingle = y.shingle AND x.cluster <> y.cluster AND " + _can_match("x", "y", percent)))
+    return _expand(pairs, members, members)
+
+
+def _expand(pairs: DataFrame, members: DataFrame, others: DataFrame) -> DataFrame:
+    """Pairs of groups ``x`` and ``y`` within clusters as pairs of their sets ``a`` and ``b``."""
+    pairs = pairs.selectExpr("x.group AS g", "x.cluster AS c", "y.group AS h", "y.cluster AS d").distinct()
+    return (pairs.join(members.selectExpr("`group` AS g", "cluster AS c", "set AS a"), ["g", "c"])
+            .join(others.selectExpr("`group` AS h", "cluster AS d", "set AS b"), ["h", "d"]).select("a", "b"))
 
 
 def link_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -193,20 +206,11 @@ def link_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
     frequent = frequent_shingles(docs, shingle_words)
     prints = saved(prefixes(docs, frequent, shingle_words, percent), "prefixes")
     members = saved(prints.filter("size > 0").groupBy("set", "group").agg(F.min("doc_id").alias("doc_id")), "sets")
-    index = shared_prefix_shingles(prints)
-
-    first = members.groupBy("group").agg(F.min("set").alias("b"))
-    led = index.select(F.struct("group", "size", "place").alias("x"), F.col("leader").alias("y"))
-    led = led.filter("x.group <> y.group AND " + _can_match("x", "y", percent)) \
-        .select("x.group", F.col("y.group").alias("leader")).distinct()
-    led = led.union(members.groupBy("group").agg(F.count("*").alias("n")).filter("n > 1").select("group", "group"))
-    pairs = (led.join(first.withColumnRenamed("group", "leader"), "leader")
-             .join(members.select("group", F.col("set").alias("a")), "group").select("a", "b"))
-    links = saved(similar_pairs(pairs, members, docs, shingle_words, percent), "links")
-
-    more = pairs_across(index, _labels(members, links), percent)
-    links = links.union(similar_pairs(more, members, docs, shingle_words, percent))
-    named = _labels(members, links)
+    index, links, named = shared_prefix_shingles(prints), None, members.withColumn("cluster", F.col("set"))
+    for pairs in (*[pairs_with_main] * ROUNDS, pairs_across):
+        found = similar_pairs(pairs(_open_index(index, named), named, percent), members, docs, shingle_words, percent)
+        links = saved(found if links is None else links.union(found), "links")
+        named = _labels(members, links)
     smallest = named.groupBy("cluster").agg(F.min("doc_id").alias("first"))
     named = saved(named.join(smallest, "cluster").select("set", "first"), "components")
     own = F.when(F.col("size") == 0, F.col("doc_id")).otherwise(F.col("first"))
