@@ -35,6 +35,7 @@ PERCENT = 80
 FREQUENT = 1 << 18
 # Rounds that compare documents with one of their shingle's main cluster only.
 ROUNDS = 2
+LEADERS = 8
 # Random odd number that combines the hashes of words.
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -157,23 +158,26 @@ def _labels(members: DataFrame, links: DataFrame) -> DataFrame:
 def _open_index(index: DataFrame, members: DataFrame) -> DataFrame:
     """The index of shingles that several clusters share, a row per shingle, group and cluster.
 
-    ``main`` is the shingle's largest cluster and one group of it. Among equally large ones the
-    choice changes with the shingle, in three ways for clusters and freely for groups.
+    ``main`` is the shingle's largest cluster, the first of three orders among equal ones, and
+    ``leaders`` are up to ``LEADERS`` of its groups, others for each shingle.
     """
     rows = saved(index.join(members.select("group", "cluster").distinct(), "group"), "clustered-index")
     draw = F.struct(F.xxhash64("group", "shingle").alias("draw"), "group", "size", "place")
-    per = rows.groupBy("shingle", "cluster").agg(F.count("*").alias("n"), F.min(draw).alias("first"))
-    main = F.struct("n", F.xxhash64("cluster", F.pmod("shingle", F.lit(3))).alias("draw"), "cluster", "first")
-    mixed = per.groupBy("shingle").agg(F.count("*").alias("clusters"), F.max(main).alias("main")).filter("clusters > 1")
-    mixed = mixed.select("shingle", F.struct("main.cluster", "main.first.group", "main.first.size", "main.first.place")
-                         .alias("main"))
-    return saved(rows.join(mixed, "shingle"), "open-index")
+    lanes = rows.groupBy("shingle", "cluster", F.pmod(F.xxhash64("group"), F.lit(LEADERS)).alias("lane")).agg(
+        F.count("*").alias("n"), F.min(draw).alias("first"))
+    per = lanes.groupBy("shingle", "cluster").agg(F.sum("n").alias("n"), F.collect_list("first").alias("leaders"))
+    main = F.struct("n", F.xxhash64("cluster", F.pmod("shingle", F.lit(3))).alias("draw"), "cluster", "leaders")
+    mixed = per.groupBy("shingle").agg(F.count("*").alias("clusters"), F.max(main).alias("m")).filter("clusters > 1")
+    return saved(rows.join(mixed.selectExpr("shingle", "m.cluster AS main", "m.leaders AS leaders"), "shingle"), "open-index")
 
 
 def pairs_with_main(rows: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """The sets outside each shingle's main cluster, each with one set of it."""
-    pairs = rows.select(F.struct("cluster", "group", "size", "place").alias("x"), F.col("main").alias("y")) \
-        .filter("x.cluster <> y.cluster AND " + _can_match("x", "y", percent))
+    """The sets outside each shingle's main cluster, each with some sets of it."""
+    leader = F.explode("leaders").alias("leader")
+    pairs = rows.filter("cluster <> main").select("cluster", "group", "size", "place", "main", leader).select(
+        F.struct("cluster", "group", "size", "place").alias("x"),
+        F.struct(F.col("main").alias("cluster"), "leader.group", "leader.size", "leader.place").alias("y"))
+    pairs = pairs.filter(_can_match("x", "y", percent))
     return _expand(pairs, members, members.groupBy("group", "cluster").agg(F.min("set").alias("set")))
 
 
@@ -182,7 +186,7 @@ def pairs_across(rows: DataFrame, members: DataFrame, percent: int) -> DataFrame
 
     A shingle's main cluster is not joined with itself.
     """
-    x, y = rows.filter("cluster <> main.cluster").alias("x"), rows.alias("y")
+    x, y = rows.filter("cluster <> main").drop("leaders").alias("x"), rows.drop("leaders").alias("y")
     pairs = x.join(y, F.expr("x.shingle = y.shingle AND x.cluster <> y.cluster AND " + _can_match("x", "y", percent)))
     return _expand(pairs, members, members)
 
