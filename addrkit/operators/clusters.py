@@ -5,15 +5,6 @@ clusters are the connected components of these links, labelled by their smallest
 hash. The graph is kept bipartite (hash - address) rather than expanded into
 hash - hash pairs, so an address shared by many hashes costs one edge per hash, not
 one per pair.
-
-Components are found by alternating minimum-label propagation: each address takes
-the smallest label of its hashes, each hash the smallest label of its addresses and
-then its label's own label (pointer jumping), until no label changes. The steps are
-grouped ``min`` aggregations with map-side partial steps and equi-joins, so a huge
-component or a hot address is reduced before any shuffle and never gathered in one
-task. The label table is checkpointed to the shared
-checkpoint folder every round, which cuts the lineage and lets a restarted task read
-the previous round instead of recomputing every round before it.
 """
 
 from __future__ import annotations
@@ -23,37 +14,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from addrkit.session import checkpoint
+from addrkit.operators import components
+from addrkit.session import saved
 
 
 def connected_components(edges: DataFrame, node: str, group_cols: Sequence[str]) -> DataFrame:
     """Component label (smallest node id) of every node of a bipartite edge list.
 
-    ``edges`` links ``node`` values to groups identified by ``group_cols``. Returns
-    one row per node: ``node``, ``component``.
-
-    Each round propagates labels through the groups and then jumps pointers: every
-    label is itself a node of the same component, so a node may take the label of
-    its label. A chain of n links therefore settles in about log2(n) rounds rather
-    than n.
+    ``edges`` links ``node`` values to groups identified by ``group_cols``. Each group's nodes
+    are linked to its smallest one. Returns one row per node: ``node``, ``component``.
     """
-    e = checkpoint(edges.select(node, *group_cols).distinct())
-    gcols = list(group_cols)
-    # Round one: each group's smallest node, then each node's smallest over its groups.
-    group_min = e.groupBy(*gcols).agg(F.min(node).alias("__m"))
-    labels = checkpoint(e.join(group_min, gcols).groupBy(node).agg(F.min("__m").alias("component")))
-    while True:
-        group_min = e.join(labels, node).groupBy(*gcols).agg(F.min("component").alias("__m"))
-        spread = e.join(group_min, gcols).groupBy(node).agg(F.min("__m").alias("component"))
-        hop = spread.select(F.col(node).alias("component"), F.col("component").alias("__hop"))
-        new = checkpoint(spread.join(hop, "component", "left").select(
-            node, F.least(F.col("component"), F.coalesce(F.col("__hop"), F.col("component")))
-            .alias("component")))
-        changed = (new.join(labels.withColumnRenamed("component", "__old"), node)
-                   .filter(F.col("component") != F.col("__old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels
+    e = saved(edges.select(node, *group_cols).distinct(), "members")
+    smallest = e.groupBy(*group_cols).agg(F.min(node).alias("__m"))
+    found = components.connected_components(e.join(smallest, list(group_cols)).select(node, "__m"))
+    found = found.withColumnRenamed("node", node)
+    return e.select(node).distinct().join(found, node, "left").select(
+        node, F.coalesce("component", node).alias("component"))
 
 
 def component_sizes(labels: DataFrame, node: str) -> DataFrame:

@@ -6,10 +6,11 @@ DataFrame. ``*_SQL`` constants state the results in DuckDB SQL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from addrkit.functions import pad_code
+from addrkit.functions.streets import DIRECTIONS, SUFFIXES, standard_suffix, suffix_spelling
 from addrkit.operators import profile as R
 from addrkit.plans import pipeline as P
 from addrkit.plans.addresses import clean_addresses
@@ -19,13 +20,6 @@ from addrkit.plans.sql import CLEAN_CTE, FINAL_CTE, pad, with_
 from addrkit.session import checkpoint
 from addrkit.sources.tables import read_table
 
-# Street suffixes and their short forms, and directions that may follow a suffix.
-SUFFIXES = {
-    "STREET": "ST", "AVENUE": "AVE", "ROAD": "RD", "DRIVE": "DR", "LANE": "LN", "BOULEVARD": "BLVD",
-    "COURT": "CT", "PLACE": "PL", "HIGHWAY": "HWY", "CIRCLE": "CIR", "TERRACE": "TER", "WAY": "WAY",
-}
-DIRECTIONS = ("N", "S", "E", "W", "NE", "NW", "SE", "SW")
-
 
 def raw_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole missing-data profile of the raw lines, from one scan of them.
@@ -122,13 +116,6 @@ MISSINGNESS_BY_INCOME_SQL = with_(
     "WHERE num_returns <> 0 AND adj_gross_income IS NOT NULL) t ON t.zipcode = areas.zip GROUP BY State")
 
 
-def suffix_spelling(street: Column) -> Column:
-    """The last word of a street before any comma, or the word before a closing direction."""
-    words = F.filter(F.split(F.upper(F.split(street, ",")[0]), r"\s+"), lambda w: w != "")
-    last = F.try_element_at(words, F.lit(-1))
-    return F.when(last.isin(*DIRECTIONS) & (F.size(words) > 1), F.try_element_at(words, F.lit(-2))).otherwise(last)
-
-
 def street_suffix_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each state's address files and parcel register spell street suffixes.
 
@@ -140,13 +127,10 @@ def street_suffix_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
     rows = spelled(clean_addresses(spark, data_dir), "State", "STREET", 0).union(
         spelled(read_table(spark, data_dir, "parcel_addresses"), "state", "street", 1))
-    word = F.rtrim(F.col("spelling"), F.lit("."))
-    pairs = [F.lit(x) for full, short in SUFFIXES.items() for x in (full, short)]
-    short = F.when(word.isin(*SUFFIXES.values()), word).otherwise(F.try_element_at(F.create_map(*pairs), word))
     return (rows.filter("spelling is not null").groupBy("state", "spelling")
             .agg(F.count_if(F.col("source") == 0).alias("address_rows"),
                  F.count_if(F.col("source") == 1).alias("parcel_rows"))
-            .select("state", "spelling", short.alias("standard"), "address_rows", "parcel_rows"))
+            .select("state", "spelling", standard_suffix(F.col("spelling")).alias("standard"), "address_rows", "parcel_rows"))
 
 
 _WORDS = "list_filter(regexp_split_to_array(upper(string_split({}, ',')[1]), '\\s+'), lambda w: w <> '')"

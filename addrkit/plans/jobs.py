@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from addrkit.operators import summaries as S
 from addrkit.operators.cleaning import clean_addresses
 from addrkit.plans import pipeline as P
+from addrkit.plans.loads import ingest_archives, loaded_rows
 from addrkit.schemas import RAW_FIELDS
-from addrkit.sources.archives import archive_ingest, list_archives
+from addrkit.session import saved
+from addrkit.sources.archives import list_archives
 from addrkit.sources.csv import csv_sink, finished_states, input_signature, write_by_state
-from addrkit.sources.files import path_exists
 from addrkit.sources.tables import read_table
 
 
@@ -94,19 +95,46 @@ def write_geography_summaries(final: DataFrame, out: str) -> None:
         g.unpersist()
 
 
-def ingest_archives(listing: DataFrame, out: str) -> list[str]:
-    """Load step: raw rows unpacked from archives, appended to one Parquet folder per state.
+def write_completed_addresses(spark: SparkSession, data_dir: str, out: str) -> list[str]:
+    """Final addresses with names filled in, one Parquet folder per state, resumable."""
+    from addrkit.plans.completion import complete_final_addresses
+    inputs = input_signature(P.raw_addresses(spark, data_dir), "state", read_table(spark, data_dir, "zip_centroids"),
+                             read_table(spark, data_dir, "zip_county"))
+    return write_by_state(complete_final_addresses(spark, data_dir), out, "State", "parquet", inputs=inputs)
 
-    An archive whose rows are in the table already is not loaded again, whatever states it
-    or later archives hold. Returns the archives skipped.
+
+def write_recovered_addresses(spark: SparkSession, data_dir: str, out: str) -> None:
+    """Addresses whose point the parcel register knows, and aside those it does not help."""
+    from addrkit.plans.completion import recovered, with_register_points
+    found = saved(with_register_points(spark, data_dir), "register-points")
+    final = recovered(found, P.centroids(spark, data_dir), P.counties(spark, data_dir))
+    final.write.mode("overwrite").partitionBy("State").parquet(f"{out.rstrip('/')}/recovered")
+    found.filter("point IS NULL").drop("point").write.mode("overwrite").parquet(f"{out.rstrip('/')}/not_recovered")
+
+
+def write_raw_profile(report: DataFrame, out: str) -> None:
+    """The missing-data profile as five CSV tables; fails before writing if its totals differ.
+
+    ``report`` is the result of ``raw_profile_report``: a few hundred rows.
     """
-    spark, done = listing.sparkSession, []
-    if path_exists(spark, out):
-        loaded = spark.read.schema("archive string").parquet(out).select(F.col("archive").alias("path")).distinct()
-        done = sorted(r.path for r in listing.select("path").join(loaded, "path").distinct().collect())
-        listing = listing.join(loaded, "path", "left_anti")
-    archive_ingest(listing).write.mode("append").partitionBy("state").parquet(out)
-    return done
+    report = saved(report, "profile")
+    total = {r.field: r.value for r in report.filter("section = 'total'").collect()}
+    sums = {r.section: r.value for r in report.filter("section <> 'total'").groupBy("section")
+            .agg(F.sum("value").alias("value")).collect()}
+    if any(sums.get(section, 0) != total["empty"] for section in ("state_field", "state", "field")):
+        raise ValueError(f"blank fields do not add up: {sums} against {total['empty']} in all")
+    share = total["empty"] / total["total"] if total["total"] else None
+    spark = report.sparkSession
+    tables = {
+        "blanks_by_state_field": report.filter("section = 'state_field'").orderBy("position").select("state", "field", "value"),
+        "blanks_by_state": report.filter("section = 'state'").orderBy("position").select("state", "value"),
+        "blanks_by_field": report.filter("section = 'field'").orderBy("position").select("field", "value"),
+        "incomplete_lines": spark.createDataFrame([(total["incomplete"], total["lines"])], "incomplete long, lines long"),
+        "completeness": spark.createDataFrame([(total["empty"], total["total"], total["filled"], share)],
+                                              "empty long, total long, filled long, empty_share double"),
+    }
+    for name, table in tables.items():
+        csv_sink(table.coalesce(1), f"{out.rstrip('/')}/{name}", mode="overwrite")
 
 
 def archive_pipeline(spark: SparkSession, listing: DataFrame, centroid_table: DataFrame,
@@ -117,7 +145,7 @@ def archive_pipeline(spark: SparkSession, listing: DataFrame, centroid_table: Da
     """
     root = out.rstrip("/")
     ingest_archives(listing, f"{root}/raw")
-    raw = spark.read.parquet(f"{root}/raw").select("state", "member", *RAW_FIELDS)
+    raw = loaded_rows(spark, f"{root}/raw").select("state", "member", *RAW_FIELDS)
     write_final_addresses(raw.withColumnRenamed("member", "source_path"), centroid_table,
                           county_table, f"{root}/final")
     final = spark.read.parquet(f"{root}/final")
@@ -135,7 +163,8 @@ def run_final(spark: SparkSession, data_dir: str, out: str) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     from addrkit.plans.archives import archive_listing
     ap = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    ap.add_argument("job", choices=["clean", "final", "archives", "polygon"])
+    ap.add_argument("job", choices=["clean", "final", "archives", "polygon", "lines", "complete",
+                                    "recover", "profile"])
     ap.add_argument("--data", required=True, help="folder holding the tables as Parquet")
     ap.add_argument("--out", required=True, help="output folder on shared storage")
     ap.add_argument("--archives", help="folder of ZIP archives, read in place of the stored archive table")
@@ -147,6 +176,17 @@ def main(argv: Sequence[str] | None = None) -> None:
         run_final(spark, args.data, args.out)
     elif args.job == "polygon":
         write_polygon_filled(spark, args.data, args.out)
+    elif args.job == "complete":
+        write_completed_addresses(spark, args.data, args.out)
+    elif args.job == "recover":
+        write_recovered_addresses(spark, args.data, args.out)
+    elif args.job == "profile":
+        from addrkit.plans.diagnostics import raw_profile_report
+        write_raw_profile(raw_profile_report(spark, args.data), args.out)
+    elif args.job == "lines":
+        from addrkit.plans.incoming import load_lines
+        load_lines(read_table(spark, args.data, "address_lines"), P.raw_addresses(spark, args.data),
+                   P.centroids(spark, args.data), P.counties(spark, args.data), args.out)
     else:
         listing = list_archives(spark, args.archives) if args.archives else archive_listing(spark, args.data)
         archive_pipeline(spark, listing, P.centroids(spark, args.data),

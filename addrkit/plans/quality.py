@@ -48,7 +48,8 @@ def address_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_clusters(clean_addresses(spark, data_dir))
 
 
-ADDRESS_DUPLICATE_CLUSTERS_SQL = with_(
+# Every hash with the smallest it is linked to, through any number of equal addresses.
+CLUSTERS_CTE = (
     CLEAN_CTE + ",\n"
     "e AS (SELECT DISTINCT HASH AS h, State AS s, upper(NUMBER) AS n, "
     "regexp_replace(upper(STREET), '\\s+', ' ', 'g') AS st, "
@@ -58,9 +59,11 @@ ADDRESS_DUPLICATE_CLUSTERS_SQL = with_(
     "ON a.s = b.s AND a.n = b.n AND a.st = b.st AND a.p = b.p),\n"
     "reach(h, r) AS (SELECT h1, h2 FROM hh UNION SELECT reach.h, hh.h2 FROM reach "
     "JOIN hh ON reach.r = hh.h1),\n"
-    "lab AS (SELECT h, min(r) AS cluster FROM reach GROUP BY h)",
-    "SELECT h AS HASH, cluster, count(*) OVER (PARTITION BY cluster) AS cluster_size FROM lab",
-).replace("WITH ", "WITH RECURSIVE ", 1)
+    "lab AS (SELECT h, min(r) AS cluster FROM reach GROUP BY h)"
+)
+ADDRESS_DUPLICATE_CLUSTERS_SQL = with_(
+    "RECURSIVE " + CLUSTERS_CTE,
+    "SELECT h AS HASH, cluster, count(*) OVER (PARTITION BY cluster) AS cluster_size FROM lab")
 
 
 def approx_distinct_addresses_by_state(spark: SparkSession, data_dir: str,

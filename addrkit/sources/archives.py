@@ -141,13 +141,14 @@ def _open(path: str):
 
 def _list_members(batches):
     for batch in batches:
-        for archive in batch.column("path").to_pylist():
-            with _open(archive) as fh, zipfile.ZipFile(fh) as zf:
-                names = [n for n in zf.namelist() if kept_member(n) is not None]
+        for i, archive in enumerate(batch.column("path").to_pylist()):
+            data = batch.column("content")[i].as_py() if batch.num_columns > 1 else None
+            with _open(archive) if data is None else io.BytesIO(data) as fh, zipfile.ZipFile(fh) as zf:
+                names = [n for n in zf.namelist() if not n.endswith("/")]
             if names:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([archive] * len(names), pa.string()), pa.array(names, pa.string())],
-                    names=["archive", "member"])
+                    [pa.array([archive] * len(names), pa.string()), pa.array(names, pa.string()),
+                     pa.array(map(kept_member, names), pa.string())], names=["archive", "member", "state"])
 
 
 def _lines_from_paths(batches):
@@ -159,6 +160,12 @@ def _lines_from_paths(batches):
                 yield from _member_lines(zf, archive, member, kept_member(member))
 
 
+def archive_members(listing: DataFrame) -> DataFrame:
+    """Every file in the archives: archive, member and, if it is a proper source file, state."""
+    columns = [c for c in ("path", "content") if c in listing.columns]
+    return listing.select(*columns).mapInArrow(_list_members, "archive string, member string, state string")
+
+
 def archive_lines(listing: DataFrame) -> DataFrame:
     """Lines of the kept members: archive, member, state, line_no, line.
 
@@ -167,7 +174,7 @@ def archive_lines(listing: DataFrame) -> DataFrame:
     """
     if "content" in listing.columns:
         return listing.select("path", "content").mapInArrow(_lines_from_content, LINE_SCHEMA)
-    members = checkpoint(listing.select("path").mapInArrow(_list_members, "archive string, member string"))
+    members = checkpoint(archive_members(listing).filter("state IS NOT NULL").select("archive", "member"))
     spread = members.repartition(min(max(members.count(), 1), MAX_MEMBER_TASKS), "archive", "member")
     return spread.mapInArrow(_lines_from_paths, LINE_SCHEMA)
 

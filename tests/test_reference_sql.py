@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 
 from addrkit.plans import addresses as A
+from addrkit.plans import completion as C
 from addrkit.plans import diagnostics as D
 from addrkit.plans import geocoding as G
+from addrkit.plans import incoming as N
 from addrkit.plans import profiles as R
 from addrkit.plans import quality as Q
 from addrkit.plans import reports as S
@@ -14,6 +16,12 @@ from addrkit.plans import spatial as P
 from tests.conftest import assert_same_rows, duck
 
 CASES = {
+    "incoming_lines_to_final_addresses": (N.incoming_lines_to_final_addresses, N.INCOMING_LINES_TO_FINAL_ADDRESSES_SQL),
+    "recover_addresses_by_parcel": (C.recover_addresses_by_parcel, C.RECOVER_ADDRESSES_BY_PARCEL_SQL),
+    "consolidated_addresses": (C.consolidated_addresses, C.CONSOLIDATED_ADDRESSES_SQL),
+    "complete_final_addresses": (C.complete_final_addresses, C.COMPLETE_FINAL_ADDRESSES_SQL),
+    "block_lookup_requests": (C.block_lookup_requests, C.BLOCK_LOOKUP_REQUESTS_SQL),
+    "add_constant": (C.add_constant, C.ADD_CONSTANT_SQL),
     "raw_profile_report": (D.raw_profile_report, D.RAW_PROFILE_REPORT_SQL),
     "out_of_state_counties": (D.out_of_state_counties, D.OUT_OF_STATE_COUNTIES_SQL),
     "missingness_by_income": (D.missingness_by_income, D.MISSINGNESS_BY_INCOME_SQL),
