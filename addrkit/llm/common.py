@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 1_000_000
 
 
+def beside_row(docs: DataFrame, *needed: str) -> DataFrame:
+    """The ``needed`` columns and the whole row as ``__row``, safe from columns that are added."""
+    return docs.select(*needed, F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("__row"))
+
+
 def in_stored_order(table: DataFrame) -> DataFrame:
     """A stored table with ``position``, each row's place in it from 0, and sorted by it.
 

@@ -4,7 +4,8 @@ A page is cut into the blocks of text between its block-level tags. Each block i
 described by its word count and link density, those of the block before and after it,
 and whether it stands inside an element that is marked as page furniture or as the
 article. A decision tree, trained on the small labelled table below, tells main text from
-the rest, and the main blocks are joined in page order.
+the rest. Short blocks between main ones belong to them, as does a heading right before, unless
+they are links or furniture. The main blocks are joined in page order.
 """
 
 from __future__ import annotations
@@ -32,19 +33,20 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
              "q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that give the text inside them a role, by name or by their class, id or role.
-FURNITURE = set("nav header footer aside form menu dialog button head".split())
+FURNITURE = set("nav header footer aside menu dialog button head".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 ARTICLE = set("article main".split())
 # Their labels describe the whole page.
 PAGE = set("html body".split())
 LABELS = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 # A label counts as furniture as a whole: `site-footer` does, but `has-sidebar` and
 # `content-sidebar` tell how a page is laid out and stand on elements around all of it.
-_KINDS = (r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|"
+_KINDS = (r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?(?:list)?|complementary|consent|contentinfo|cookies?|"
           r"disclaimer|footer|gdpr|header|login|masthead|menu|modal|nav[a-z]*|newsletter|notice|notification|"
           r"pagination|popup|promo[a-z]*|related|repl(?:y|ies)|search|share|sharing|sidebar|signup|social|"
           r"sponsor[a-z]*|subscribe|toolbar|widget)")
 _OWNERS = r"(?:site|page|main|global|top|bottom|primary|secondary|user|blog|post|entry|article|story)"
-_FORMS = (r"(?:area|bar|block|box|buttons?|container|form|icons?|inner|items?|links?|list|posts|section|slot|"
+_FORMS = (r"(?:area|author|bar|block|body|box|buttons?|container|content|form|icons?|inner|items?|links?|list|meta|posts|section|slot|"
           r"text|title|unit|wrap|wrapper)")
 FURNITURE_LABELS = re.compile(
     rf"(?<!\S)(?:{_OWNERS}[^a-z\s]+)*{_KINDS}(?:[^a-z\s]+(?:{_KINDS}|{_FORMS}))*[^a-z\s]*(?!\S)", re.I)
@@ -87,9 +89,14 @@ LABELLED = [
 DEPTH, LEAF = 6, 1
 
 
-def blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
-    """The text blocks of a page: text, words, words in links, in furniture, in the article."""
+def blocks(page: str) -> list[tuple[str, int, int, bool, bool, bool]]:
+    """The text blocks of a page: text, words, words in links, in furniture, in the article, heading.
+
+    A form is furniture unless it holds most of the page's words: some pages are one form.
+    """
     out: list = []
+    forms: list[int] = []  # the outermost form of each block by number, 0 for none
+    form = form_level = 0
     parts: list[str] = []
     open_tags: list[tuple[str, int, int]] = []
     furniture = article = in_link = linked = at = 0
@@ -99,7 +106,9 @@ def blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
         text = " ".join(unescape("".join(parts)).split())
         if text:
             words = text.count(" ") + 1
-            out.append((text, words, min(linked, words), furniture > 0, article > 0))
+            heading = bool(open_tags) and open_tags[-1][0] in HEADINGS
+            out.append((text, words, min(linked, words), furniture > 0, article > 0, heading))
+            forms.append(form if form_level else 0)
         parts.clear()
         linked = 0
 
@@ -121,6 +130,9 @@ def blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
             continue
         close_block()
         in_link = 0
+        if name == "form":
+            form += not (m["close"] or form_level)
+            form_level = max(0, form_level + (-1 if m["close"] else 1))
         if m["close"]:
             # Close up to the matching element; an end tag without a start is ignored.
             for i in range(len(open_tags) - 1, -1, -1):
@@ -140,12 +152,14 @@ def blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
                 furniture, article = furniture + f, article + a
     parts.append(page[at:])
     close_block()
-    return out
+    sizes = np.bincount(forms, [b[1] for b in out], form + 1) if out else np.zeros(1)
+    small = 2 * sizes <= sizes.sum()
+    return [(*b[:3], b[3] or bool(f and small[f]), *b[4:]) for b, f in zip(out, forms)]
 
 
 def block_features(found: list) -> list[tuple]:
     """Words and link density of each block and both neighbors, and its surroundings."""
-    sizes = [(0, 0.0), *((w, k / w) for _, w, k, _, _ in found), (0, 0.0)]
+    sizes = [(0, 0.0), *((w, k / w) for _, w, k, *_ in found), (0, 0.0)]
     return [(*sizes[i + 1], *sizes[i], *sizes[i + 2], b[3], b[4]) for i, b in enumerate(found)]
 
 
@@ -179,18 +193,24 @@ def tree():
 
 def main_text(page: str | None) -> str:
     """The page's main blocks, one per line; empty for a null page or one without any."""
-    found, root, kept = blocks(page or ""), tree(), []
-    for block, features in zip(found, block_features(found)):
+    found, root, main = blocks(page or ""), tree(), []
+    for features in block_features(found):
         node = root
         while not isinstance(node, bool):
             node = node[2] if features[node[0]] < node[1] else node[3]
-        if node:
-            kept.append(block[0])
-    return "\n".join(kept)
+        main.append(node)
+    if True in main and not any(b[4] for b in found):
+        first, last = main.index(True), len(main) - main[::-1].index(True)
+        if first and found[first - 1][5]:
+            first -= 1
+        for i in range(first, last):
+            _, words, linked, furniture, _, _ = found[i]
+            main[i] = main[i] or not furniture and 2 * linked < words
+    return "\n".join(b[0] for b, m in zip(found, main) if m)
 
 
 def extract(pages: DataFrame) -> DataFrame:
-    """``pages`` with ``text``, the main text of ``html``."""
+    """``pages`` with ``text``, the main text of ``html``; a column of that name is replaced."""
     @F.pandas_udf("string")
     def text(html: pd.Series) -> pd.Series:
         return html.map(main_text, na_action=None)

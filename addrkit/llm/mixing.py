@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from addrkit.llm.common import join_rows
+from addrkit.llm.common import beside_row, join_rows
 from addrkit.session import saved
 from addrkit.sources.tables import read_table
 
@@ -137,6 +137,6 @@ def mixing_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def in_mixed_order(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """All documents, stored in the order of the mixed stream; within a slot by hash."""
-    ranked = mix(docs).withColumn("__tie", F.xxhash64("doc_id"))
-    return ranked.repartitionByRange("slot", "__tie").sortWithinPartitions("slot", "__tie") \
-        .select(*docs.columns)
+    ranked = mix(beside_row(docs, "doc_id", "source", "text")).withColumn("__tie", F.xxhash64("doc_id"))
+    ranked = ranked.select("slot", "__tie", "__row")
+    return ranked.repartitionByRange("slot", "__tie").sortWithinPartitions("slot", "__tie").select("__row.*")

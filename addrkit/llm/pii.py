@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 from addrkit.llm.crf import PUNCTUATION, Tagger
 from addrkit.sources.tables import read_table
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# An address is looked for around its @ and an IP number from the start of its digits, so that
+# endless words and numbers are not tried again from each of their characters.
+LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
@@ -169,13 +172,26 @@ def luhn(digits: str) -> bool:
     return (sum(twice) + sum(map(int, digits[-1::-2]))) % 10 == 0
 
 
+def email_spans(text: str) -> list[tuple[int, int, str]]:
+    """Start, end and kind of the e-mail addresses, leftmost and apart from each other."""
+    found, free = [], 0
+    while (at := text.find("@", free)) >= 0:
+        before = text[free:at]
+        start = free + len(before.rstrip(LOCAL))
+        m = DOMAIN.match(text, at) if start < at else None
+        if m:
+            found.append((start, m.end(), "email"))
+        free = m.end() if m else at + 1
+    return found
+
+
 def base_spans(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of what the fixed patterns find."""
-    found = [(m.start(), m.end(), "email") for m in EMAIL.finditer(text)] if "@" in text else []
+    found = email_spans(text)
     if not DIGIT.search(text):
         return found
     found += [(m.start(), m.end(), "ip") for m in IP.finditer(text)
-              if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+              if all(len(p) <= 3 and int(p or 0) <= 255 for p in (x.lstrip("0") for x in m[0].split(".")))]
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 14 <= len(digits) <= 19 and luhn(digits):
@@ -263,7 +279,8 @@ def find_spans(texts: list[str]) -> list[list[tuple[int, int, str]]]:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with ``personal``: an array of spans with start, end (exclusive) and kind.
 
-    Positions count code points from 0. Null and empty texts have no spans.
+    Positions count code points from 0. Null and empty texts have no spans. A column of that
+    name is replaced.
     """
     @F.pandas_udf("array<struct<start:int,end:int,kind:string>>")
     def spans(text: pd.Series) -> pd.Series:

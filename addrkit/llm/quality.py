@@ -5,9 +5,9 @@ of tokens that fall back to raw bytes, and the entropy of the token distribution
 Ordinary prose of one language keeps to a narrow band of these figures; symbol soup,
 shouting, encoding damage and looped text leave it. The bands are learned per language
 from the whole corpus: the quartiles widened by a multiple of the interquartile range
-(Tukey's fences). A language with too few texts for a band of its own is judged by that of
-its script, which is never narrower than one stored for the vocabulary; without either, its
-texts are kept.
+(Tukey's fences). The fewer texts a language has, the more its band leans on that of its
+script, which is never narrower than one stored for the vocabulary and, without that, leans
+on a very wide one.
 
 One pass measures the texts; the bands are an aggregation of the measured table, and the
 verdict a join with the few bands. No text is shuffled.
@@ -26,7 +26,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from addrkit.llm.common import join_rows, shared_bytes, texts, tokenizer_file
+from addrkit.llm.common import beside_row, join_rows, shared_bytes, texts, tokenizer_file
 from addrkit.session import saved
 from addrkit.sources.tables import read_table
 
@@ -41,8 +41,10 @@ MAX_REPEAT_PERCENT = 50
 # figures of short texts scatter: fences are wider by the root of 1 + this / words.
 FENCES = {"chars_per_token": (4.0, 0.1, 200), "byte_share": (6.0, 0.01, 200),
           "token_entropy": (2.0, 0.3, 50)}
-# Fewer measured texts of a language or script make no band.
-MIN_TEXTS = 30
+# The band of a language or script with so many measured texts counts half; more count more.
+HALF_TEXTS = 30
+# Within these figures lies nearly every text, of whatever script.
+ANY = {"chars_per_token": (0.0, 16.0), "byte_share": (0.0, 1.0), "token_entropy": (0.0, 16.0)}
 
 # First code points of scripts; the others go by their letters' names.
 SCRIPTS = {0x41: "latin", 0x370: "greek", 0x400: "cyrillic", 0x530: "other", 0x590: "hebrew",
@@ -156,16 +158,15 @@ def judge(measured: DataFrame, stored: dict = SCRIPT_BANDS) -> DataFrame:
 
     A text is kept if it passes the length and repetition rules and all three token
     figures lie inside its language's band. Texts without a language share a band with
-    those of the same script. ``stored`` holds the vocabulary's bands per script, for
-    languages with too few texts; a text for which there is no band is kept.
+    those of the same script. ``stored`` holds the vocabulary's bands per script, which
+    count the more the fewer texts a language has.
     """
     m = F.col("measures")
     spread = [F.percentile_approx(x, [0.25, 0.75], 10_000).alias(x) for x in FENCES]
     script = F.concat(F.lit("all "), m.script)
     learned = saved(measured.filter(~m.base_failed)
                     .select(F.explode(F.array(m.band, script)).alias("band"), *(m[x].alias(x) for x in FENCES))
-                    .groupBy("band").agg(F.count("*").alias("texts"), *spread)
-                    .filter(F.col("texts") >= MIN_TEXTS), "quality-bands")
+                    .groupBy("band").agg(F.count("*").alias("texts"), *spread), "quality-bands")
 
     def fences(x: str):
         low, high = F.col(x)[0], F.col(x)[1]
@@ -174,7 +175,7 @@ def judge(measured: DataFrame, stored: dict = SCRIPT_BANDS) -> DataFrame:
         return F.struct((low - width).alias("low"), (high + width).alias("high"), width.alias("width")).alias(x)
 
     def bands(name: str) -> DataFrame:
-        return learned.select(F.col("band").alias(f"{name}_key"), F.struct(*map(fences, FENCES)).alias(name))
+        return learned.select(F.col("band").alias(f"{name}_key"), F.struct(F.col("texts"), *map(fences, FENCES)).alias(name))
 
     fixed = F.lit(None).cast(FIXED)
     for name, edges in stored.items():
@@ -182,12 +183,19 @@ def judge(measured: DataFrame, stored: dict = SCRIPT_BANDS) -> DataFrame:
         fixed = F.when(m.script == name, values).otherwise(fixed)
 
     def is_inside(x: str):
-        own, wide, rule = F.col("own")[x], F.col("wide")[x], F.col("fixed")[x]
         # Short texts scatter more: so much of the fence's width is added on both sides.
         more = F.sqrt(1 + FENCES[x][2] / F.greatest(m.n_words, F.lit(1))) - 1
-        low = F.coalesce(own.low - more * own.width, F.least(wide.low - more * wide.width, rule.low))
-        high = F.coalesce(own.high + more * own.width, F.greatest(wide.high + more * wide.width, rule.high))
-        return m[x].between(low, high)
+
+        def leaning(name: str, low, high):
+            """The edges of a learned band, moved towards others as far as it rests on few texts."""
+            band, weight = F.col(name)[x], F.col(name)["texts"] / (F.col(name)["texts"] + HALF_TEXTS)
+            return (weight * (band.low - more * band.width) + (1 - weight) * low,
+                    weight * (band.high + more * band.width) + (1 - weight) * high)
+
+        low, high = leaning("wide", *(F.coalesce(F.col("fixed")[x][edge], F.lit(ANY[x][i]))
+                                      for i, edge in enumerate(("low", "high"))))
+        rule = F.col("fixed")[x]
+        return m[x].between(*leaning("own", F.least(low, rule.low), F.greatest(high, rule.high)))
 
     inside = [is_inside(x) for x in FENCES]
     verdict = ~m.base_failed & F.coalesce(inside[0] & inside[1] & inside[2], F.lit(True))
@@ -205,5 +213,5 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The documents that pass the quality rules, with their columns unchanged."""
-    columns = docs.columns
-    return judge(saved(measure(docs), "measured")).filter("kept").select(*columns)
+    measured = measure(beside_row(docs, "text", "lang")).select("measures", "__row")
+    return judge(saved(measured, "measured")).filter("kept").select("__row.*")

@@ -20,7 +20,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from addrkit.llm.common import join_rows
+from addrkit.llm.common import beside_row, join_rows
 from addrkit.session import saved
 from addrkit.sources.tables import read_table
 
@@ -207,8 +207,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame) -> DataFrame:
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     masked = F.aggregate("secrets", begin, cut, lambda s: F.concat(
         s.text, F.substring(text, s.at + 1, F.char_length(text))))
-    found = find_secrets(docs).withColumn("__new", F.when(F.size("secrets") > 0, masked))
-    new = {"text": F.coalesce("__new", "text"),
-           "n_chars": F.when(F.col("__new").isNull(), F.col("n_chars"))
-           .otherwise(F.char_length("__new").cast("long")) if "n_chars" in docs.columns else None}
-    return found.select(*(new[c].alias(c) if c in new else c for c in docs.columns))
+    found = find_secrets(beside_row(docs, "doc_id", "text")).withColumn("__new", F.when(F.size("secrets") > 0, masked))
+    row, new = F.col("__row"), {"text": F.coalesce("__new", "text")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.when(F.col("__new").isNull(), row.n_chars).otherwise(F.char_length("__new").cast("long"))
+    return found.select(*(new.get(c, row[c]).alias(c) for c in docs.columns))
