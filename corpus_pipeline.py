@@ -1,8 +1,9 @@
 """From raw documents to token ids: the stages that prepare a training corpus.
 
 Each stage takes the documents its predecessor kept and returns documents with the same
-columns; the last returns their token ids and their places in the mixed order. ``run`` writes every stage's result to the
-cluster's shared folder and reads it again, so a failed run loses one stage at most.
+columns; the last returns their token ids and their places in the mixed order. ``run`` writes
+every stage's result and reads it again. Given a folder to keep them in, it goes on after the
+last stage that an earlier run finished.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from addrkit.llm import mixing, pieces, quality, secrets, simhash
 from addrkit.session import saved
+from addrkit.sources.files import path_exists
 from addrkit.sources.tables import read_table
 
 
@@ -48,9 +50,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table in ``sf_dir``."""
+def run(spark: SparkSession, sf_dir: str, keep_in: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table in ``sf_dir``.
+
+    ``keep_in`` is a folder for the results of this input only, one table per stage. Without it
+    they lie under new names in the cluster's shared folder.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        name = name.replace(" ", "-")
+        if keep_in is None:
+            docs = saved(stage(spark, docs, sf_dir), name)
+            continue
+        path = f"{keep_in.rstrip('/')}/{name}"
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(path)
+        docs = spark.read.parquet(path)
     return docs
