@@ -33,8 +33,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 # Shingles ordered by their counts; this table goes to every worker.
 FREQUENT = 1 << 18
-# Rounds that compare documents with one of their shingle's main cluster only.
-ROUNDS = 2
+# Documents of a shingle's main cluster that the others are compared with before all are.
 LEADERS = 8
 # Random odd number that combines the hashes of words.
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -115,13 +114,18 @@ def _can_match(x: str, y: str, percent: int) -> str:
 
 
 def shared_prefix_shingles(prints: DataFrame) -> DataFrame:
-    """Groups by the shingles of their prefixes, without shingles that only one set has."""
+    """Groups by the shingles of their prefixes, without shingles that only one set has.
+
+    ``leader`` is one of the shingle's groups, the first of three orders.
+    """
     groups = prints.filter("size > 0").groupBy("group").agg(
         F.first("size").alias("size"), F.first("prefix").alias("prefix"), (F.min("set") < F.max("set")).alias("several"))
     index = saved(groups.select("group", "size", "several", F.posexplode("prefix").alias("place", "shingle")),
                   "prefix-index")
-    shared = index.groupBy("shingle").agg(F.count("*").alias("groups"), F.max("several").alias("several")) \
-        .filter("groups > 1 OR several").select("shingle")
+    draw = F.struct(F.xxhash64("group", F.pmod("shingle", F.lit(3))).alias("draw"), "group", "size", "place")
+    shared = index.groupBy("shingle").agg(
+        F.count("*").alias("groups"), F.max("several").alias("several"), F.min(draw).alias("leader")) \
+        .filter("groups > 1 OR several").select("shingle", "leader")
     return saved(index.drop("several").join(shared, "shingle"), "shared-index")
 
 
@@ -155,20 +159,30 @@ def _labels(members: DataFrame, links: DataFrame) -> DataFrame:
         "set", "group", "doc_id", F.coalesce("component", "set").alias("cluster")), "clusters")
 
 
-def _open_index(index: DataFrame, members: DataFrame) -> DataFrame:
+def pairs_with_leaders(index: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The sets of each group with one set of the leaders of its shingles."""
+    pairs = index.select(F.struct("group", "size", "place").alias("x"), F.col("leader").alias("y")) \
+        .filter("x.group <> y.group AND " + _can_match("x", "y", percent)).selectExpr("x.group", "y.group AS leader").distinct()
+    first = members.groupBy(F.col("group").alias("leader")).agg(F.min("set").alias("b"))
+    return pairs.join(first, "leader").join(members.select("group", F.col("set").alias("a")), "group").select("a", "b")
+
+
+def open_index(index: DataFrame, members: DataFrame) -> DataFrame:
     """The index of shingles that several clusters share, a row per shingle, group and cluster.
 
-    ``main`` is the shingle's largest cluster, the first of three orders among equal ones, and
-    ``leaders`` are up to ``LEADERS`` of its groups, others for each shingle.
+    ``main`` is the shingle's largest cluster, and ``leaders`` are up to ``LEADERS`` of its
+    groups, others for each shingle.
     """
-    rows = saved(index.join(members.select("group", "cluster").distinct(), "group"), "clustered-index")
+    rows = index.select("shingle", "group", "size", "place").distinct().join(
+        members.select("group", "cluster").distinct(), "group")
+    mixed = rows.groupBy("shingle").agg(F.min("cluster").alias("a"), F.max("cluster").alias("b")).filter("a <> b")
+    rows = saved(rows.join(mixed.select("shingle"), "shingle"), "mixed-index")
     draw = F.struct(F.xxhash64("group", "shingle").alias("draw"), "group", "size", "place")
     lanes = rows.groupBy("shingle", "cluster", F.pmod(F.xxhash64("group"), F.lit(LEADERS)).alias("lane")).agg(
         F.count("*").alias("n"), F.min(draw).alias("first"))
-    per = lanes.groupBy("shingle", "cluster").agg(F.sum("n").alias("n"), F.collect_list("first").alias("leaders"))
-    main = F.struct("n", F.xxhash64("cluster", F.pmod("shingle", F.lit(3))).alias("draw"), "cluster", "leaders")
-    mixed = per.groupBy("shingle").agg(F.count("*").alias("clusters"), F.max(main).alias("m")).filter("clusters > 1")
-    return saved(rows.join(mixed.selectExpr("shingle", "m.cluster AS main", "m.leaders AS leaders"), "shingle"), "open-index")
+    main = lanes.groupBy("shingle", "cluster").agg(F.sum("n").alias("n"), F.collect_list("first").alias("leaders")) \
+        .groupBy("shingle").agg(F.max(F.struct("n", "cluster", "leaders")).alias("m"))
+    return saved(rows.join(main.selectExpr("shingle", "m.cluster AS main", "m.leaders AS leaders"), "shingle"), "open-index")
 
 
 def pairs_with_main(rows: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -210,9 +224,11 @@ def link_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
     frequent = frequent_shingles(docs, shingle_words)
     prints = saved(prefixes(docs, frequent, shingle_words, percent), "prefixes")
     members = saved(prints.filter("size > 0").groupBy("set", "group").agg(F.min("doc_id").alias("doc_id")), "sets")
-    index, links, named = shared_prefix_shingles(prints), None, members.withColumn("cluster", F.col("set"))
-    for pairs in (*[pairs_with_main] * ROUNDS, pairs_across):
-        found = similar_pairs(pairs(_open_index(index, named), named, percent), members, docs, shingle_words, percent)
+    index, links, named = shared_prefix_shingles(prints), None, members
+    for pairs in (pairs_with_leaders, pairs_with_main, pairs_across):
+        if links is not None:
+            index = open_index(index, named)  # ever fewer shingles
+        found = similar_pairs(pairs(index, named, percent), members, docs, shingle_words, percent)
         links = saved(found if links is None else links.union(found), "links")
         named = _labels(members, links)
     smallest = named.groupBy("cluster").agg(F.min("doc_id").alias("first"))
