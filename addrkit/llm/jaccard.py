@@ -35,6 +35,8 @@ PERCENT = 80
 FREQUENT = 1 << 18
 # Documents of a shingle's main cluster that the others are compared with before all are.
 LEADERS = 8
+# Words of 64 bits in a set's signature, which bounds how much two sets have in common.
+SIGNATURE = 8
 # Random odd number that combines the hashes of words.
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -58,6 +60,15 @@ def shingle_set(text: str | None, shingle_words: int = SHINGLE_WORDS) -> np.ndar
     return found[np.append(True, found[1:] != found[:-1])]
 
 
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """For each of some hundred bits, whether an odd number of shingles fall on it.
+
+    Two sets differ in at least as many shingles as their signatures differ in bits.
+    """
+    odd = np.bincount(shingles & (64 * SIGNATURE - 1), minlength=64 * SIGNATURE) % 2 == 1
+    return np.packbits(odd).view(np.int64)
+
+
 def frequent_shingles(docs: DataFrame, shingle_words: int, most: int = FREQUENT) -> np.ndarray:
     """The upper halves of the hashes of the most frequent shingles, rarest first; ``most`` at most."""
     @F.arrow_udf("array<int>")
@@ -77,7 +88,7 @@ def frequent_shingles(docs: DataFrame, shingle_words: int, most: int = FREQUENT)
 
 
 def prefixes(docs: DataFrame, frequent: np.ndarray, shingle_words: int, percent: int) -> DataFrame:
-    """Per document ``doc_id``, its ``set`` and ``group`` as hashes, ``size`` and ``prefix``."""
+    """Per document ``doc_id``, its ``set`` and ``group`` as hashes, ``size``, ``prefix`` and ``bits``."""
     order = np.argsort(frequent)
     shared = docs.sparkSession.sparkContext.broadcast((frequent[order], order))
 
@@ -85,7 +96,7 @@ def prefixes(docs: DataFrame, frequent: np.ndarray, shingle_words: int, percent:
         found = shingle_set(text, shingle_words)
         size = len(found)
         if not size:
-            return None, None, 0, found
+            return None, None, 0, found, None
         known, ranks = shared.value
         rank = np.full(size, -1)
         if len(known):
@@ -94,14 +105,14 @@ def prefixes(docs: DataFrame, frequent: np.ndarray, shingle_words: int, percent:
             rank = np.where(known[at] == halves, ranks[at], -1)
         prefix = found[np.lexsort((found, rank))][:size + (-size * percent // 100) + 1]
         return (xxhash.xxh3_64_intdigest(found.tobytes()) - 2 ** 63,
-                xxhash.xxh3_64_intdigest(prefix.tobytes(), size) - 2 ** 63, size, prefix)
+                xxhash.xxh3_64_intdigest(prefix.tobytes(), size) - 2 ** 63, size, prefix, signature(found))
 
-    @F.arrow_udf("set long, `group` long, size long, prefix array<long>")
+    @F.arrow_udf("set long, `group` long, size long, prefix array<long>, bits array<long>")
     def measured(text: pa.Array) -> pa.Array:
-        ids, groups, sizes, parts = zip(*map(measure, texts(text)))
+        ids, groups, sizes, parts, bits = zip(*map(measure, texts(text)))
         return pa.StructArray.from_arrays(
             [pa.array(ids, pa.int64()), pa.array(groups, pa.int64()), pa.array(sizes, pa.int64()),
-             list_array(parts, pa.int64())], ["set", "group", "size", "prefix"])
+             list_array(parts, pa.int64()), list_array(bits, pa.int64())], ["set", "group", "size", "prefix", "bits"])
 
     return docs.select("doc_id", measured("text").alias("m")).select("doc_id", "m.*")
 
@@ -113,15 +124,17 @@ def _can_match(x: str, y: str, percent: int) -> str:
             f"least({x}.size - {x}.place, {y}.size - {y}.place) >= {least}")
 
 
-def shared_prefix_shingles(prints: DataFrame) -> DataFrame:
+def shared_prefix_shingles(prints: DataFrame, members: DataFrame) -> DataFrame:
     """Groups by the shingles of their prefixes, without shingles that only one set has.
 
     ``leader`` is one of the shingle's groups, the first of three orders.
     """
-    groups = prints.filter("size > 0").groupBy("group").agg(
-        F.first("size").alias("size"), F.first("prefix").alias("prefix"), (F.min("set") < F.max("set")).alias("several"))
-    index = saved(groups.select("group", "size", "several", F.posexplode("prefix").alias("place", "shingle")),
-                  "prefix-index")
+    # One document stands for its group.
+    document = F.struct("doc_id", "set").alias("document")
+    chosen = saved(members.groupBy("group").agg(F.min(document).alias("document"), (F.count("*") > 1).alias("several"))
+                   .drop("group"), "groups")
+    groups = join_rows(prints.select("group", "size", "prefix", document), chosen, "document", "inner")
+    index = groups.select("group", "size", "several", F.posexplode("prefix").alias("place", "shingle"))
     draw = F.struct(F.xxhash64("group", F.pmod("shingle", F.lit(3))).alias("draw"), "group", "size", "place")
     shared = index.groupBy("shingle").agg(
         F.count("*").alias("groups"), F.max("several").alias("several"), F.min(draw).alias("leader")) \
@@ -156,7 +169,7 @@ def _labels(members: DataFrame, links: DataFrame) -> DataFrame:
     """``members`` with the component of each set in ``cluster``."""
     found = connected_components(links).toDF("node", "component")
     return saved(members.join(found, members["set"] == found.node, "left").select(
-        "set", "group", "doc_id", F.coalesce("component", "set").alias("cluster")), "clusters")
+        "set", "group", "doc_id", "bits", F.coalesce("component", "set").alias("cluster")), "clusters")
 
 
 def pairs_with_leaders(index: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -168,48 +181,45 @@ def pairs_with_leaders(index: DataFrame, members: DataFrame, percent: int) -> Da
 
 
 def open_index(index: DataFrame, members: DataFrame) -> DataFrame:
-    """The index of shingles that several clusters share, a row per shingle, group and cluster.
+    """The index of shingles that several clusters share, a row per shingle and set.
 
     ``main`` is the shingle's largest cluster, and ``leaders`` are up to ``LEADERS`` of its
-    groups, others for each shingle.
+    sets, others for each shingle.
     """
     rows = index.select("shingle", "group", "size", "place").distinct().join(
-        members.select("group", "cluster").distinct(), "group")
+        members.select("group", "cluster", "set", "bits"), "group")
     mixed = rows.groupBy("shingle").agg(F.min("cluster").alias("a"), F.max("cluster").alias("b")).filter("a <> b")
     rows = saved(rows.join(mixed.select("shingle"), "shingle"), "mixed-index")
-    draw = F.struct(F.xxhash64("group", "shingle").alias("draw"), "group", "size", "place")
-    lanes = rows.groupBy("shingle", "cluster", F.pmod(F.xxhash64("group"), F.lit(LEADERS)).alias("lane")).agg(
+    draw = F.struct(F.xxhash64("set", "shingle").alias("draw"), "cluster", "set", "size", "place", "bits")
+    lanes = rows.groupBy("shingle", "cluster", F.pmod(F.xxhash64("set"), F.lit(LEADERS)).alias("lane")).agg(
         F.count("*").alias("n"), F.min(draw).alias("first"))
     main = lanes.groupBy("shingle", "cluster").agg(F.sum("n").alias("n"), F.collect_list("first").alias("leaders")) \
         .groupBy("shingle").agg(F.max(F.struct("n", "cluster", "leaders")).alias("m"))
     return saved(rows.join(main.selectExpr("shingle", "m.cluster AS main", "m.leaders AS leaders"), "shingle"), "open-index")
 
 
+def _may_be_similar(percent: int) -> str:
+    """SQL: ``_can_match`` for sets ``x`` and ``y``, and by their signatures."""
+    apart = " + ".join(f"bit_count(x.bits[{i}] ^ y.bits[{i}])" for i in range(SIGNATURE))
+    return f"{_can_match('x', 'y', percent)} AND " \
+           f"{100 + percent} * (x.size + y.size - ({apart})) >= {2 * percent} * (x.size + y.size)"
+
+
 def pairs_with_main(rows: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """The sets outside each shingle's main cluster, each with some sets of it."""
-    leader = F.explode("leaders").alias("leader")
-    pairs = rows.filter("cluster <> main").select("cluster", "group", "size", "place", "main", leader).select(
-        F.struct("cluster", "group", "size", "place").alias("x"),
-        F.struct(F.col("main").alias("cluster"), "leader.group", "leader.size", "leader.place").alias("y"))
-    pairs = pairs.filter(_can_match("x", "y", percent))
-    return _expand(pairs, members, members.groupBy("group", "cluster").agg(F.min("set").alias("set")))
+    pairs = rows.filter("cluster <> main").select(F.struct("set", "size", "place", "bits").alias("x"),
+                                                  F.explode("leaders").alias("y"))
+    return pairs.filter(_may_be_similar(percent)).selectExpr("x.set AS a", "y.set AS b")
 
 
 def pairs_across(rows: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """All pairs of sets from different clusters whose groups share a prefix shingle.
+    """All pairs of sets from different clusters that share a prefix shingle and may be similar.
 
     A shingle's main cluster is not joined with itself.
     """
     x, y = rows.filter("cluster <> main").drop("leaders").alias("x"), rows.drop("leaders").alias("y")
-    pairs = x.join(y, F.expr("x.shingle = y.shingle AND x.cluster <> y.cluster AND " + _can_match("x", "y", percent)))
-    return _expand(pairs, members, members)
-
-
-def _expand(pairs: DataFrame, members: DataFrame, others: DataFrame) -> DataFrame:
-    """Pairs of groups ``x`` and ``y`` within clusters as pairs of their sets ``a`` and ``b``."""
-    pairs = pairs.selectExpr("x.group AS g", "x.cluster AS c", "y.group AS h", "y.cluster AS d").distinct()
-    return (pairs.join(members.selectExpr("`group` AS g", "cluster AS c", "set AS a"), ["g", "c"])
-            .join(others.selectExpr("`group` AS h", "cluster AS d", "set AS b"), ["h", "d"]).select("a", "b"))
+    meet = "x.shingle = y.shingle AND x.cluster <> y.cluster AND " + _may_be_similar(percent)
+    return x.join(y, F.expr(meet)).selectExpr("x.set AS a", "y.set AS b")
 
 
 def link_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -223,8 +233,9 @@ def link_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
     docs = docs.select("doc_id", "text")
     frequent = frequent_shingles(docs, shingle_words)
     prints = saved(prefixes(docs, frequent, shingle_words, percent), "prefixes")
-    members = saved(prints.filter("size > 0").groupBy("set", "group").agg(F.min("doc_id").alias("doc_id")), "sets")
-    index, links, named = shared_prefix_shingles(prints), None, members
+    members = saved(prints.filter("size > 0").groupBy("set", "group").agg(
+        F.min("doc_id").alias("doc_id"), F.min("bits").alias("bits")), "sets")
+    index, links, named = shared_prefix_shingles(prints, members), None, members
     for pairs in (pairs_with_leaders, pairs_with_main, pairs_across):
         if links is not None:
             index = open_index(index, named)  # ever fewer shingles
