@@ -125,21 +125,16 @@ def _can_match(x: str, y: str, percent: int) -> str:
 
 
 def shared_prefix_shingles(prints: DataFrame, members: DataFrame) -> DataFrame:
-    """Groups by the shingles of their prefixes, without shingles that only one set has.
-
-    ``leader`` is one of the shingle's groups, the first of three orders.
-    """
+    """Groups by the shingles of their prefixes, without shingles that only one set has."""
     # One document stands for its group.
     document = F.struct("doc_id", "set").alias("document")
     chosen = saved(members.groupBy("group").agg(F.min(document).alias("document"), (F.count("*") > 1).alias("several"))
                    .drop("group"), "groups")
     groups = join_rows(prints.select("group", "size", "prefix", document), chosen, "document", "inner")
     index = groups.select("group", "size", "several", F.posexplode("prefix").alias("place", "shingle"))
-    draw = F.struct(F.xxhash64("group", F.pmod("shingle", F.lit(3))).alias("draw"), "group", "size", "place")
-    shared = index.groupBy("shingle").agg(
-        F.count("*").alias("groups"), F.max("several").alias("several"), F.min(draw).alias("leader")) \
-        .filter("groups > 1 OR several").select("shingle", "leader")
-    return saved(index.drop("several").join(shared, "shingle"), "shared-index")
+    shared = index.groupBy("shingle").agg(F.count("*").alias("groups"), F.max("several").alias("several")) \
+        .filter("groups > 1 OR several").select("shingle")
+    return saved(index.drop("several").join(shared, "shingle", "left_semi"), "shared-index")
 
 
 def similar_pairs(pairs: DataFrame, members: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -173,7 +168,12 @@ def _labels(members: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def pairs_with_leaders(index: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """The sets of each group with one set of the leaders of its shingles."""
+    """The sets of each group with one set of the leaders of its shingles.
+
+    A shingle's leader is one of its groups, the first of three orders.
+    """
+    draw = F.struct(F.xxhash64("group", F.pmod("shingle", F.lit(3))).alias("draw"), "group", "size", "place")
+    index = index.join(index.groupBy("shingle").agg(F.min(draw).alias("leader")), "shingle")
     pairs = index.select(F.struct("group", "size", "place").alias("x"), F.col("leader").alias("y")) \
         .filter("x.group <> y.group AND " + _can_match("x", "y", percent)).selectExpr("x.group", "y.group AS leader").distinct()
     first = members.groupBy(F.col("group").alias("leader")).agg(F.min("set").alias("b"))
