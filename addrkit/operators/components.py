@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from addrkit.session import saved
+from addrkit.session import saved, temporary_tables
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -45,8 +45,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     component's smallest node is part of the result, a node linked only to itself is not.
     """
     a, b = edges.columns
-    links = saved(edges.filter(F.col(a) != F.col(b)).select(
-        F.greatest(a, b).alias("node"), F.least(a, b).alias("low")).distinct(), "links")
-    while not _settled(links):
-        links = saved(_small_star(saved(_large_star(links), "links")), "links")
-    return links.union(links.select("low", "low").distinct()).toDF("node", "component")
+    links = edges.filter(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("low"))
+    with temporary_tables(edges.sparkSession) as keep:
+        links = keep(links.distinct(), "links")
+        while not _settled(links):
+            links = keep(_small_star(keep(_large_star(links), "stars")), "links")
+        return saved(links.union(links.select("low", "low").distinct()).toDF("node", "component"), "components")

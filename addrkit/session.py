@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from addrkit.sources.files import delete_folder
+
 # Settings the jobs are tuned for. Adaptive execution re-plans joins at run time,
 # coalesces small shuffle partitions and splits skewed join partitions. Points are few
 # bytes but much work each (distances, containment tests), so small partitions of them
@@ -72,6 +76,26 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function like ``saved``, whose tables are deleted when the block ends.
+
+    They lie in a new folder of their own. What is needed after the block must not read them:
+    store it with ``saved``.
+    """
+    folder = new_output_path(spark, "temporary")
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        path = f"{folder}/{name}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield keep
+    finally:
+        delete_folder(spark, folder)
+
+
 def checkpoint(df, spark: SparkSession | None = None):
     """Cut a DataFrame's lineage by writing it to the shared checkpoint folder.
 

@@ -18,6 +18,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself, if it is there."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)
+
+
 def qualified_path(spark: SparkSession, path: str) -> str:
     """The absolute path part of ``path`` once qualified, without scheme or authority."""
     fs, p = _fs_and_path(spark, path)

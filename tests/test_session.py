@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from addrkit.session import new_output_path, shared_dir
+import pytest
+
+from addrkit.session import new_output_path, shared_dir, temporary_tables
+from addrkit.sources.files import path_exists
 
 
 def test_shared_dir_follows_the_session(spark):
@@ -12,6 +15,24 @@ def test_shared_dir_follows_the_session(spark):
     assert a != b and a.startswith(d + "/t-")
 
 
+def test_temporary_tables_go_with_their_block(spark):
+    def folder(table):
+        return table.inputFiles()[0].rsplit("/", 2)[0]
+
+    with temporary_tables(spark) as outer:
+        first = outer(spark.range(3), "numbers")
+        with pytest.raises(ValueError), temporary_tables(spark) as inner:
+            second = folder(inner(first, "numbers"))
+            assert path_exists(spark, second)
+            raise ValueError
+        assert not path_exists(spark, second)
+        assert first.count() == 3
+        first = folder(first)
+    assert not path_exists(spark, first)
+    with temporary_tables(spark):
+        pass
+
+
 class _Conf:
     def get(self, key, default=None):
         return default
@@ -44,6 +65,5 @@ def test_local_fallback_sets_the_context_folder_only():
 
 
 def test_cluster_without_shared_folder_is_an_error():
-    import pytest
     with pytest.raises(RuntimeError):
         shared_dir(_Session("yarn"))
