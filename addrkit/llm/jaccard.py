@@ -10,14 +10,17 @@ So the documents that share a shingle are first compared with one of its largest
 which soon leaves few components. Then all pairs from different components are compared, which
 loses no link. Shingles whose documents all lie in one component take no further part.
 
-The order needs no exact counts: any order gives the same links. Shingles are counted by half of
-their hash, over all documents, and the ``FREQUENT`` most frequent come last, by their counts.
+The order needs no exact counts: any order gives the same links. All shingles of all documents
+are counted, those whose hashes end in the same bits together. Rare ones then differ little in
+their counts, while one that very many documents share stands out at any size of the corpus.
 Hashes stand for shingles and sets; with 64 bits, one wrong match is expected among some billions
 of documents.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -26,19 +29,21 @@ from pyspark.sql import functions as F
 
 from addrkit.llm.common import join_rows, list_array, texts
 from addrkit.operators.components import connected_components
-from addrkit.session import saved
+from addrkit.session import saved, temporary_tables
 from addrkit.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-# Shingles ordered by their counts; this table goes to every worker.
-FREQUENT = 1 << 18
+# Counters that the shingles share, a power of two; their table goes to every worker.
+COUNTERS = 1 << 20
 # Documents of a shingle's main cluster that the others are compared with before all are.
 LEADERS = 8
 # Words of 64 bits in a set's signature, which bounds how much two sets have in common.
 SIGNATURE = 8
 # Random odd number that combines the hashes of words.
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# Stores an intermediate table under a name and reads it again.
+Keep = Callable[[DataFrame, str], DataFrame]
 
 
 def shingle_set(text: str | None, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -69,41 +74,39 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd).view(np.int64)
 
 
-def frequent_shingles(docs: DataFrame, shingle_words: int, most: int = FREQUENT) -> np.ndarray:
-    """The upper halves of the hashes of the most frequent shingles, rarest first; ``most`` at most."""
-    @F.arrow_udf("array<int>")
-    def halves(text: pa.Array) -> pa.Array:
-        return list_array(((shingle_set(t, shingle_words) >> 32).astype(np.int32) for t in texts(text)), pa.int32())
-
-    counts = saved(docs.select(F.explode(halves("text")).alias("half")).groupBy("half").agg(F.count("*").alias("n"))
-                   .filter("n > 1"), "shingle-counts")
-    # How many shingles have each count tells from which count on they are few enough.
-    sizes = counts.groupBy(F.least("n", F.lit(1 << 16)).alias("n")).agg(F.count("*").alias("shingles")).toPandas()
-    sizes = sizes.sort_values("n", ascending=False)
-    fit = sizes.n[sizes.shingles.cumsum() <= most]
-    if not len(fit):
-        return np.zeros(0, np.int32)
-    top = counts.filter(F.col("n") >= int(fit.min())).toPandas().sort_values(["n", "half"])
-    return top.half.to_numpy(np.int32)
-
-
-def prefixes(docs: DataFrame, frequent: np.ndarray, shingle_words: int, percent: int) -> DataFrame:
+def shingle_counts(docs: DataFrame, shingle_words: int, counters: int = COUNTERS) -> np.ndarray:
+    """How many shingles of all documents fall on each counter, by the last bits of their hashes."""
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, waiting, size = np.zeros(counters, np.int64), [np.zeros(0, np.int64)], 0
+        for batch in batches:
+            for text in texts(batch.column(0)):
+                waiting.append(shingle_set(text, shingle_words) & (counters - 1))
+                size += len(waiting[-1])
+                if size >= counters:
+                    counts += np.bincount(np.concatenate(waiting), minlength=counters)
+                    waiting, size = [np.zeros(0, np.int64)], 0
+        counts += np.bincount(np.concatenate(waiting), minlength=counters)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
+
+    found = docs.select("text").mapInArrow(tally, "counter long, n long").groupBy("counter").agg(
+        F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(counters, np.int64)
+    counts[found.counter] = found.n
+    return counts
+
+
+def prefixes(docs: DataFrame, counts: np.ndarray, shingle_words: int, percent: int) -> DataFrame:
     """Per document ``doc_id``, its ``set`` and ``group`` as hashes, ``size``, ``prefix`` and ``bits``."""
-    order = np.argsort(frequent)
-    shared = docs.sparkSession.sparkContext.broadcast((frequent[order], order))
+    shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     def measure(text):
         found = shingle_set(text, shingle_words)
         size = len(found)
         if not size:
             return None, None, 0, found, None
-        known, ranks = shared.value
-        rank = np.full(size, -1)
-        if len(known):
-            halves = (found >> 32).astype(np.int32)
-            at = np.minimum(np.searchsorted(known, halves), len(known) - 1)
-            rank = np.where(known[at] == halves, ranks[at], -1)
-        prefix = found[np.lexsort((found, rank))][:size + (-size * percent // 100) + 1]
+        order = np.argsort(shared.value[found & (len(shared.value) - 1)], kind="stable")  # ties by hash
+        prefix = found[order[:size + (-size * percent // 100) + 1]]
         return (xxhash.xxh3_64_intdigest(found.tobytes()) - 2 ** 63,
                 xxhash.xxh3_64_intdigest(prefix.tobytes(), size) - 2 ** 63, size, prefix, signature(found))
 
@@ -124,28 +127,29 @@ def _can_match(x: str, y: str, percent: int) -> str:
             f"least({x}.size - {x}.place, {y}.size - {y}.place) >= {least}")
 
 
-def shared_prefix_shingles(prints: DataFrame, members: DataFrame) -> DataFrame:
+def shared_prefix_shingles(prints: DataFrame, members: DataFrame, keep: Keep) -> DataFrame:
     """Groups by the shingles of their prefixes, without shingles that only one set has."""
     # One document stands for its group.
     document = F.struct("doc_id", "set").alias("document")
-    chosen = saved(members.groupBy("group").agg(F.min(document).alias("document"), (F.count("*") > 1).alias("several"))
+    chosen = keep(members.groupBy("group").agg(F.min(document).alias("document"), (F.count("*") > 1).alias("several"))
                    .drop("group"), "groups")
     groups = join_rows(prints.select("group", "size", "prefix", document), chosen, "document", "inner")
     index = groups.select("group", "size", "several", F.posexplode("prefix").alias("place", "shingle"))
     shared = index.groupBy("shingle").agg(F.count("*").alias("groups"), F.max("several").alias("several")) \
         .filter("groups > 1 OR several").select("shingle")
-    return saved(index.drop("several").join(shared, "shingle", "left_semi"), "shared-index")
+    return keep(index.drop("several").join(shared, "shingle", "left_semi"), "shared-index")
 
 
-def similar_pairs(pairs: DataFrame, members: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def similar_pairs(pairs: DataFrame, members: DataFrame, docs: DataFrame, shingle_words: int, percent: int,
+                  keep: Keep) -> DataFrame:
     """The pairs of sets ``a``, ``b`` that are similar, by comparing the whole sets.
 
     ``members`` names a document for each set, whose text is read again.
     """
-    pairs = saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a < b").distinct(),
-                  "candidates")
+    pairs = keep(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a < b").distinct(),
+                 "candidates")
     wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
-    named = saved(members.join(wanted, "set", "left_semi").select("doc_id").distinct(), "candidate-documents")
+    named = keep(members.join(wanted, "set", "left_semi").select("doc_id").distinct(), "candidate-documents")
 
     @F.arrow_udf("set long, shingles array<long>")
     def whole(text: pa.Array) -> pa.Array:
@@ -154,16 +158,16 @@ def similar_pairs(pairs: DataFrame, members: DataFrame, docs: DataFrame, shingle
         return pa.StructArray.from_arrays([pa.array(ids, pa.int64()), list_array(sets, pa.int64())], ["set", "shingles"])
 
     rows = join_rows(docs.select("doc_id", "text"), named, "doc_id", "left_semi")
-    sets = saved(rows.select(whole("text").alias("w")).select("w.*").dropDuplicates(["set"]), "candidate-sets")
+    sets = keep(rows.select(whole("text").alias("w")).select("w.*").dropDuplicates(["set"]), "candidate-sets")
     both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     common = F.size(F.array_intersect("x", "y"))
     return both.filter(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
 
 
-def _labels(members: DataFrame, links: DataFrame) -> DataFrame:
+def _labels(members: DataFrame, links: DataFrame, keep: Keep) -> DataFrame:
     """``members`` with the component of each set in ``cluster``."""
     found = connected_components(links).toDF("node", "component")
-    return saved(members.join(found, members["set"] == found.node, "left").select(
+    return keep(members.join(found, members["set"] == found.node, "left").select(
         "set", "group", "doc_id", "bits", F.coalesce("component", "set").alias("cluster")), "clusters")
 
 
@@ -180,22 +184,21 @@ def pairs_with_leaders(index: DataFrame, members: DataFrame, percent: int) -> Da
     return pairs.join(first, "leader").join(members.select("group", F.col("set").alias("a")), "group").select("a", "b")
 
 
-def open_index(index: DataFrame, members: DataFrame) -> DataFrame:
+def open_index(index: DataFrame, members: DataFrame, keep: Keep) -> DataFrame:
     """The index of shingles that several clusters share, a row per shingle and set.
 
     ``main`` is the shingle's largest cluster, and ``leaders`` are up to ``LEADERS`` of its
     sets, others for each shingle.
     """
-    rows = index.select("shingle", "group", "size", "place").distinct().join(
-        members.select("group", "cluster", "set", "bits"), "group")
+    rows = index.join(members.select("group", "cluster", "set", "bits"), "group")
     mixed = rows.groupBy("shingle").agg(F.min("cluster").alias("a"), F.max("cluster").alias("b")).filter("a <> b")
-    rows = saved(rows.join(mixed.select("shingle"), "shingle"), "mixed-index")
+    rows = keep(rows.join(mixed.select("shingle"), "shingle"), "mixed-index")
     draw = F.struct(F.xxhash64("set", "shingle").alias("draw"), "cluster", "set", "size", "place", "bits")
     lanes = rows.groupBy("shingle", "cluster", F.pmod(F.xxhash64("set"), F.lit(LEADERS)).alias("lane")).agg(
         F.count("*").alias("n"), F.min(draw).alias("first"))
     main = lanes.groupBy("shingle", "cluster").agg(F.sum("n").alias("n"), F.collect_list("first").alias("leaders")) \
         .groupBy("shingle").agg(F.max(F.struct("n", "cluster", "leaders")).alias("m"))
-    return saved(rows.join(main.selectExpr("shingle", "m.cluster AS main", "m.leaders AS leaders"), "shingle"), "open-index")
+    return keep(rows.join(main.selectExpr("shingle", "m.cluster AS main", "m.leaders AS leaders"), "shingle"), "open-index")
 
 
 def _may_be_similar(percent: int) -> str:
@@ -231,22 +234,22 @@ def link_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
     is null only if no member has an id. Other columns are not carried along.
     """
     docs = docs.select("doc_id", "text")
-    frequent = frequent_shingles(docs, shingle_words)
-    prints = saved(prefixes(docs, frequent, shingle_words, percent), "prefixes")
-    members = saved(prints.filter("size > 0").groupBy("set", "group").agg(
-        F.min("doc_id").alias("doc_id"), F.min("bits").alias("bits")), "sets")
-    index, links, named = shared_prefix_shingles(prints, members), None, members
-    for pairs in (pairs_with_leaders, pairs_with_main, pairs_across):
-        if links is not None:
-            index = open_index(index, named)  # ever fewer shingles
-        found = similar_pairs(pairs(index, named, percent), members, docs, shingle_words, percent)
-        links = saved(found if links is None else links.union(found), "links")
-        named = _labels(members, links)
-    smallest = named.groupBy("cluster").agg(F.min("doc_id").alias("first"))
-    named = saved(named.join(smallest, "cluster").select("set", "first"), "components")
-    own = F.when(F.col("size") == 0, F.col("doc_id")).otherwise(F.col("first"))
-    return join_rows(prints.select("doc_id", "set", "size"), named, "set", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), own.alias("component_id"))
+    with temporary_tables(docs.sparkSession) as keep:
+        prints = keep(prefixes(docs, shingle_counts(docs, shingle_words), shingle_words, percent), "prefixes")
+        members = keep(prints.filter("size > 0").groupBy("set", "group").agg(
+            F.min("doc_id").alias("doc_id"), F.min("bits").alias("bits")), "sets")
+        index, links, named = shared_prefix_shingles(prints, members, keep), None, members
+        for pairs in (pairs_with_leaders, pairs_with_main, pairs_across):
+            with temporary_tables(docs.sparkSession) as keep_briefly:
+                rows = index if links is None else open_index(index, named, keep_briefly)
+                found = similar_pairs(pairs(rows, named, percent), members, docs, shingle_words, percent, keep_briefly)
+                links = keep(found if links is None else links.union(found), "links")
+            named = _labels(members, links, keep)
+        smallest = named.groupBy("cluster").agg(F.min("doc_id").alias("first"))
+        named = keep(named.join(smallest, "cluster").select("set", "first"), "components")
+        own = F.when(F.col("size") == 0, F.col("doc_id")).otherwise(F.col("first"))
+        return saved(join_rows(prints.select("doc_id", "set", "size"), named, "set", "left").select(
+            "doc_id", F.col("size").alias("n_shingles"), own.alias("component_id")), "similar-documents")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

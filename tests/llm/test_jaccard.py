@@ -40,11 +40,11 @@ def found(spark, rows):
     return sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in jaccard.link_documents(docs).collect())
 
 
-@pytest.mark.parametrize("frequent", [0, 50, jaccard.FREQUENT])
-def test_equals_all_pairs(spark, monkeypatch, frequent):
+@pytest.mark.parametrize("counters", [1, 64, jaccard.COUNTERS])
+def test_equals_all_pairs(spark, monkeypatch, counters):
     """Near copies around the limit, copies, common passages and odd rows, in any order of shingles."""
-    monkeypatch.setattr(jaccard.frequent_shingles, "__defaults__", (frequent,))
-    rng = random.Random(frequent)
+    monkeypatch.setattr(jaccard.shingle_counts, "__defaults__", (counters,))
+    rng = random.Random(counters)
     vocabulary = [f"w{i}" for i in range(400)]
     passage = rng.choices(vocabulary, k=60)
     texts = [None, "", " \n\t", "one", "One", "a b c d", "A b  c\nd", "a b c d e", "É b c d e", "é b c d e"]
