@@ -90,9 +90,9 @@ def shingle_counts(docs: DataFrame, shingle_words: int, counters: int = COUNTERS
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
 
     found = docs.select("text").mapInArrow(tally, "counter long, n long").groupBy("counter").agg(
-        F.sum("n").alias("n")).toPandas()
+        F.sum("n").alias("n")).toArrow()  # two numbers a counter, never as Python objects
     counts = np.zeros(counters, np.int64)
-    counts[found.counter] = found.n
+    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
     return counts
 
 
