@@ -97,3 +97,10 @@ def test_doubling_a_crowd_about_doubles_the_rows_compared(spark):
         return simhash.link_fingerprints(table).select("component").distinct().count()
 
     assert links(4096) == 2
+
+
+def test_groups_of_near_copies_are_not_sent_through_the_driver(spark):
+    prints = simhash.saved(spark.createDataFrame([(i, i << 40) for i in range(9)], "doc_id long, fingerprint long"), "prints")
+    found = simhash.with_first(prints, F.col("doc_id"))
+    assert "broadcast" not in found._jdf.queryExecution().analyzed().toString()
+    assert sorted(r.first for r in found.collect()) == [0, 0, 0, 0, 0, 0, 0, 0, 0]
