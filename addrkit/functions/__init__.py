@@ -25,6 +25,7 @@ from addrkit.functions.text import (
     format_lookup_url,
     md5_unit_interval,
     null_safe_key,
+    row_digest,
     source_name,
     split_fields,
     trim_to_null,
@@ -36,6 +37,6 @@ __all__ = [
     "add_constant", "bin_values", "field_at", "file_name", "folder_name",
     "format_lookup_url", "haversine_km", "lenient_long", "md5_unit_interval",
     "normalize_case", "null_safe_key", "pad_code", "parse_decimal", "ratio",
-    "scale_round", "source_name", "split_fields", "strict_double", "strict_int",
+    "row_digest", "scale_round", "source_name", "split_fields", "strict_double", "strict_int",
     "trim_to_null",
 ]

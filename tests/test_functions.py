@@ -129,3 +129,10 @@ def test_text_scan_strips_one_carriage_return(spark, tmp_path):
     (d / "a.csv").write_bytes(b"h\r\nx\r\r\ny\rz\n\n")
     got = [r.line for r in text_scan(spark, str(tmp_path)).collect()]
     assert sorted(got) == sorted(["h", "x\r", "y\rz", ""])
+
+
+def test_row_digest_tells_nulls_and_neighbors_apart(spark):
+    from addrkit.functions import row_digest
+    rows = [(None, "a"), ("a", None), ("", "a"), ("-", "a"), ("a", ""), ("1:a", None), ("a1:", ""), (None, None)]
+    df = spark.createDataFrame(rows * 2, "x string, y string")
+    assert df.select(row_digest("x", "y")).distinct().count() == len(rows)

@@ -9,6 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from addrkit.operators import profile as R
+from addrkit.plans import addresses as A
 from addrkit.plans import geocoding as G
 from addrkit.plans import profiles as PR
 from addrkit.plans import quality as Q
@@ -71,6 +72,12 @@ def test_streaming_ingest_restart_dedupes_across_batches(spark):
     assert set(rows[0].asDict()) == set(CLEAN_FIELDS) | {"State", "null_count"}
 
 
+def test_unneeded_address_fields_are_not_shuffled(spark, small_dir):
+    for df in (A.source_overlap(spark, small_dir),):
+        moved = [line for line in plan(df).splitlines() if "hashpartitioning" in line]
+        assert moved and not any("STREET" in line for line in moved)
+
+
 def test_streaming_profile_counts_each_line_once(spark, small_dir):
     root = tempfile.mkdtemp(prefix="addrkit-sprof-")
     arrivals, out, ckpt = f"{root}/in", f"{root}/out", f"{root}/ckpt"
