@@ -66,14 +66,15 @@ def predict_grid_vote(model: DataFrame, points: DataFrame, out: str = "predicted
                       min_support: int = MIN_SUPPORT) -> DataFrame:
     """Predict for distinct (State, LON, LAT) points; adds ``out``.
 
-    Points of states without training data get NULL.
+    Points of states without training data get NULL. All points of a finest cell get the same
+    postcode, so the levels are searched once per cell.
     """
-    pts = points.select("State", "LON", "LAT").distinct()
-    keyed = pts.select("State", "LON", "LAT", _levels(_finest("LON"), _finest("LAT")))
+    pts = points.select("State", "LON", "LAT").distinct().withColumns({"x": _finest("LON"), "y": _finest("LAT")})
+    keyed = pts.select("State", "x", "y").distinct().select("State", "x", "y", _levels(F.col("x"), F.col("y")))
     hit = keyed.join(model, ["State", "level", "cx", "cy"], "inner").filter(
         (F.col("support") >= min_support) | (F.col("level") == STATE_LEVEL))
-    best = hit.groupBy("State", "LON", "LAT").agg(F.min_by("label", "level").alias(out))
-    return pts.join(best, ["State", "LON", "LAT"], "left")
+    best = hit.groupBy("State", "x", "y").agg(F.min_by("label", "level").alias(out))
+    return pts.join(best, ["State", "x", "y"], "left").select("State", "LON", "LAT", out)
 
 
 def accuracy(predicted: str, label: str = "label") -> F.Column:

@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from addrkit.functions import WHITESPACE, null_safe_key, pad_code
+from addrkit.functions import WHITESPACE, null_safe_key, pad_code, row_digest, trim_to_null
 from addrkit.operators import classifier as K
+from addrkit.operators.cleaning import type_addresses
 from addrkit.operators.clusters import component_sizes, connected_components
 from addrkit.operators.nearest import nearest_centroid
 from addrkit.plans import pipeline as P
 from addrkit.plans.addresses import clean_addresses
-from addrkit.plans.geocoding import typed_clean
 from addrkit.plans.sql import CLEAN_CTE, pad, with_
+from addrkit.schemas import RAW_FIELDS
 from addrkit.sources.tables import read_table
 
 
@@ -94,9 +95,19 @@ EXACT_DISTINCT_ADDRESSES_BY_STATE_SQL = (
 HOLD_OUT_SEED = "7"
 
 
+def stated_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State, LON, LAT, POSTCODE and Hash of every typed cleaned row.
+
+    Repeated rows are told by a digest of all their fields, so the other fields are not moved.
+    """
+    fields = ["LON", "LAT", "POSTCODE", "HASH"]
+    rows = P.raw_addresses(spark, data_dir).select("state", row_digest(*RAW_FIELDS).alias("row"), *fields).distinct()
+    return type_addresses(rows.select(F.col("state").alias("State"), *(trim_to_null(f).alias(f) for f in fields)))
+
+
 def labeled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed cleaned rows with a usable postcode as ``label`` and a ``held_out`` flag."""
-    typed = typed_clean(spark, data_dir)
+    """``stated_points`` with a usable postcode, as ``label``, and a ``held_out`` flag."""
+    typed = stated_points(spark, data_dir)
     n = F.length("POSTCODE")
     lab = typed.filter((n >= 3) & (n <= 5)).withColumn("label", pad_code("POSTCODE"))
     head = F.substring(F.md5(F.concat(F.lit(HOLD_OUT_SEED + ":"), F.col("Hash"))), 1, 1)
@@ -122,7 +133,7 @@ def postcode_classifier(spark: SparkSession, data_dir: str,
     Columns: State, LON, LAT, HASH, held_out, predicted_zip.
     """
     model = model if model is not None else fit_postcode_model(spark, data_dir)
-    typed = typed_clean(spark, data_dir)
+    typed = stated_points(spark, data_dir)
     missing = typed.filter(F.col("POSTCODE").isNull()).select(
         "State", "LON", "LAT", F.col("Hash").alias("HASH"), F.lit(False).alias("held_out"))
     held = labeled_rows(spark, data_dir).filter(F.col("held_out")).select(

@@ -73,7 +73,7 @@ def test_streaming_ingest_restart_dedupes_across_batches(spark):
 
 
 def test_unneeded_address_fields_are_not_shuffled(spark, small_dir):
-    for df in (A.source_overlap(spark, small_dir),):
+    for df in (Q.postcode_classifier(spark, small_dir), A.source_overlap(spark, small_dir)):
         moved = [line for line in plan(df).splitlines() if "hashpartitioning" in line]
         assert moved and not any("STREET" in line for line in moved)
 
