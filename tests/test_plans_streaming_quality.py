@@ -72,6 +72,18 @@ def test_streaming_ingest_restart_dedupes_across_batches(spark):
     assert set(rows[0].asDict()) == set(CLEAN_FIELDS) | {"State", "null_count"}
 
 
+def test_streaming_ingest_writes_few_files_per_state(spark):
+    root = tempfile.mkdtemp(prefix="addrkit-stream-")
+    os.makedirs(f"{root}/in/ca")
+    for i in range(30):  # address values are made up for the test
+        with open(f"{root}/in/ca/{i}.csv", "w") as fh:
+            fh.write("LON,LAT,NUMBER,STREET,UNIT,CITY,DISTRICT,REGION,POSTCODE,ID,HASH\n"
+                     + "".join(f"{i},{j},3,MAIN ST,,,,CA,94110,,h{i}-{j}\n" for j in range(9)))
+    start_address_ingest(address_file_stream(spark, f"{root}/in"), f"{root}/out", f"{root}/ckpt").awaitTermination()
+    assert read_ingested(spark, f"{root}/out").count() == 270
+    assert len([f for f in os.listdir(f"{root}/out/State=ca") if f.endswith(".parquet")]) <= 4
+
+
 def test_unneeded_address_fields_are_not_shuffled(spark, small_dir):
     for df in (Q.postcode_classifier(spark, small_dir), A.source_overlap(spark, small_dir)):
         moved = [line for line in plan(df).splitlines() if "hashpartitioning" in line]
