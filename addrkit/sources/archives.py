@@ -12,8 +12,8 @@ Two ways in, same result:
   member in batches of lines;
 * a listing with ``path`` only (read with ``binaryFile`` and the content column
   pruned, so nothing but file names and sizes is read): the members are listed from
-  each archive's central directory, spread over tasks, and every task opens its
-  archive with random access on the shared file system and streams just its member.
+  each archive's central directory and dealt to tasks by their size, and every task opens
+  its archives with random access on the shared file system and streams just its members.
   An archive larger than a task's memory is read this way, since only one batch of
   lines is held at a time.
 
@@ -27,13 +27,14 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import re
 import sys
 import zipfile
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from addrkit.schemas import RAW_FIELDS
@@ -48,8 +49,9 @@ MEMBER_PATTERN = re.compile(r"^us/([^/]+)/([^/]+\.csv)$")
 EXCLUDED_FILE_PREFIXES = ("city_of", "_")
 # Lines handed to Spark per Arrow batch.
 LINES_PER_BATCH = 8192
-# Beyond this many members, a task reads several one after the other.
-MAX_MEMBER_TASKS = 20_000
+# Unpacked bytes a task reads, a larger member apart: one after the other, small members cost
+# no task each.
+TASK_BYTES = 64 << 20
 
 LINE_SCHEMA = "archive string, member string, state string, line_no bigint, line string"
 
@@ -144,39 +146,46 @@ def _list_members(batches):
         for i, archive in enumerate(batch.column("path").to_pylist()):
             data = batch.column("content")[i].as_py() if batch.num_columns > 1 else None
             with _open(archive) if data is None else io.BytesIO(data) as fh, zipfile.ZipFile(fh) as zf:
-                names = [n for n in zf.namelist() if not n.endswith("/")]
-            if names:
+                files = [i for i in zf.infolist() if not i.filename.endswith("/")]
+            if files:
+                names = [i.filename for i in files]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([archive] * len(names), pa.string()), pa.array(names, pa.string()),
-                     pa.array(map(kept_member, names), pa.string())], names=["archive", "member", "state"])
+                     pa.array(map(kept_member, names), pa.string()), pa.array([i.file_size for i in files], pa.int64())],
+                    names=["archive", "member", "state", "size"])
 
 
 def _lines_from_paths(batches):
     for batch in batches:
-        archives = batch.column("archive").to_pylist()
-        members = batch.column("member").to_pylist()
-        for archive, member in zip(archives, members):
+        rows = zip(batch.column("archive").to_pylist(), batch.column("member").to_pylist())
+        for archive, members in itertools.groupby(rows, lambda row: row[0]):
             with _open(archive) as fh, zipfile.ZipFile(fh) as zf:
-                yield from _member_lines(zf, archive, member, kept_member(member))
+                for _, member in members:
+                    yield from _member_lines(zf, archive, member, kept_member(member))
 
 
 def archive_members(listing: DataFrame) -> DataFrame:
-    """Every file in the archives: archive, member and, if it is a proper source file, state."""
+    """Every file in the archives: archive, member, its state if it is a proper source file, and size."""
     columns = [c for c in ("path", "content") if c in listing.columns]
-    return listing.select(*columns).mapInArrow(_list_members, "archive string, member string, state string")
+    return listing.select(*columns).mapInArrow(_list_members, "archive string, member string, state string, size bigint")
 
 
 def archive_lines(listing: DataFrame) -> DataFrame:
     """Lines of the kept members: archive, member, state, line_no, line.
 
     Uses the ``content`` column when the listing has one, else opens ``path`` and reads
-    with about one task per member, up to ``MAX_MEMBER_TASKS``.
+    with a task per ``TASK_BYTES`` of unpacked members.
     """
     if "content" in listing.columns:
         return listing.select("path", "content").mapInArrow(_lines_from_content, LINE_SCHEMA)
-    members = checkpoint(archive_members(listing).filter("state IS NOT NULL").select("archive", "member"))
-    spread = members.repartition(min(max(members.count(), 1), MAX_MEMBER_TASKS), "archive", "member")
-    return spread.mapInArrow(_lines_from_paths, LINE_SCHEMA)
+    members = archive_members(listing).filter("state IS NOT NULL")
+    so_far = F.sum("size").over(Window.partitionBy("archive").orderBy("member", "size"))
+    dealt = checkpoint(members.select("archive", "member", "size", F.floor(so_far / TASK_BYTES).alias("part")))
+    parts, size = dealt.agg(F.count_distinct("archive", "part"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(parts, max(size // TASK_BYTES, 4 * cores)))
+    spread = dealt.repartition(tasks, "archive", "part").sortWithinPartitions("archive", "member")
+    return spread.select("archive", "member").mapInArrow(_lines_from_paths, LINE_SCHEMA)
 
 
 def archive_ingest(listing: DataFrame) -> DataFrame:

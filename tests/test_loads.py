@@ -13,6 +13,7 @@ from addrkit.plans import incoming as N
 from addrkit.plans import loads as A
 from addrkit.plans import pipeline as P
 from addrkit.schemas import FINAL_COLUMNS, RAW_FIELDS
+from addrkit.sources.archives import archive_lines, list_archives
 from addrkit.sources.lines import malformed_lines, raw_rows, read_lines
 from addrkit.sources.tables import read_table
 
@@ -97,3 +98,11 @@ def test_archives_load_once_and_whole(spark, monkeypatch):
     # A new archive under an old path takes its place.
     assert A.ingest_archives(archive(spark, "b.zip", {"us/ca/z.csv": ["h4"]}, length=2), out) == []
     assert state()[0] == ["h1", "h1", "h4"]
+
+
+def test_small_members_share_a_task(spark, tmp_path):
+    members = {f"us/ca/{i}.csv": [f"h{i}"] for i in range(40)}
+    (tmp_path / "a.zip").write_bytes(archive(spark, "a.zip", members).first().content)
+    lines = archive_lines(list_archives(spark, str(tmp_path)))
+    assert lines.rdd.getNumPartitions() == 1
+    assert lines.filter("line_no > 1").count() == 40
