@@ -39,7 +39,7 @@ def ingest_archives(listing: DataFrame, out: str) -> list[str]:
     """Load the archives of ``listing`` that are not in the record yet; returns those that are.
 
     ``listing`` has ``path`` and, where known, ``length`` and ``modificationTime``; with a
-    ``content`` column the archives are read from it, else by path, a task per member.
+    ``content`` column the archives are read from it, else by path, small members sharing a task.
     """
     spark, out = listing.sparkSession, out.rstrip("/")
     version = [c for c in ("path", "length", "modificationTime") if c in listing.columns]
