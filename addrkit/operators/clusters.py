@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from addrkit.operators import components
-from addrkit.session import saved
+from addrkit.session import saved, temporary_tables
 
 
 def connected_components(edges: DataFrame, node: str, group_cols: Sequence[str]) -> DataFrame:
@@ -32,6 +32,19 @@ def connected_components(edges: DataFrame, node: str, group_cols: Sequence[str])
         node, F.coalesce("component", node).alias("component"))
 
 
+def linked_components(edges: DataFrame, node: str, group_cols: Sequence[str]) -> DataFrame:
+    """``node`` and ``component`` as in ``connected_components``, for nodes linked to another only.
+
+    Groups with a single node link nothing. They are left out first, so the edges are not moved
+    to their groups when few groups are shared.
+    """
+    with temporary_tables(edges.sparkSession) as keep:
+        shared = keep(edges.groupBy(*group_cols).agg(F.min(node).alias("__m"), F.max(node).alias("__last"))
+                      .filter("__m < __last").drop("__last"), "shared")
+        found = components.connected_components(edges.join(shared, list(group_cols)).select(node, "__m"))
+    return found.withColumnRenamed("node", node)
+
+
 def component_sizes(labels: DataFrame, node: str) -> DataFrame:
     """Each node with its component and the component's node count."""
     sizes = labels.groupBy("component").agg(F.count("*").alias("component_size"))

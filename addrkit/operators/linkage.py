@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,12 +66,13 @@ def fill_names(final: DataFrame, centroids: DataFrame, crosswalk: DataFrame) ->
 
 
 def one_record_per_cluster(rows: DataFrame, cluster: str, fields: Sequence[str], point: tuple[str, str],
-                           unit: str) -> DataFrame:
+                           unit: str, required: Sequence[str] = ()) -> DataFrame:
     """Per cluster, the most frequent value of each field, the units and the rows.
 
     Equally frequent values go to the smallest. The two columns of ``point`` are chosen
-    together, from rows that have both. Values are counted in two grouped steps, so a cluster's
-    rows never meet in one task.
+    together, from rows that have both. A cluster without a row that has all ``required`` fields
+    is left out. Values are counted in two grouped steps, so a cluster's rows never meet in one
+    task, unless ``rows`` are partitioned by cluster: then nothing is moved.
     """
     none = F.lit(None).cast("string")
 
@@ -80,6 +83,9 @@ def one_record_per_cluster(rows: DataFrame, cluster: str, fields: Sequence[str],
     entries = [entry(f, F.col(f)) for f in fields] + [
         entry("point", F.when(both, F.col(point[0])), F.when(both, F.col(point[1]))), entry("unit", F.col(unit)),
         entry("rows", F.lit("all"))]
+    if required:
+        whole = reduce(and_, (F.col(f).isNotNull() for f in required))
+        entries.append(entry("whole", F.when(whole, F.lit("any"))))
     counted = (rows.select(cluster, F.inline(F.array(*entries))).filter("value IS NOT NULL")
                .groupBy(cluster, "field", "value", "more").agg(F.count("*").alias("n")))
 
@@ -87,8 +93,10 @@ def one_record_per_cluster(rows: DataFrame, cluster: str, fields: Sequence[str],
         order = F.when(F.col("field") == field, F.struct(-F.col("n"), "value", "more"))
         return F.min_by(column, order)
 
-    return counted.groupBy(cluster).agg(
+    records = counted.groupBy(cluster).agg(
         *(best(f, "value").alias(f) for f in fields[:1]), best("point", "value").alias(point[0]),
         best("point", "more").alias(point[1]), *(best(f, "value").alias(f) for f in fields[1:]),
         F.count_if(F.col("field") == "unit").alias("units"),
-        F.sum(F.when(F.col("field") == "rows", F.col("n"))).alias("rows"))
+        F.sum(F.when(F.col("field") == "rows", F.col("n"))).alias("rows"),
+        F.count_if(F.col("field") == "whole").alias("whole"))
+    return (records.filter("whole > 0") if required else records).drop("whole")

@@ -6,6 +6,8 @@ Each job takes a session and the folder holding the tables and returns a lazy Da
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,20 +15,23 @@ from addrkit.functions import trim_to_null
 from addrkit.functions.numbers import add_constant as plus
 from addrkit.functions.streets import DIRECTIONS, SUFFIXES
 from addrkit.operators import linkage as L
-from addrkit.operators.cleaning import filter_has_coordinates, zip_columns
+from addrkit.operators.cleaning import dedupe_rows, filter_has_coordinates, zip_columns
+from addrkit.operators.clusters import linked_components
 from addrkit.operators.geocode import match_counties
 from addrkit.operators.nearest import infer_zip
 from addrkit.operators.spatial import point_in_polygon
 from addrkit.plans import pipeline as P
 from addrkit.plans.addresses import clean_addresses
-from addrkit.plans.quality import CLUSTERS_CTE, duplicate_clusters
+from addrkit.plans.quality import ADDRESS_KEY, CLUSTERS_CTE, address_links
 from addrkit.plans.spatial import SHAPES_CTE, _contains, shapes
 from addrkit.plans.sql import CLEAN_CTE, DECIMAL_RE, FINAL_CTE, RAW, dec, pad, trim_null, with_
-from addrkit.schemas import FINAL_COLUMNS, TYPED_RENAMES
+from addrkit.schemas import FINAL_COLUMNS, RAW_FIELDS, TYPED_RENAMES
 from addrkit.session import saved
 from addrkit.sources.tables import read_table
 
 PLACE_FIELDS = ("State", "NUMBER", "STREET", "CITY", "DISTRICT", "POSTCODE")
+# A place with more rows than this is not gathered in one task.
+MANY_ROWS = 100_000
 # Where the census bureau's blocks can be looked up by a point.
 BLOCK_LOOKUP = "https://geo.fcc.gov/api/census/block/find?latitude={}&longitude={}&format=xml"
 
@@ -97,11 +102,48 @@ COMPLETE_FINAL_ADDRESSES_SQL = with_(
     f"LEFT JOIN ct ON ct.z = {pad('f.infer_zip')} AND ct.s = upper(f.State) LEFT JOIN cn ON cn.c = f.fips")
 
 
-def consolidated_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One record per place: what its overlapping source files say most often."""
-    clean = saved(clean_addresses(spark, data_dir), "clean")
-    places = duplicate_clusters(clean).select("HASH", "cluster")
-    return L.one_record_per_cluster(clean.join(places, "HASH"), "cluster", PLACE_FIELDS, ("LON", "LAT"), "UNIT")
+def _place_rows(raw: DataFrame) -> DataFrame:
+    """Distinct raw rows with their ``cluster`` and the trimmed fields of a place."""
+    rows = dedupe_rows(raw, fields=(*RAW_FIELDS, "cluster"))
+    fields = ("LON", "LAT", *PLACE_FIELDS[1:], "UNIT")
+    return rows.select("cluster", F.col("state").alias("State"), *(trim_to_null(f).alias(f) for f in fields))
+
+
+def _moved_hashes(raw: DataFrame, many_rows: int) -> DataFrame:
+    """Hashes that share an address with another or have many rows, with their place.
+
+    Columns: HASH, component (the place) and large, whether the place has more than
+    ``many_rows`` rows, repeats included.
+    """
+    fields = [trim_to_null(f).alias(f) for f in ("NUMBER", "STREET", "POSTCODE")]
+    links = address_links(raw.select(F.col("cluster").alias("HASH"), F.col("state").alias("State"), *fields))
+    counts = raw.groupBy(F.col("cluster").alias("HASH")).agg(F.count("*").alias("n"))
+    found = counts.join(linked_components(links, "HASH", ADDRESS_KEY), "HASH", "left").filter(
+        F.col("component").isNotNull() | (F.col("n") > many_rows)).withColumn("component", F.coalesce("component", "HASH"))
+    sizes = found.groupBy("component").agg((F.sum("n") > many_rows).alias("large"))
+    return saved(found.join(sizes, "component").select("HASH", "component", "large"), "moved")
+
+
+def consolidated_addresses(spark: SparkSession, data_dir: str, many_rows: int = MANY_ROWS) -> DataFrame:
+    """One record per place: what its overlapping source files say most often.
+
+    Rows are moved to their place once and settled there: those of most hashes, which are a place
+    of their own, by their hash, those of linked hashes by the place they belong to. Only places
+    with more than ``many_rows`` rows are counted value by value over several tasks.
+    """
+    raw = P.raw_addresses(spark, data_dir).drop("source_path").withColumn("cluster", trim_to_null("HASH")).filter(
+        "cluster IS NOT NULL")
+    moved = _moved_hashes(raw, many_rows)
+    own = raw.join(moved, raw.cluster == moved.HASH, "left_anti")
+
+    def linked(large: bool) -> DataFrame:
+        places = moved.filter(F.col("large") == large).select(F.col("HASH").alias("node"), "component")
+        return raw.join(places, F.col("cluster") == F.col("node")).withColumn("cluster", F.col("component"))
+
+    return reduce(DataFrame.union, (
+        L.one_record_per_cluster(_place_rows(rows), "cluster", PLACE_FIELDS, ("LON", "LAT"), "UNIT",
+                                 ("NUMBER", "STREET", "POSTCODE"))
+        for rows in (own.repartition("cluster"), linked(False).repartition("cluster"), linked(True))))
 
 
 def _most_frequent(value: str) -> str:

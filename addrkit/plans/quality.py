@@ -29,16 +29,23 @@ def normalized_address(df: DataFrame) -> list:
             street.alias("a_street"), post.alias("a_post")]
 
 
+ADDRESS_KEY = ["a_state", "a_number", "a_street", "a_post"]
+
+
+def address_links(clean: DataFrame) -> DataFrame:
+    """HASH and normalized address of the rows with HASH, NUMBER, STREET and POSTCODE."""
+    rows = clean.filter(F.col("HASH").isNotNull() & F.col("NUMBER").isNotNull()
+                        & F.col("STREET").isNotNull() & F.col("POSTCODE").isNotNull())
+    return rows.select("HASH", *normalized_address(rows))
+
+
 def duplicate_clusters(clean: DataFrame) -> DataFrame:
     """Clusters of hashes linked through equal normalized addresses.
 
     Input: cleaned rows. Only rows with HASH, NUMBER, STREET and POSTCODE count.
     Output: HASH, cluster (smallest hash of its component), cluster_size.
     """
-    rows = clean.filter(F.col("HASH").isNotNull() & F.col("NUMBER").isNotNull()
-                        & F.col("STREET").isNotNull() & F.col("POSTCODE").isNotNull())
-    edges = rows.select("HASH", *normalized_address(rows))
-    labels = connected_components(edges, "HASH", ["a_state", "a_number", "a_street", "a_post"])
+    labels = connected_components(address_links(clean), "HASH", ADDRESS_KEY)
     out = component_sizes(labels, "HASH")
     return out.select("HASH", F.col("component").alias("cluster"),
                       F.col("component_size").alias("cluster_size"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 import pytest
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from addrkit.functions.streets import comparable_street
 from addrkit.operators import linkage as L
 from addrkit.plans import jobs as J
+from addrkit.plans.completion import consolidated_addresses
 from addrkit.plans.diagnostics import raw_profile_report
-from addrkit.schemas import CLEAN_SCHEMA, FINAL_SCHEMA
+from addrkit.schemas import CLEAN_SCHEMA, FINAL_SCHEMA, RAW_COLUMNS, RAW_FIELDS
 
 
 def clean_row(**values):
@@ -78,6 +80,41 @@ def test_most_frequent_values_with_ties(spark):
     assert [tuple(r) for r in found] == [("a", "x", "10", "9", 2, 4), ("b", None, None, None, 0, 1)]
 
 
+def shuffles_of_whole_rows(df):
+    """Number of shuffles between each scan of whole address rows and the result."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    above, found = [], []
+    for indent, step in re.findall(r"^([ :]*[+:]- )(.*)", plan, re.MULTILINE):
+        above = [x for x in above if x[0] < len(indent)] + [(len(indent), step)]
+        if step.startswith("FileScan") and "STREET#" in step:
+            found.append(sum(s.startswith("Exchange hashpartitioning") for _, s in above))
+    return found
+
+
+def test_places_are_the_same_however_many_rows_they_have(spark):
+    def row(source, **values):
+        return ("ca", f"us/ca/{source}.csv", *(values.get(f) for f in RAW_FIELDS))
+
+    elm = {"NUMBER": "1", "STREET": "ELM ST", "POSTCODE": "90001"}
+    oak = {"NUMBER": "2", "STREET": "OAK ST", "POSTCODE": "90001", "HASH": "c"}
+    rows = [
+        row("one", HASH="b", CITY="X", **elm), row("two", HASH=" a", CITY="Y", LON="1", LAT="2", **elm),
+        row("two", HASH="a", CITY="Y", UNIT="7"), row("one", **oak), row("two", **oak), row("two", REGION="CA", **oak),
+        row("two", HASH="c ", CITY="Z"), row("one", HASH="no street", NUMBER="1"), row("one", **elm),
+    ]
+    folder = tempfile.mkdtemp(prefix="addrkit-places-")
+    spark.createDataFrame(rows, ", ".join(f"{c} string" for c in RAW_COLUMNS)).write.parquet(f"{folder}/addresses.parquet")
+    for many_rows in (100, 3, 1):
+        found = consolidated_addresses(spark, folder, many_rows).orderBy("cluster").collect()
+        assert [tuple(r) for r in found] == [
+            ("a", "ca", "1", "2", "1", "ELM ST", "Y", None, "90001", 1, 3),
+            ("c", "ca", None, None, "2", "OAK ST", "Z", None, "90001", 0, 3)], many_rows
+
+
+def test_rows_are_moved_once_except_for_large_places(spark, small_dir):
+    assert shuffles_of_whole_rows(consolidated_addresses(spark, small_dir)) == [1, 1, 3]
+
+
 def test_writers(spark, small_dir):
     out = tempfile.mkdtemp(prefix="addrkit-complete-")
     for job in ("recover", "complete", "profile"):
