point_in_polygon: each edge of a candidate shape is looked at once

Symptom: point_in_polygon used 1308 CPU seconds per input GB, nearly all of it in the JVM.
Evidence: the stage that tests points against shapes took most of the time. It went through each shape's edges twice with the full arithmetic, and points were shuffled with their coordinates doubled.
Fix: one pass over the edges counts crossings and notices points on an edge, and passes over edges wholly above or below the point. Repeated vertices make no edge, the first three vertices mostly settle whether a ring is real, and coordinates travel once.
Effect: at 1 GB of input CPU 978 -> 812 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 56 -> 45 s, peak JVM execution memory of a task 276 -> 271 MB; at 6 GB of input CPU 4892 -> 3726 s, shuffle 2.26 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.58 GB, longest task 112 -> 89 s, peak JVM execution memory of a task 376 -> 372 MB; with hot keys, at 1 GB of input CPU 920 -> 794 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 56 -> 46 s, peak JVM execution memory of a task 276 -> 271 MB.

@@ -10,9 +10,9 @@ Execution. Each shape gets a grid level whose cell is at least as large as its
 bounding box, so the box covers at most 2 x 2 cells; every (level, cell) it covers
 becomes one row that carries the box. Each point is placed in its single cell at each
 level in use, and candidates come from an equi-join on (level, cell x, cell y): no pair
-is produced twice, and only points inside a shape's box ever meet its geometry. The
-crossing count then runs as SQL higher-order functions on the shape's edge array, in
-the JVM.
+is produced twice, and only points inside a shape's box ever meet its geometry. One
+SQL higher-order function then goes through the shape's edge array once, in the JVM, and
+passes over edges that lie wholly above or below the point.
 """
 
 from __future__ import annotations
@@ -28,32 +28,40 @@ MIN_LEVEL = -30
 # Cells with their boxes up to this many rows (under 100 bytes each) are broadcast.
 MAX_BROADCAST_CELLS = 1_000_000
 
-# A ring with fewer than three distinct vertices encloses nothing.
-REAL_RINGS_SQL = "filter(rings, r -> size(array_distinct(r)) >= 3)"
+# A ring with fewer than three distinct vertices encloses nothing. The first three mostly
+# settle it; comparing all vertices takes time that grows with the square of their number.
+REAL_RINGS_SQL = """
+filter(rings, r -> size(array_distinct(slice(r, 1, 3))) >= 3 OR size(array_distinct(r)) >= 3)
+"""
 
 # Edges of every ring with at least three distinct vertices, as (x1, y1, x2, y2);
 # the edge after the last vertex closes the ring, so open and closed rings both work.
+# A vertex that is repeated, as at the end of a closed ring, makes no edge with itself.
 EDGES_SQL = f"""
-flatten(transform(
+filter(flatten(transform(
   {REAL_RINGS_SQL},
   r -> transform(sequence(0, size(r) - 1),
        i -> named_struct('x1', r[i].lon, 'y1', r[i].lat,
-                         'x2', r[(i + 1) % size(r)].lon, 'y2', r[(i + 1) % size(r)].lat))))
+                         'x2', r[(i + 1) % size(r)].lon, 'y2', r[(i + 1) % size(r)].lat)))),
+  e -> NOT (e.x1 <=> e.x2 AND e.y1 <=> e.y2))
 """
 
-# Number of edges a rightward ray from (px, py) crosses; half-open in y.
-CROSSINGS_SQL = """
-aggregate(edges, 0, (acc, e) -> acc + CASE
-  WHEN ((e.y1 > py) <> (e.y2 > py))
-   AND (px < (e.x2 - e.x1) * (py - e.y1) / (e.y2 - e.y1) + e.x1) THEN 1 ELSE 0 END)
+# True when (px, py) lies on the edge or one of its ends.
+ON_EDGE_SQL = """
+(e.x2 - e.x1) * (py - e.y1) - (e.y2 - e.y1) * (px - e.x1) = 0
+AND px >= least(e.x1, e.x2) AND px <= greatest(e.x1, e.x2)
+AND py >= least(e.y1, e.y2) AND py <= greatest(e.y1, e.y2)
 """
 
-# True when (px, py) lies on an edge or a vertex.
-ON_EDGE_SQL = """
-exists(edges, e ->
-  (e.x2 - e.x1) * (py - e.y1) - (e.y2 - e.y1) * (px - e.x1) = 0
-  AND px >= least(e.x1, e.x2) AND px <= greatest(e.x1, e.x2)
-  AND py >= least(e.y1, e.y2) AND py <= greatest(e.y1, e.y2))
+# Number of edges a rightward ray from (px, py) crosses, half-open in y; null when the
+# point lies on an edge. Edges wholly above or below the point count for neither.
+CROSSINGS_SQL = f"""
+aggregate(edges, 0, (acc, e) -> CASE
+  WHEN (e.y1 > py AND e.y2 > py) OR (e.y1 < py AND e.y2 < py) THEN acc
+  WHEN NOT ({ON_EDGE_SQL}) THEN acc + CASE
+    WHEN ((e.y1 > py) <> (e.y2 > py))
+     AND (px < (e.x2 - e.x1) * (py - e.y1) / (e.y2 - e.y1) + e.x1) THEN 1 ELSE 0 END
+  END)
 """
 
 
@@ -99,10 +107,10 @@ def point_in_polygon(points: DataFrame, shapes: DataFrame, lon: str = "lon",
     box = F.col("box")
     in_box = (px > box.minx) & (px < box.maxx) & (py > box.miny) & (py < box.maxy)
     candidates = (join_lookup(keyed, cells, ["level", "cx", "cy"], "inner", MAX_BROADCAST_CELLS)
-                  .filter(in_box).select(*points.columns, "shape_id", px.alias("px"), py.alias("py")))
+                  .filter(in_box).select(*points.columns, "shape_id"))
     geometry = shapes.select("shape_id", "layer", "code", F.expr(EDGES_SQL).alias("edges"))
-    inside = (F.expr(CROSSINGS_SQL) % 2 == 1) & ~F.expr(ON_EDGE_SQL)
-    return (candidates.join(geometry, "shape_id").filter(inside)
+    return (candidates.join(geometry, "shape_id").withColumns({"px": px, "py": py})
+            .filter(F.expr(CROSSINGS_SQL) % 2 == 1)
             .select(*points.columns, "shape_id", "layer", "code"))
 
 

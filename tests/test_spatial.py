@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from addrkit.operators.spatial import first_containing, point_in_polygon
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from addrkit.operators.spatial import EDGES_SQL, first_containing, point_in_polygon
 
 SHAPE_DDL = "shape_id long, layer string, code string, rings array<array<struct<lon:double,lat:double>>>"
 
@@ -73,3 +77,23 @@ def test_brute_force_on_random_points(spark):
                   if inside(x, y, [[p.asDict() for p in r] for r in s.rings]))
     got = sorted((r.lon, r.lat, r.shape_id) for r in point_in_polygon(df, shapes(spark)).collect())
     assert got == want
+
+
+def test_only_real_edges_are_looked_at(spark):
+    """A closed ring's last vertex repeats its first, which makes no edge, nor do other repeats."""
+    square = ring((0, 0), (0, 0), (4, 0), (4, 4), (0, 4))
+    df = spark.createDataFrame([(1, "zcta", "1", [square]), (2, "zcta", "2", [square[:-1]])], SHAPE_DDL)
+    assert [r[0] for r in df.select(F.expr(f"size({EDGES_SQL})")).collect()] == [4, 4]
+
+
+def test_odd_shapes_and_points(spark):
+    square = ring((0, 0), (4, 0), (4, 4), (0, 4))
+    late = ring((0, 0), (0, 0), (0, 0), (4, 0), (4, 0), (0, 4))  # its third distinct vertex comes late
+    unknown = [dict(lon=0.0, lat=0.0), dict(lon=4.0, lat=None), dict(lon=4.0, lat=4.0), dict(lon=0.0, lat=4.0)]
+    rows = [(1, "zcta", None, [square]), (2, None, "2", [late]), (3, "zcta", "3", None), (4, "zcta", "4", []),
+            (5, "zcta", "5", [unknown]), (6, "zcta", "6", [[], square]), (7, "zcta", "7", [square]),
+            (7, "zcta", "7", [square]), (None, "zcta", "8", [square])]
+    points = spark.createDataFrame([(1.0, 1.0), (3.0, 3.0), (0.0, 1.0), (None, 1.0), (1.0, None)], "lon double, lat double")
+    got = Counter((r.lon, r.lat, r.shape_id) for r in point_in_polygon(points, spark.createDataFrame(rows, SHAPE_DDL)).collect())
+    assert got == {(1.0, 1.0, 1): 1, (3.0, 3.0, 1): 1, (1.0, 1.0, 2): 1, (1.0, 1.0, 6): 1, (3.0, 3.0, 6): 1,
+                   (1.0, 1.0, 7): 4, (3.0, 3.0, 7): 4}
