@@ -187,18 +187,12 @@ def pairs_with_leaders(index: DataFrame, members: DataFrame, percent: int) -> Da
 def open_index(index: DataFrame, members: DataFrame, keep: Keep) -> DataFrame:
     """The index of shingles that several clusters share, a row per shingle and set.
 
-    ``main`` is the shingle's largest cluster, and ``leaders`` are up to ``LEADERS`` of its
-    sets, others for each shingle.
+    ``main`` is the shingle's largest cluster.
     """
     rows = index.join(members.select("group", "cluster", "set", "bits"), "group")
-    mixed = rows.groupBy("shingle").agg(F.min("cluster").alias("a"), F.max("cluster").alias("b")).filter("a <> b")
-    rows = keep(rows.join(mixed.select("shingle"), "shingle"), "mixed-index")
-    draw = F.struct(F.xxhash64("set", "shingle").alias("draw"), "cluster", "set", "size", "place", "bits")
-    lanes = rows.groupBy("shingle", "cluster", F.pmod(F.xxhash64("set"), F.lit(LEADERS)).alias("lane")).agg(
-        F.count("*").alias("n"), F.min(draw).alias("first"))
-    main = lanes.groupBy("shingle", "cluster").agg(F.sum("n").alias("n"), F.collect_list("first").alias("leaders")) \
-        .groupBy("shingle").agg(F.max(F.struct("n", "cluster", "leaders")).alias("m"))
-    return keep(rows.join(main.selectExpr("shingle", "m.cluster AS main", "m.leaders AS leaders"), "shingle"), "open-index")
+    main = rows.groupBy("shingle", "cluster").agg(F.count("*").alias("n")).groupBy("shingle").agg(
+        F.max(F.struct("n", "cluster")).alias("m"), F.count("*").alias("clusters")).filter("clusters > 1")
+    return keep(rows.join(main.selectExpr("shingle", "m.cluster AS main"), "shingle"), "open-index")
 
 
 def _may_be_similar(percent: int) -> str:
@@ -209,10 +203,15 @@ def _may_be_similar(percent: int) -> str:
 
 
 def pairs_with_main(rows: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """The sets outside each shingle's main cluster, each with some sets of it."""
-    pairs = rows.filter("cluster <> main").select(F.struct("set", "size", "place", "bits").alias("x"),
-                                                  F.explode("leaders").alias("y"))
-    return pairs.filter(_may_be_similar(percent)).selectExpr("x.set AS a", "y.set AS b")
+    """The sets outside each shingle's main cluster, each with up to ``LEADERS`` sets of it.
+
+    These are others for each shingle.
+    """
+    draw = F.struct(F.xxhash64("set", "shingle").alias("draw"), "set", "size", "place", "bits")
+    leaders = rows.filter("cluster = main").groupBy("shingle", F.pmod(F.xxhash64("set"), F.lit(LEADERS)).alias("lane")) \
+        .agg(F.min(draw).alias("y")).select("shingle", "y.*")
+    meet = "x.shingle = y.shingle AND " + _may_be_similar(percent)
+    return rows.filter("cluster <> main").alias("x").join(leaders.alias("y"), F.expr(meet)).selectExpr("x.set AS a", "y.set AS b")
 
 
 def pairs_across(rows: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -220,7 +219,7 @@ def pairs_across(rows: DataFrame, members: DataFrame, percent: int) -> DataFrame
 
     A shingle's main cluster is not joined with itself.
     """
-    x, y = rows.filter("cluster <> main").drop("leaders").alias("x"), rows.drop("leaders").alias("y")
+    x, y = rows.filter("cluster <> main").alias("x"), rows.alias("y")
     meet = "x.shingle = y.shingle AND x.cluster <> y.cluster AND " + _may_be_similar(percent)
     return x.join(y, F.expr(meet)).selectExpr("x.set AS a", "y.set AS b")
 

@@ -69,3 +69,16 @@ def test_empty_table_and_long_text(spark):
     long = [str(rng.random()) for _ in range(150_000)]
     rows = [(1, " ".join(long)), (2, " ".join(long[:125_000])), (3, " ".join(long[:110_000]))]
     assert found(spark, rows) == [("1", 149_996, "1"), ("2", 124_996, "1"), ("3", 109_996, "1")]
+
+
+def test_main_cluster_and_its_leaders(spark):
+    """A shingle of one cluster is dropped, a tie goes to the larger cluster, and rows carry no leaders."""
+    index = spark.createDataFrame([(g, 10, 0, s) for g, s in [(1, 7), (2, 7), (3, 7), (1, 8), (2, 8), (3, 9), (1, 9)]],
+                                  "`group` long, size long, place int, shingle long")
+    members = spark.createDataFrame([(g, c, 10 * g, [0] * jaccard.SIGNATURE) for g, c in [(1, 5), (2, 5), (3, 6)]],
+                                    "`group` long, cluster long, `set` long, bits array<long>")
+    rows = jaccard.open_index(index, members, lambda df, name: df)
+    assert "leaders" not in rows.columns
+    assert sorted((r.shingle, r.set, r.main) for r in rows.collect()) == [(7, 10, 5), (7, 20, 5), (7, 30, 5), (9, 10, 6), (9, 30, 6)]
+    pairs = jaccard.pairs_with_main(rows, members, 80).collect()
+    assert {(r.a, r.b) for r in pairs} <= {(30, 10), (30, 20), (10, 30)} and {(10, 30)} < {(r.a, r.b) for r in pairs}
